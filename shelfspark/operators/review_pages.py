@@ -49,12 +49,15 @@ def plan_review_pages(totals: DataFrame, profile: SiteProfile = DEFAULT_PROFILE,
 def first_good_attempts(pages: DataFrame, max_attempts: int = P.MAX_ATTEMPTS) -> DataFrame:
     """The first of at most ``max_attempts`` tries at each list page that shows the list.
 
-    One row per (run_date, url) with the attempt and its number of review
-    blocks.  Exact repeated captures collapse in the aggregation.
+    ``pages`` are read list pages (with ``reviews``) or page facts (with
+    ``n_reviews``).  One row per (run_date, url) with the attempt and its
+    number of review blocks.  Exact repeated captures collapse in the
+    aggregation.
     """
+    n_reviews = F.col("n_reviews") if "n_reviews" in pages.columns else F.size("reviews")
     good = pages.where(F.col("has_list") & (F.col("attempt") <= max_attempts))
     return (good.groupBy("run_date", "url", "pid", "review_type", "page_no")
-            .agg(F.min_by(F.struct(F.col("attempt"), F.size("reviews").cast("int").alias("n_reviews")),
+            .agg(F.min_by(F.struct(F.col("attempt"), n_reviews.cast("int").alias("n_reviews")),
                           F.col("attempt")).alias("first"))
             .select("run_date", "url", "pid", "review_type", "page_no",
                     F.col("first.attempt").alias("attempt"), F.col("first.n_reviews").alias("n_reviews")))
