@@ -234,3 +234,135 @@ def catalog_validation(spark: SparkSession, root: str) -> DataFrame:
     joined = c.join(k, cond, "left").select("c.*", F.col("k.dup").alias("dup"))
     return (joined.select("_id", "platform", "item_url", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names), used
+# by the tests to check the queries above on small tables.
+
+
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("'", "''") + "'"
+
+
+def _scrub_sql(expr: str) -> str:
+    for old, new in P.TITLE_RULES:
+        expr = f"replace({expr}, {_sql_text(old)}, {_sql_text(new)})"
+    return expr
+
+
+def title_sql(ori_title: str) -> str:
+    """SQL for the scrubbed title of an ori_title expression."""
+    tokens = f"array_to_string(regexp_extract_all({_scrub_sql(ori_title)}, '[A-Za-z0-9]+'), ' ')"
+    return f"CASE WHEN {ori_title} IS NULL THEN NULL ELSE {tokens} END"
+
+
+def series_sql(title: str) -> str:
+    """SQL for the product family of a scrubbed-title expression."""
+    arms = " ".join(f"WHEN contains({title}, {_sql_text(k)}) THEN {_sql_text(v)}" for k, v in P.SERIES_RULES)
+    return f"CASE {arms} ELSE '' END"
+
+
+def country_sql(url: str, profile: SiteProfile = DEFAULT_PROFILE) -> str:
+    arms = " ".join(f"WHEN contains({url}, {_sql_text(k)}) THEN {_sql_text(v)}" for k, v in profile.country_rules)
+    return f"CASE {arms} ELSE 'Others' END"
+
+
+def clean_tags_sql(tags: str) -> str:
+    stripped = "replace(replace(replace(t, ' ', ''), chr(10), ''), chr(8), '')"
+    return (f"list_filter(list_transform({tags}, lambda t: {stripped}), "
+            f"lambda t: t IS NOT NULL AND t <> '')")
+
+
+MALL_ONE_PER_KEY_SQL = (
+    "SELECT * FROM catalog WHERE platform = 'Amazon' "
+    "QUALIFY row_number() OVER (PARTITION BY platform, item_url ORDER BY _id DESC) = 1")
+
+CATALOG_PRODUCTS_FOR_REVIEWS_SQL = """
+SELECT platform, item_url, pid, title, series, brand, country, creatDate, tags, average_star,
+       star1, star2, star3, star4, star5, review_count, pos_count, neg_count, review_url
+FROM catalog
+WHERE platform = 'Amazon' AND pid IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY pid ORDER BY review_count ASC NULLS LAST, item_url ASC) = 1
+"""
+
+CATALOG_SERIES_BACKFILL_SQL = f"""
+WITH t AS (
+  SELECT _id, platform, item_url, title AS old_title, series AS old_series,
+         {title_sql('ori_title')} AS new_title
+  FROM catalog),
+s AS (SELECT *, {series_sql('new_title')} AS new_series FROM t)
+SELECT _id, platform, item_url, new_title AS title, new_series AS series, old_title, old_series,
+       (new_title IS DISTINCT FROM old_title) OR (new_series IS DISTINCT FROM old_series) AS changed
+FROM s
+"""
+
+CATALOG_COUNTRY_BACKFILL_SQL = f"""
+SELECT _id, item_url, {country_sql('item_url')} AS country, country AS old_country,
+       ({country_sql('item_url')}) IS DISTINCT FROM country AS changed
+FROM catalog WHERE platform = 'Amazon'
+"""
+
+CATALOG_TAG_CLEANUP_SQL = f"""
+SELECT _id, {clean_tags_sql('tags')} AS tags,
+       CAST(len(tags) - len({clean_tags_sql('tags')}) AS INTEGER) AS removed
+FROM catalog WHERE tags IS NOT NULL
+"""
+
+CROSS_PLATFORM_PRODUCTS_SQL = """
+SELECT pid, count(DISTINCT (platform, item_url)) AS n_urls,
+       list_sort(list_distinct(list(platform))) AS platforms,
+       list_sort(list_distinct(list(country))) AS countries,
+       min(review_count) AS min_review_count, max(review_count) AS max_review_count
+FROM catalog WHERE pid IS NOT NULL
+GROUP BY pid HAVING count(DISTINCT (platform, item_url)) >= 2
+"""
+
+SERIES_RATING_SUMMARY_SQL = f"""
+WITH r AS ({MALL_ONE_PER_KEY_SQL}),
+s AS (SELECT {series_sql(title_sql('ori_title'))} AS series, coalesce(country, 'Others') AS country,
+             review_count, average_star,
+             coalesce(review_count > 0 AND average_star IS NOT NULL, false) AS rated
+      FROM r)
+SELECT series, country, count(*) AS products, count(*) FILTER (WHERE rated) AS rated,
+       CAST(sum(review_count) FILTER (WHERE rated) AS BIGINT) AS ratings,
+       sum(average_star * review_count) FILTER (WHERE rated)
+         / sum(review_count) FILTER (WHERE rated) AS weighted_star
+FROM s GROUP BY series, country
+"""
+
+TOP_PRODUCTS_BY_REVIEWS_SQL = f"""
+WITH r AS ({MALL_ONE_PER_KEY_SQL}),
+s AS (SELECT {series_sql(title_sql('ori_title'))} AS series, pid, item_url, review_count, average_star
+      FROM r WHERE review_count IS NOT NULL),
+k AS (SELECT *, row_number() OVER (PARTITION BY series
+        ORDER BY review_count DESC, pid ASC NULLS LAST, item_url ASC) AS rank FROM s)
+SELECT series, CAST(rank AS INTEGER) AS rank, pid, item_url, review_count, average_star
+FROM k WHERE rank <= 10
+"""
+
+TAG_FREQUENCY_SQL = f"""
+WITH r AS ({MALL_ONE_PER_KEY_SQL}),
+t AS (SELECT row_number() OVER () AS rid, {clean_tags_sql('tags')} AS tags FROM r WHERE tags IS NOT NULL),
+u AS (SELECT rid, unnest(tags) AS tag FROM t)
+SELECT tag, count(DISTINCT rid) AS products, count(*) AS occurrences FROM u GROUP BY tag
+"""
+
+CATALOG_VALIDATION_SQL = """
+WITH d AS (SELECT platform, item_url, true AS dup FROM catalog GROUP BY platform, item_url HAVING count(*) > 1),
+c AS (
+  SELECT c._id, c.platform, c.item_url,
+    CASE
+      WHEN c.platform = 'Amazon' AND (c.pid IS NULL OR c.pid = '') THEN 'no_pid'
+      WHEN NOT (starts_with(c.item_url, 'http://') OR starts_with(c.item_url, 'https://')) THEN 'bad_url'
+      WHEN c.average_star < 0 OR c.average_star > 5 THEN 'bad_average'
+      WHEN c.star1 < 0 OR c.star1 > 1 OR c.star2 < 0 OR c.star2 > 1 OR c.star3 < 0 OR c.star3 > 1
+        OR c.star4 < 0 OR c.star4 > 1 OR c.star5 < 0 OR c.star5 > 1
+        OR (c.star1 + c.star2 + c.star3 + c.star4 + c.star5) NOT BETWEEN 0.95 AND 1.05 THEN 'bad_share'
+      WHEN c.review_count < 0 OR c.pos_count < 0 OR c.neg_count < 0 THEN 'bad_count'
+      WHEN d.dup THEN 'duplicate_key'
+    END AS reason
+  FROM catalog c LEFT JOIN d
+    ON c.platform IS NOT DISTINCT FROM d.platform AND c.item_url IS NOT DISTINCT FROM d.item_url)
+SELECT _id, platform, item_url, reason FROM c WHERE reason IS NOT NULL
+"""

@@ -128,9 +128,10 @@ def sliding_star_average(spark: SparkSession, root: str, days: int = 7) -> DataF
 
 
 def _mall_one_per_key(catalog: DataFrame) -> DataFrame:
-    from shelfspark.plans.catalog import mall_products
+    """The mall's stored rows with a pid, one per (platform, item_url), greatest _id."""
+    from shelfspark.plans.catalog import one_row_per_key
 
-    return mall_products(catalog).where(F.col("pid").isNotNull())
+    return one_row_per_key(catalog.where((F.col("platform") == P.PLATFORM) & F.col("pid").isNotNull()))
 
 
 def star_histogram_check(spark: SparkSession, root: str) -> DataFrame:
@@ -392,3 +393,185 @@ def approx_distinct_reviewers(spark: SparkSession, root: str, lg_k: int = 14) ->
     g = rows.groupBy("series").agg(F.count(F.lit(1)).alias("reviews"),
                                    F.hll_sketch_agg("name", lg_k).alias("sk"))
     return g.select("series", "reviews", F.hll_sketch_estimate("sk").alias("reviewers"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names), used
+# by the tests to check the queries above on small tables.
+
+CURRENT_SQL = """cur AS (
+  SELECT * FROM review_store
+  QUALIFY row_number() OVER (PARTITION BY id, pid
+                             ORDER BY coalesce(length(comment), -1) DESC, _id DESC) = 1)"""
+
+TRIMMED_NAME_SQL = "regexp_replace(name, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g')"
+
+MALL_WITH_PID_SQL = """cat AS (
+  SELECT * FROM catalog WHERE platform = 'Amazon' AND pid IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY platform, item_url ORDER BY _id DESC) = 1)"""
+
+REVIEW_STORE_CURRENT_SQL = f"WITH {CURRENT_SQL} SELECT * FROM cur"
+
+REVIEW_MEDIA_BACKFILL_SQL = """
+WITH f AS (
+  SELECT _id, src AS old_src,
+         list_transform(src, lambda u: regexp_replace(u, '\\._SY[0-9]+\\.jpg$', '._SY1600.jpg')) AS src
+  FROM review_store WHERE src IS NOT NULL)
+SELECT _id, src, src IS DISTINCT FROM old_src AS changed FROM f
+"""
+
+EDITED_REVIEWS_SQL = """
+WITH g AS (SELECT DISTINCT id, pid, comment FROM review_store WHERE comment IS NOT NULL),
+c AS (SELECT id, pid, count(*) AS versions, array_agg(comment ORDER BY length(comment), comment) AS comments
+      FROM g GROUP BY id, pid HAVING count(*) >= 2),
+s AS (SELECT id, pid, list_sort(list_distinct(list(star))) AS stars FROM review_store GROUP BY id, pid)
+SELECT c.id, c.pid, CAST(c.versions AS INTEGER) AS versions, c.comments, s.stars
+FROM c JOIN s ON c.id = s.id AND c.pid = s.pid
+"""
+
+SHARED_REVIEW_IDS_SQL = """
+SELECT id, list_sort(list_distinct(list(pid))) AS pids, CAST(count(DISTINCT pid) AS INTEGER) AS n_pids
+FROM review_store GROUP BY id HAVING count(DISTINCT pid) >= 2
+"""
+
+REVIEW_MONTHLY_VOLUME_SQL = f"""
+WITH {CURRENT_SQL}
+SELECT pid, CAST(date_trunc('month', date) AS DATE) AS month, review_type, count(*) AS reviews,
+       count(*) FILTER (WHERE coalesce(image_count, 0) > 0 OR coalesce(len(mp4), 0) > 0) AS with_media
+FROM cur WHERE date IS NOT NULL GROUP BY ALL
+"""
+
+RATING_TREND_SQL = f"""
+WITH {CURRENT_SQL},
+m AS (SELECT pid, CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS reviews, sum(star) AS s
+      FROM cur WHERE date IS NOT NULL AND star IS NOT NULL GROUP BY ALL)
+SELECT pid, month, reviews, s / reviews AS mean_star,
+       CAST(sum(reviews) OVER w AS BIGINT) AS cum_reviews, sum(s) OVER w / sum(reviews) OVER w AS cum_mean_star
+FROM m WINDOW w AS (PARTITION BY pid ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+SLIDING_STAR_AVERAGE_SQL = f"""
+WITH {CURRENT_SQL},
+d AS (SELECT pid, date, count(*) AS n, sum(star) AS s FROM cur
+      WHERE date IS NOT NULL AND star IS NOT NULL GROUP BY ALL)
+SELECT pid, date, CAST(sum(n) OVER w AS BIGINT) AS window_reviews, sum(s) OVER w / sum(n) OVER w AS window_mean_star
+FROM d WINDOW w AS (PARTITION BY pid ORDER BY date RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)
+"""
+
+STAR_HISTOGRAM_CHECK_SQL = f"""
+WITH {CURRENT_SQL}, {MALL_WITH_PID_SQL},
+r AS (SELECT pid, count(*) AS n,
+             count(*) FILTER (WHERE star = 1) AS c1, count(*) FILTER (WHERE star = 2) AS c2,
+             count(*) FILTER (WHERE star = 3) AS c3, count(*) FILTER (WHERE star = 4) AS c4,
+             count(*) FILTER (WHERE star = 5) AS c5
+      FROM cur WHERE star IS NOT NULL GROUP BY pid)
+SELECT cat.pid, cat.item_url, r.n AS n_reviews, c1 / n AS share1, c2 / n AS share2, c3 / n AS share3,
+       c4 / n AS share4, c5 / n AS share5,
+       greatest(abs(star1 - c1 / n), abs(star2 - c2 / n), abs(star3 - c3 / n), abs(star4 - c4 / n),
+                abs(star5 - c5 / n)) AS max_gap
+FROM cat JOIN r ON cat.pid = r.pid
+"""
+
+POLARITY_COUNT_CHECK_SQL = f"""
+WITH {CURRENT_SQL}, {MALL_WITH_PID_SQL},
+r AS (SELECT pid, count(*) FILTER (WHERE review_type = 'positive') AS fp,
+             count(*) FILTER (WHERE review_type = 'negative') AS fn FROM cur GROUP BY pid)
+SELECT cat.pid, cat.item_url, pos_count, neg_count, coalesce(fp, 0) AS found_pos, coalesce(fn, 0) AS found_neg,
+       pos_count - coalesce(fp, 0) AS pos_gap, neg_count - coalesce(fn, 0) AS neg_gap
+FROM cat LEFT JOIN r ON cat.pid = r.pid
+"""
+
+VARIANT_POPULARITY_SQL = f"""
+WITH {CURRENT_SQL},
+g AS (SELECT pid, model, count(*) AS reviews, avg(star) AS mean_star FROM cur
+      WHERE model IS NOT NULL AND model <> '' GROUP BY pid, model)
+SELECT pid, model, reviews, reviews / sum(reviews) OVER (PARTITION BY pid) AS share, mean_star FROM g
+"""
+
+MEDIA_SHARE_BY_PRODUCT_SQL = f"""
+WITH {CURRENT_SQL}
+SELECT pid, count(*) AS reviews, count(*) FILTER (WHERE coalesce(image_count, 0) > 0) AS with_images,
+       count(*) FILTER (WHERE coalesce(len(mp4), 0) > 0) AS with_video,
+       CAST(coalesce(sum(image_count), 0) AS BIGINT) AS images,
+       count(*) FILTER (WHERE coalesce(image_count, 0) > 0) / count(*) AS image_share
+FROM cur GROUP BY pid
+"""
+
+REVIEWER_ACTIVITY_SQL = f"""
+WITH {CURRENT_SQL},
+n AS (SELECT {TRIMMED_NAME_SQL} AS name, pid, star, date FROM cur)
+SELECT name, count(*) AS reviews, count(DISTINCT pid) AS products, avg(star) AS mean_star,
+       min(date) AS first_date, max(date) AS last_date
+FROM n WHERE name IS NOT NULL AND name <> '' GROUP BY name
+"""
+
+REVIEWER_BURSTS_SQL = f"""
+WITH {CURRENT_SQL},
+n AS (SELECT {TRIMMED_NAME_SQL} AS name, pid, date FROM cur),
+r AS (SELECT * FROM n WHERE name IS NOT NULL AND name <> '' AND date IS NOT NULL),
+d AS (SELECT DISTINCT name, date FROM r),
+l AS (SELECT name, date, lag(date) OVER (PARTITION BY name ORDER BY date) AS prev FROM d),
+s AS (SELECT name, date, sum(CASE WHEN prev IS NULL OR date - prev > 1 THEN 1 ELSE 0 END)
+        OVER (PARTITION BY name ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM l)
+SELECT r.name, min(r.date) AS session_start, max(r.date) AS session_end, count(*) AS reviews,
+       count(DISTINCT r.pid) AS products
+FROM r JOIN s ON r.name = s.name AND r.date = s.date
+GROUP BY r.name, s.sid HAVING count(*) >= 3
+"""
+
+POLARITY_TERMS_SQL = f"""
+WITH {CURRENT_SQL},
+t AS (SELECT review_type,
+             list_distinct(list_concat(
+               list_transform(regexp_extract_all(comment, '[A-Za-z]{{3,}}'), lambda x: lower(x)),
+               regexp_extract_all(comment, '[ァ-ヺー]{{2,}}'))) AS terms
+      FROM cur WHERE comment IS NOT NULL),
+u AS (SELECT review_type, unnest(terms) AS term FROM t),
+g AS (SELECT review_type, term, count(*) AS reviews FROM u GROUP BY ALL),
+k AS (SELECT *, row_number() OVER (PARTITION BY review_type ORDER BY reviews DESC, term ASC) AS rank FROM g)
+SELECT review_type, CAST(rank AS INTEGER) AS rank, term, reviews FROM k WHERE rank <= 20
+"""
+
+NEGATIVE_SHARE_RANKING_SQL = f"""
+WITH {CURRENT_SQL},
+g AS (SELECT pid, count(*) AS reviews, count(*) FILTER (WHERE review_type = 'negative') AS negatives
+      FROM cur GROUP BY pid HAVING count(*) >= 20),
+k AS (SELECT *, negatives / reviews AS negative_share,
+             row_number() OVER (ORDER BY negatives / reviews DESC, reviews DESC, pid ASC) AS rank FROM g)
+SELECT CAST(rank AS INTEGER) AS rank, pid, reviews, negatives, negative_share FROM k WHERE rank <= 50
+"""
+
+PRODUCT_REVIEW_SPAN_SQL = f"""
+WITH {CURRENT_SQL}
+SELECT pid, count(*) AS reviews, min(date) AS first_date, max(date) AS last_date,
+       count(DISTINCT date) AS active_days, CAST(max(date) - min(date) + 1 AS INTEGER) AS span_days,
+       CAST(count(*) AS DOUBLE) * 30 / (max(date) - min(date) + 1) AS reviews_per_30_days
+FROM cur WHERE date IS NOT NULL GROUP BY pid
+"""
+
+COMMENT_SCRIPT_MIX_SQL = f"""
+WITH {CURRENT_SQL},
+c AS (SELECT pid,
+             length(regexp_replace(comment, '[^{LATIN_CHARS}]', '', 'g'))
+               > length(regexp_replace(comment, '[^{CJK_CHARS}]', '', 'g')) AS is_latin
+      FROM cur WHERE comment IS NOT NULL)
+SELECT pid, count(*) AS reviews, count(*) FILTER (WHERE is_latin) AS latin_reviews,
+       count(*) FILTER (WHERE is_latin) / count(*) AS latin_share
+FROM c GROUP BY pid
+"""
+
+REVIEW_STORE_VALIDATION_SQL = """
+WITH v AS (
+  SELECT _id, id, pid,
+    CASE
+      WHEN review_type IS NULL OR review_type NOT IN ('positive', 'negative') THEN 'bad_type'
+      WHEN star IS NULL OR star NOT IN (1, 2, 3, 4, 5) THEN 'bad_star'
+      WHEN (review_type = 'positive' AND star < 4) OR (review_type = 'negative' AND star > 3) THEN 'star_mismatch'
+      WHEN date IS NULL OR date < DATE '2000-01-01' OR date > DATE '2026-05-25' THEN 'bad_date'
+      WHEN image_count IS NULL OR image_count <> coalesce(len(src), 0) THEN 'bad_images'
+      WHEN reply_url IS NULL OR reply_url <> 'https://www.mall.example.co.jp/gp/customer-reviews/' || id
+        THEN 'bad_permalink'
+    END AS reason
+  FROM review_store)
+SELECT _id, id, pid, reason FROM v WHERE reason IS NOT NULL
+"""
