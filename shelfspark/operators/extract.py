@@ -132,9 +132,24 @@ REVIEW_PAGE_SCHEMA = _schema([T.StructField("has_list", T.BooleanType()),
                               T.StructField("reviews", T.ArrayType(schemas.RAW_REVIEW))])
 
 
+def spread(pages: DataFrame) -> DataFrame:
+    """Give the Python parse at least one task per core.
+
+    HTML compresses so well that a small table of pages can arrive as one
+    scan partition; parsing it in one task would leave the other cores idle.
+    Large inputs already have many more partitions than cores and are left
+    alone, so their HTML is not shuffled.
+    """
+    sc = pages.sparkSession.sparkContext
+    want = sc.defaultParallelism
+    if pages.rdd.getNumPartitions() < want:
+        return pages.repartition(want)
+    return pages
+
+
 def _run(snapshots: DataFrame, kind: str, fn, schema, profile, run_date) -> DataFrame:
     ship_package(snapshots.sparkSession)
-    return captures(snapshots, kind, profile, run_date).mapInArrow(fn, schema)
+    return spread(captures(snapshots, kind, profile, run_date)).mapInArrow(fn, schema)
 
 
 def search_pages(snapshots: DataFrame, profile: SiteProfile = DEFAULT_PROFILE,
@@ -170,6 +185,19 @@ def review_pages(snapshots: DataFrame, profile: SiteProfile = DEFAULT_PROFILE,
                           "page_no": parsed["page_no"]}))
 
 
+def capture_keys(snapshots: DataFrame, kind: str, profile: SiteProfile = DEFAULT_PROFILE,
+                 run_date=None) -> DataFrame:
+    """(url, run_date, pid) of the captured pages of one kind, read without parsing."""
+    rows = captures(snapshots, kind, profile, run_date).select("url", "run_date")
+    if kind == "search":
+        prefix = profile.url(profile.search_path.replace("{pid}", ""))
+    elif kind == "product":
+        prefix = profile.url(profile.product_path.replace("{pid}", ""))
+    else:
+        return rows.withColumn("pid", urls.parse_list_url(F.col("url"), profile)["pid"])
+    return rows.withColumn("pid", F.substring(F.col("url"), len(prefix) + 1, 1 << 30))
+
+
 def one_per_capture(pages: DataFrame) -> DataFrame:
     """Drop exact repeated captures: one row per (url, run_date, attempt)."""
     return pages.dropDuplicates(list(CAPTURE_KEY))

@@ -43,18 +43,16 @@ def title_columns(ori_title_col: F.Column, rules=P.TITLE_RULES, series_rules=P.S
             "series": F.coalesce(N.classify_series(title, series_rules), F.lit(""))}
 
 
-def product_titles(listed: DataFrame, search: DataFrame, run_date,
-                   profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
-    """Clean title and family of each listed product from one run's search pages.
-
-    ``listed`` is the deduplicated product list, ``search`` the read search
-    pages.  A product without an OK search capture, or whose result has no
-    slot, gives no row.
-    """
+def search_hits(search: DataFrame, run_date) -> DataFrame:
+    """Per pid, the search capture of one run with the lowest attempt having status 200."""
     pages = search.where(F.col("run_date") == F.lit(run_date))
-    hit = lowest_ok_capture(pages.select("pid", "run_date", "attempt", "status", "has_slot",
-                                         "title_text"), ["pid", "run_date"])
-    joined = (listed.join(hit, listed["Product"] == hit["pid"], "inner")
+    return lowest_ok_capture(pages.select("pid", "run_date", "attempt", "status", "has_slot", "title_text"),
+                             ["pid", "run_date"])
+
+
+def titles_from_hits(listed: DataFrame, hits: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Clean title, family and country of each listed product whose search result has a slot."""
+    joined = (listed.join(hits, listed["Product"] == hits["pid"], "inner")
               .where(F.col("has_slot")))
     ori = N.resolve_title(F.col("title_text"), F.col("Item"))
     item_url = urls.product_url(F.col("Product"), profile)
@@ -66,6 +64,17 @@ def product_titles(listed: DataFrame, search: DataFrame, run_date,
                       urls.country_of(F.col("item_url"), profile).alias("country"))
 
 
+def product_titles(listed: DataFrame, search: DataFrame, run_date,
+                   profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Clean title and family of each listed product from one run's search pages.
+
+    ``listed`` is the deduplicated product list, ``search`` the read search
+    pages.  A product without an OK search capture, or whose result has no
+    slot, gives no row.
+    """
+    return titles_from_hits(listed, search_hits(search, run_date), profile)
+
+
 def product_records(products: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """Typed and checked product values per (run_date, pid).
 
@@ -97,8 +106,10 @@ def product_records(products: DataFrame, profile: SiteProfile = DEFAULT_PROFILE)
 def polarity_counts(products: DataFrame, totals_all: DataFrame) -> DataFrame:
     """Positive and critical review counts of each product page's (run_date, pid).
 
-    0 when the header page was not captured or shows no header; NULL when
-    the header holds no readable number.  ``totals_all`` is ``list_totals``.
+    ``products`` holds (run_date, pid) of captured product pages (no parse
+    needed).  0 when the header page was not captured or shows no header;
+    NULL when the header holds no readable number.  ``totals_all`` is
+    ``list_totals``.
     """
     pages = products.select("run_date", "pid").distinct()
     pivot = (totals_all.groupBy("run_date", "pid")

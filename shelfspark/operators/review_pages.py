@@ -79,11 +79,13 @@ def kept_pages(plan: DataFrame, good: DataFrame) -> DataFrame:
 
 
 def review_rows(pages: DataFrame, kept: DataFrame) -> DataFrame:
-    """Raw review records of the kept captures, one row per review block."""
+    """Raw review records of the kept captures, one row per review block.
+
+    ``pages`` must hold one row per capture (see ``one_per_capture``).
+    """
     chosen = kept.where("kept").select("run_date", "url", "attempt")
     captured = pages.select("run_date", "url", "attempt", "pid", "review_type", "page_no", "reviews")
-    one = captured.dropDuplicates(CAPTURE_KEY)
-    return (one.join(chosen, CAPTURE_KEY, "left_semi")
+    return (captured.join(chosen, CAPTURE_KEY, "left_semi")
             .select("run_date", "url", "attempt", "pid", "review_type", "page_no",
                     F.inline("reviews")))
 

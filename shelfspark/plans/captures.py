@@ -75,7 +75,7 @@ def review_page_state(snapshots: DataFrame, profile: SiteProfile = DEFAULT_PROFI
     plan = RP.plan_review_pages(_totals(snapshots, profile, run_date), profile)
     if pids is not None:
         plan = plan.join(pids.select("pid").distinct(), "pid", "left_semi")
-    pages = X.review_pages(snapshots, profile, run_date)
+    pages = X.one_per_capture(X.review_pages(snapshots, profile, run_date))
     good = RP.first_good_attempts(pages)
     return pages, RP.kept_pages(plan, good)
 
@@ -110,7 +110,7 @@ def typed_reviews(spark: SparkSession, root: str, profile: SiteProfile = DEFAULT
 def polarity_counts(spark: SparkSession, root: str, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """Displayed positive and critical counts of each product and run."""
     snaps = tables.read_snapshots(spark, root)
-    return PR.polarity_counts(X.product_pages(snaps, profile), _totals(snaps, profile))
+    return PR.polarity_counts(X.capture_keys(snaps, "product", profile), _totals(snaps, profile))
 
 
 def product_records(spark: SparkSession, root: str, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:

@@ -47,14 +47,11 @@ def product_batch(spark: SparkSession, product_list: DataFrame, snapshots: DataF
     """
     d = run_date
     listed = PR.dedup_first_listed(product_list)
-    search = X.search_pages(snapshots, profile, d)
-    hit = PR.lowest_ok_capture(search.select("pid", "run_date", "attempt", "status", "has_slot",
-                                             "title_text", "url"), ["pid", "run_date"])
-    titles = PR.product_titles(listed, search, d, profile)
-    product_pages = X.product_pages(snapshots, profile, d)
-    records = PR.product_records(product_pages, profile)
+    hit = PR.search_hits(X.search_pages(snapshots, profile, d), d)
+    titles = PR.titles_from_hits(listed, hit, profile)
+    records = PR.product_records(X.product_pages(snapshots, profile, d), profile)
     totals = RP.list_totals(X.header_pages(snapshots, profile, d))
-    counts = PR.polarity_counts(product_pages, totals)
+    counts = PR.polarity_counts(X.capture_keys(snapshots, "product", profile, d), totals)
 
     status = (listed.alias("l")
               .join(hit.select("pid", "has_slot").alias("h"), F.col("l.Product") == F.col("h.pid"), "left")
