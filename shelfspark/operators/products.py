@@ -19,12 +19,15 @@ def dedup_first_listed(product_list: DataFrame) -> DataFrame:
 
     An aggregation with ``min_by`` rather than ``dropDuplicates``, which would
     keep an arbitrary row; it combines map-side, so a product listed
-    thousands of times does not gather in one task.
+    thousands of times does not gather in one task.  Lines without a
+    Product are kept one by one (they equal no other line).
     """
-    return (product_list.where(F.col("Product").isNotNull())
-            .groupBy("Product")
-            .agg(F.min("line_no").alias("line_no"),
-                 F.min_by("Item", "line_no").alias("Item")))
+    named = (product_list.where(F.col("Product").isNotNull())
+             .groupBy("Product")
+             .agg(F.min("line_no").alias("line_no"),
+                  F.min_by("Item", "line_no").alias("Item")))
+    unnamed = product_list.where(F.col("Product").isNull()).select("Product", "line_no", "Item")
+    return named.unionByName(unnamed)
 
 
 def lowest_ok_capture(pages: DataFrame, key: list[str]) -> DataFrame:

@@ -187,16 +187,11 @@ def listing_outcomes(spark: SparkSession, root: str, run_date=None,
     snaps, d = _inputs(spark, root, run_date)
     plist = tables.read_product_list(spark, root)
     _, _, outcome = product_batch(spark, plist, snaps, d, profile)
-    first = outcome.select("Product", F.col("line_no").alias("first_line"), "stage", "reason")
-    joined = plist.join(first, "Product", "left")
-    dup = F.col("first_line").isNotNull() & (F.col("line_no") != F.col("first_line"))
-    missing = F.col("Product").isNull()
-    result = (F.when(dup, "duplicate").when(missing, "rejected")
-              .when(F.col("stage").isNull(), "kept").otherwise("rejected"))
-    return joined.select(
-        "line_no", "Product", result.alias("outcome"),
-        F.when(dup, None).when(missing, "search").otherwise(F.col("stage")).alias("stage"),
-        F.when(dup, None).when(missing, "not_captured").otherwise(F.col("reason")).alias("reason"))
+    first = outcome.select("line_no", F.lit(True).alias("listed"), "stage", "reason")
+    joined = plist.join(first, "line_no", "left")
+    dup = F.col("listed").isNull()
+    result = F.when(dup, "duplicate").when(F.col("stage").isNull(), "kept").otherwise("rejected")
+    return joined.select("line_no", "Product", result.alias("outcome"), "stage", "reason")
 
 
 def catalog_version_diff(spark: SparkSession, root: str, run_date=None,
