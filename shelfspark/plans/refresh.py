@@ -67,14 +67,15 @@ def product_batch(spark: SparkSession, product_list: DataFrame, snapshots: DataF
                             stage.alias("stage"), reason.alias("reason"))
 
     kept = records.where("kept").drop("country", "url", "run_date", "kept", "reject_reason")
+    day_counts = counts.where(F.col("run_date") == F.lit(d)).drop("run_date").withColumn("counted", F.lit(True))
     batch = (titles.join(kept, "pid", "inner")
-             .join(counts.where(F.col("run_date") == F.lit(d)).drop("run_date"), "pid", "left")
+             .join(day_counts, "pid", "left")
              .select(
                  F.lit(P.PLATFORM).alias("platform"), "item_url", "pid", "ori_title", "title",
                  "series", "brand", "country", F.lit(d).cast("date").alias("creatDate"), "tags",
                  "average_star", "star1", "star2", "star3", "star4", "star5", "review_count",
-                 F.coalesce("pos_count", F.lit(0).cast("bigint")).alias("pos_count"),
-                 F.coalesce("neg_count", F.lit(0).cast("bigint")).alias("neg_count"),
+                 F.when(F.col("counted"), F.col("pos_count")).otherwise(F.lit(0).cast("bigint")).alias("pos_count"),
+                 F.when(F.col("counted"), F.col("neg_count")).otherwise(F.lit(0).cast("bigint")).alias("neg_count"),
                  urls.review_root_url(F.col("pid"), profile).alias("review_url")))
     failed = outcome.where(F.col("stage").isNotNull())
     page_url = F.when(F.col("stage") == "search", urls.search_url(F.col("Product"), profile)) \

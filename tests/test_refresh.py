@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from shelfspark import schemas as S
 from shelfspark.operators import merge as M
+from shelfspark.plans import captures as C
 from shelfspark.plans import refresh as R
 from shelfspark.sources import tables, versions
 
@@ -37,7 +38,14 @@ def test_product_batch_shape(spark, folder):
     batch = R.product_refresh(spark, data_dir(folder))
     assert batch.columns == list(S.PRODUCT_FIELDS)
     assert batch.count() == batch.select("platform", "item_url").distinct().count()
-    assert batch.where(F.col("pos_count").isNull() | F.col("neg_count").isNull()).count() == 0
+    root = data_dir(folder)
+    d = tables.latest_run_date(tables.read_snapshots(spark, root))
+    counts = (C.polarity_counts(spark, root).where(F.col("run_date") == F.lit(d))
+              .select("pid", F.col("pos_count").alias("p"), F.col("neg_count").alias("q")))
+    joined = batch.join(counts, "pid", "left")
+    assert joined.where(F.col("p").isNull() & F.col("pos_count").isNotNull() & (F.col("pos_count") != 0)).count() == 0
+    assert joined.where(F.col("p").isNotNull() & ~F.col("pos_count").eqNullSafe(F.col("p"))).count() == 0
+    assert joined.where(F.col("q").isNotNull() & ~F.col("neg_count").eqNullSafe(F.col("q"))).count() == 0
 
 
 def test_upsert_is_idempotent_and_keeps_foreign_columns(spark):
