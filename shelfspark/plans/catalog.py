@@ -21,23 +21,25 @@ from shelfspark.sources import tables, versions
 KEY = ["platform", "item_url"]
 
 
-def one_row_per_key(catalog: DataFrame) -> DataFrame:
+def one_row_per_key(catalog: DataFrame, columns=None) -> DataFrame:
     """One stored row per (platform, item_url): the greatest ``_id``.
 
-    An aggregation rather than a window, so it combines map-side.
+    An aggregation rather than a window.  ``columns`` names the columns the
+    caller needs; only those travel through the shuffle (and only those are
+    read from the scan), since Catalyst cannot prune inside the aggregate.
     """
-    cols = [c for c in catalog.columns if c not in KEY]
-    return (catalog.groupBy(*KEY).agg(F.max_by(F.struct(*cols), F.col("_id")).alias("r"))
-            .select(*KEY, *[F.col(f"r.{c}").alias(c) for c in cols]))
+    cols = [c for c in (columns or catalog.columns) if c not in KEY and c != "_id"]
+    return (catalog.groupBy(*KEY).agg(F.max_by(F.struct(F.col("_id"), *cols), F.col("_id")).alias("r"))
+            .select(*KEY, *[F.col(f"r.{c}").alias(c) for c in ["_id", *cols]]))
 
 
 def mall_rows(catalog: DataFrame, platform: str = P.PLATFORM) -> DataFrame:
     return catalog.where(F.col("platform") == platform)
 
 
-def mall_products(catalog: DataFrame, platform: str = P.PLATFORM) -> DataFrame:
-    """The mall's stored products, one row per key."""
-    return one_row_per_key(mall_rows(catalog, platform))
+def mall_products(catalog: DataFrame, columns=None, platform: str = P.PLATFORM) -> DataFrame:
+    """The mall's stored products, one row per key, with the given columns."""
+    return one_row_per_key(mall_rows(catalog, platform), columns)
 
 
 def recomputed_series(ori_title: Column) -> Column:
@@ -136,7 +138,8 @@ def stale_products(spark: SparkSession, root: str, profile: SiteProfile = DEFAUL
 
 def series_rating_summary(spark: SparkSession, root: str) -> DataFrame:
     """Products, ratings and rating-weighted mean star per product family and country."""
-    rows = mall_products(tables.read_catalog(spark, root))
+    rows = mall_products(tables.read_catalog(spark, root),
+                         ["ori_title", "country", "review_count", "average_star"])
     rated = (F.col("review_count") > 0) & F.col("average_star").isNotNull()
     g = (rows.select(recomputed_series(F.col("ori_title")).alias("series"),
                      F.coalesce("country", F.lit("Others")).alias("country"),
@@ -159,7 +162,7 @@ def top_products_by_reviews(spark: SparkSession, root: str, k: int = 10) -> Data
     """
     from pyspark.sql import Window
 
-    rows = (mall_products(tables.read_catalog(spark, root))
+    rows = (mall_products(tables.read_catalog(spark, root), ["ori_title", "pid", "review_count", "average_star"])
             .where(F.col("review_count").isNotNull())
             .select(recomputed_series(F.col("ori_title")).alias("series"), "pid", "item_url",
                     "review_count", "average_star"))
@@ -171,7 +174,7 @@ def top_products_by_reviews(spark: SparkSession, root: str, k: int = 10) -> Data
 
 
 def cleaned_mall_tags(catalog: DataFrame) -> DataFrame:
-    return mall_products(catalog).select(N.clean_tags(F.col("tags")).alias("tags")) \
+    return mall_products(catalog, ["tags"]).select(N.clean_tags(F.col("tags")).alias("tags")) \
         .where(F.col("tags").isNotNull())
 
 

@@ -43,7 +43,7 @@ def review_polarity_classifier(spark: SparkSession, root: str) -> DataFrame:
     Only comment text and the list label are used to learn.  Equal comments
     get equal features and therefore equal scores.
     """
-    cur = (_current(spark, root)
+    cur = (_current(spark, root, "review_type", "comment")
            .where(F.col("comment").isNotNull() & F.col("review_type").isin("positive", "negative"))
            .select("id", "pid", "review_type", "comment"))
     data = cur.select("id", "pid", "review_type", text_terms(F.col("comment")).alias("terms"),
@@ -83,7 +83,7 @@ def review_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
     ``score`` is their sum with copies and same-day counts on a log scale;
     higher means more unusual.
     """
-    cur = _current(spark, root)
+    cur = _current(spark, root, "_id", "comment", "name", "date", "star", "review_type")
     text_key = F.struct(F.xxhash64("comment").alias("h"), F.length("comment").alias("n"))
     with_key = cur.withColumn("text_key", F.when(F.col("comment").isNotNull(), text_key))
     copies = with_key.where(F.col("text_key").isNotNull()).groupBy("text_key").agg(

@@ -26,20 +26,21 @@ STORE_COLUMNS = ("_id", "id", "pid", "comment", "name", "star", "title", "date",
                  "review_type", "image_count", "src", "mp4", "reply_url", "platform")
 
 
-def current_reviews(store: DataFrame) -> DataFrame:
+def current_reviews(store: DataFrame, columns=None) -> DataFrame:
     """One row per (id, pid): the longest comment (code points), ties to the greatest _id.
 
-    A NULL comment counts as shortest.  An aggregation with ``max_by``, so
-    duplicates combine map-side.
+    A NULL comment counts as shortest.  An aggregation with ``max_by``;
+    ``columns`` names the columns the caller needs, so that only they (and
+    the choosing key) travel through the shuffle.
     """
-    cols = [c for c in store.columns if c not in ("id", "pid")]
+    cols = [c for c in (columns or store.columns) if c not in ("id", "pid")]
     order = F.struct(F.coalesce(F.length("comment"), F.lit(-1)), F.col("_id"))
     return (store.groupBy("id", "pid").agg(F.max_by(F.struct(*cols), order).alias("r"))
-            .select("id", "pid", "r.*").select(*store.columns))
+            .select("id", "pid", *[F.col(f"r.{c}").alias(c) for c in cols]))
 
 
-def _current(spark: SparkSession, root: str) -> DataFrame:
-    return current_reviews(tables.read_review_store(spark, root))
+def _current(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    return current_reviews(tables.read_review_store(spark, root), list(columns) or None)
 
 
 def trim_ws(col: Column) -> Column:
@@ -49,7 +50,8 @@ def trim_ws(col: Column) -> Column:
 
 def review_store_current(spark: SparkSession, root: str) -> DataFrame:
     """The review store reduced to one current row per review and product."""
-    return _current(spark, root)
+    store = tables.read_review_store(spark, root)
+    return current_reviews(store).select(*store.columns)
 
 
 def repair_media(store: DataFrame) -> DataFrame:
@@ -99,7 +101,7 @@ def _has_media(image_count: Column, mp4: Column) -> Column:
 
 def review_monthly_volume(spark: SparkSession, root: str) -> DataFrame:
     """Reviews per product, calendar month and list, with how many carry media."""
-    cur = _current(spark, root).where(F.col("date").isNotNull())
+    cur = _current(spark, root, "date", "review_type", "image_count", "mp4").where(F.col("date").isNotNull())
     return (cur.groupBy("pid", F.trunc("date", "month").alias("month"), "review_type")
             .agg(F.count(F.lit(1)).alias("reviews"),
                  F.count(F.when(_has_media(F.col("image_count"), F.col("mp4")), 1)).alias("with_media")))
@@ -107,7 +109,7 @@ def review_monthly_volume(spark: SparkSession, root: str) -> DataFrame:
 
 def rating_trend(spark: SparkSession, root: str) -> DataFrame:
     """Mean star per product and month, with the running mean up to each month."""
-    cur = _current(spark, root).where(F.col("date").isNotNull() & F.col("star").isNotNull())
+    cur = _current(spark, root, "date", "star").where(F.col("date").isNotNull() & F.col("star").isNotNull())
     monthly = (cur.groupBy("pid", F.trunc("date", "month").alias("month"))
                .agg(F.count(F.lit(1)).alias("reviews"), F.sum("star").alias("s")))
     w = Window.partitionBy("pid").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
@@ -119,7 +121,7 @@ def rating_trend(spark: SparkSession, root: str) -> DataFrame:
 
 def sliding_star_average(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
     """Mean star over the seven days ending on each day a product was reviewed."""
-    cur = _current(spark, root).where(F.col("date").isNotNull() & F.col("star").isNotNull())
+    cur = _current(spark, root, "date", "star").where(F.col("date").isNotNull() & F.col("star").isNotNull())
     daily = (cur.groupBy("pid", "date").agg(F.count(F.lit(1)).alias("n"), F.sum("star").alias("s"))
              .withColumn("day", F.unix_date("date")))
     w = Window.partitionBy("pid").orderBy("day").rangeBetween(-(days - 1), 0)
@@ -127,20 +129,20 @@ def sliding_star_average(spark: SparkSession, root: str, days: int = 7) -> DataF
                         (F.sum("s").over(w) / F.sum("n").over(w)).alias("window_mean_star"))
 
 
-def _mall_one_per_key(catalog: DataFrame) -> DataFrame:
+def _mall_one_per_key(catalog: DataFrame, columns) -> DataFrame:
     """The mall's stored rows with a pid, one per (platform, item_url), greatest _id."""
     from shelfspark.plans.catalog import one_row_per_key
 
-    return one_row_per_key(catalog.where((F.col("platform") == P.PLATFORM) & F.col("pid").isNotNull()))
+    return one_row_per_key(catalog.where((F.col("platform") == P.PLATFORM) & F.col("pid").isNotNull()), columns)
 
 
 def star_histogram_check(spark: SparkSession, root: str) -> DataFrame:
     """Displayed star shares of each stored product against its stored reviews."""
-    cur = _current(spark, root).where(F.col("star").isNotNull())
+    cur = _current(spark, root, "star").where(F.col("star").isNotNull())
     per_pid = cur.groupBy("pid").agg(
         F.count(F.lit(1)).alias("n_reviews"),
         *[F.count(F.when(F.col("star") == k, 1)).alias(f"c{k}") for k in range(1, 6)])
-    cat = _mall_one_per_key(tables.read_catalog(spark, root))
+    cat = _mall_one_per_key(tables.read_catalog(spark, root), ["pid", *[f"star{k}" for k in range(1, 6)]])
     joined = cat.select("pid", "item_url", *[f"star{k}" for k in range(1, 6)]).join(per_pid, "pid")
     shares = {k: (F.col(f"c{k}") / F.col("n_reviews")) for k in range(1, 6)}
     gaps = [F.abs(F.col(f"star{k}") - shares[k]) for k in range(1, 6)]
@@ -151,11 +153,11 @@ def star_histogram_check(spark: SparkSession, root: str) -> DataFrame:
 
 def polarity_count_check(spark: SparkSession, root: str) -> DataFrame:
     """Displayed positive and critical counts of each stored product against stored reviews."""
-    cur = _current(spark, root)
+    cur = _current(spark, root, "review_type")
     per_pid = cur.groupBy("pid").agg(
         F.count(F.when(F.col("review_type") == "positive", 1)).alias("found_pos"),
         F.count(F.when(F.col("review_type") == "negative", 1)).alias("found_neg"))
-    cat = _mall_one_per_key(tables.read_catalog(spark, root))
+    cat = _mall_one_per_key(tables.read_catalog(spark, root), ["pid", "pos_count", "neg_count"])
     j = cat.select("pid", "item_url", "pos_count", "neg_count").join(per_pid, "pid", "left")
     fp = F.coalesce("found_pos", F.lit(0).cast("bigint"))
     fn = F.coalesce("found_neg", F.lit(0).cast("bigint"))
@@ -166,7 +168,7 @@ def polarity_count_check(spark: SparkSession, root: str) -> DataFrame:
 
 def variant_popularity(spark: SparkSession, root: str) -> DataFrame:
     """Purchased variants of each product: reviews, share and mean star."""
-    cur = _current(spark, root).where(F.col("model").isNotNull() & (F.col("model") != ""))
+    cur = _current(spark, root, "model", "star").where(F.col("model").isNotNull() & (F.col("model") != ""))
     g = cur.groupBy("pid", "model").agg(F.count(F.lit(1)).alias("reviews"),
                                         F.avg("star").alias("mean_star"))
     w = Window.partitionBy("pid")
@@ -176,7 +178,7 @@ def variant_popularity(spark: SparkSession, root: str) -> DataFrame:
 
 def media_share_by_product(spark: SparkSession, root: str) -> DataFrame:
     """Per product: reviews with images or video, and images in total."""
-    cur = _current(spark, root)
+    cur = _current(spark, root, "image_count", "mp4")
     g = cur.groupBy("pid").agg(
         F.count(F.lit(1)).alias("reviews"),
         F.count(F.when(F.coalesce("image_count", F.lit(0)) > 0, 1)).alias("with_images"),
@@ -192,7 +194,7 @@ def _named(cur: DataFrame) -> DataFrame:
 
 def reviewer_activity(spark: SparkSession, root: str) -> DataFrame:
     """Per reviewer display name: reviews, products, mean star and active period."""
-    cur = _named(_current(spark, root))
+    cur = _named(_current(spark, root, "name", "star", "date"))
     per_pair = cur.groupBy("name", "pid").agg(
         F.count(F.lit(1)).alias("n"), F.sum("star").alias("s"), F.count("star").alias("ns"),
         F.min("date").alias("d0"), F.max("date").alias("d1"))
@@ -208,7 +210,7 @@ def reviewer_bursts(spark: SparkSession, root: str, gap_days: int = 1, min_revie
     Sessions are found over (name, day) aggregates, so a prolific name adds
     one row per active day to the window, not one per review.
     """
-    cur = _named(_current(spark, root)).where(F.col("date").isNotNull())
+    cur = _named(_current(spark, root, "name", "date")).where(F.col("date").isNotNull())
     triples = cur.groupBy("name", "date", "pid").agg(F.count(F.lit(1)).alias("n"))
     days = triples.groupBy("name", "date").agg(F.sum("n").alias("n"))
     w = Window.partitionBy("name").orderBy("date")
@@ -270,7 +272,7 @@ def write_masked_store(spark: SparkSession, root: str, table: str, key: str | No
 def comment_keyword_hits(spark: SparkSession, root: str,
                          keywords=("バッテリー", "battery", "gps")) -> DataFrame:
     """Reviews mentioning each keyword per list, ignoring case and character width."""
-    cur = _current(spark, root).where(F.col("comment").isNotNull())
+    cur = _current(spark, root, "review_type", "comment").where(F.col("comment").isNotNull())
     norm = F.lower(N.nfkc(F.col("comment")))
     kw = F.array(*[F.struct(F.lit(k).alias("keyword"), F.lower(N.nfkc(F.lit(k))).alias("needle"))
                    for k in keywords])
@@ -290,7 +292,7 @@ def comment_terms(comment: Column) -> Column:
 
 def polarity_terms(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """The words most often found in positive and in critical reviews."""
-    cur = _current(spark, root).where(F.col("comment").isNotNull())
+    cur = _current(spark, root, "review_type", "comment").where(F.col("comment").isNotNull())
     terms = cur.select("review_type", F.explode(comment_terms(F.col("comment"))).alias("term"))
     g = terms.groupBy("review_type", "term").agg(F.count(F.lit(1)).alias("reviews"))
     w = Window.partitionBy("review_type").orderBy(F.desc("reviews"), F.asc("term"))
@@ -300,7 +302,7 @@ def polarity_terms(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
 
 def negative_share_ranking(spark: SparkSession, root: str, min_reviews: int = 20, k: int = 50) -> DataFrame:
     """Products with enough reviews ranked by their share of critical reviews."""
-    cur = _current(spark, root)
+    cur = _current(spark, root, "review_type")
     g = (cur.groupBy("pid").agg(F.count(F.lit(1)).alias("reviews"),
                                 F.count(F.when(F.col("review_type") == "negative", 1)).alias("negatives"))
          .where(F.col("reviews") >= min_reviews)
@@ -313,7 +315,7 @@ def negative_share_ranking(spark: SparkSession, root: str, min_reviews: int = 20
 
 def product_review_span(spark: SparkSession, root: str) -> DataFrame:
     """Each product's reviewing period: first and last review, active days, rate."""
-    cur = _current(spark, root).where(F.col("date").isNotNull())
+    cur = _current(spark, root, "date").where(F.col("date").isNotNull())
     per_day = cur.groupBy("pid", "date").agg(F.count(F.lit(1)).alias("n"))
     g = per_day.groupBy("pid").agg(F.sum("n").alias("reviews"), F.min("date").alias("first_date"),
                                    F.max("date").alias("last_date"), F.count(F.lit(1)).alias("active_days"))
@@ -328,7 +330,7 @@ CJK_CHARS = "぀-ゟ゠-ヿ一-鿿"
 
 def comment_script_mix(spark: SparkSession, root: str) -> DataFrame:
     """Per product, how many reviews are written mainly in Latin script."""
-    cur = _current(spark, root).where(F.col("comment").isNotNull())
+    cur = _current(spark, root, "comment").where(F.col("comment").isNotNull())
     latin = F.length(F.regexp_replace("comment", f"[^{LATIN_CHARS}]", ""))
     cjk = F.length(F.regexp_replace("comment", f"[^{CJK_CHARS}]", ""))
     g = cur.select("pid", (latin > cjk).alias("is_latin")).groupBy("pid").agg(
@@ -362,7 +364,7 @@ def review_sample(spark: SparkSession, root: str, fraction: float = 0.01, seed:
     below ``fraction``: independent per review, the same for the same seed,
     and independent of partitioning.
     """
-    cur = _current(spark, root)
+    cur = _current(spark, root, "_id", "review_type", "star", "date", "comment")
     h = F.xxhash64(F.lit(seed), F.col("review_type"), F.col("id"), F.col("pid"))
     u = (F.abs(h % F.lit(1 << 40)).cast("double") / float(1 << 40))
     return cur.where(u < fraction).select("_id", "id", "pid", "review_type", "star", "date", "comment")
@@ -370,7 +372,7 @@ def review_sample(spark: SparkSession, root: str, fraction: float = 0.01, seed:
 
 def comment_length_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
     """Median, 90th and 99th percentile of comment length per list (rank error 1/accuracy)."""
-    cur = _current(spark, root).where(F.col("comment").isNotNull())
+    cur = _current(spark, root, "review_type", "comment").where(F.col("comment").isNotNull())
     q = F.percentile_approx(F.length("comment"), [0.5, 0.9, 0.99], accuracy)
     g = cur.groupBy("review_type").agg(F.count(F.lit(1)).alias("reviews"), q.alias("q"))
     return g.select("review_type", "reviews", F.col("q")[0].cast("int").alias("p50"),
@@ -383,7 +385,7 @@ def approx_distinct_reviewers(spark: SparkSession, root: str, lg_k: int = 14) ->
     With lgK = 14 the estimate is exact while a family has fewer than about
     1,500 names (the sketch still lists them) and within about 1% above.
     """
-    cur = _named(_current(spark, root))
+    cur = _named(_current(spark, root, "name"))
     cat = tables.read_catalog(spark, root).where(F.col("platform") == P.PLATFORM)
     series = (cat.where(F.col("pid").isNotNull())
               .groupBy("pid").agg(F.max_by("ori_title", "_id").alias("ori_title"))
