@@ -28,7 +28,7 @@ def text_terms(comment: Column) -> Column:
                     F.transform(words, lambda w: F.concat(F.lit("w:"), w)))
 
 
-def polarity_pipeline(num_features: int = 1 << 18, reg: float = 0.1, max_iter: int = 30) -> Pipeline:
+def polarity_pipeline(num_features: int = 1 << 16, reg: float = 0.1, max_iter: int = 15) -> Pipeline:
     """Hashed term counts, IDF weights and an L2-regularised logistic regression."""
     return Pipeline(stages=[
         HashingTF(inputCol="terms", outputCol="tf", numFeatures=num_features),

@@ -70,7 +70,15 @@ def _part(base: str, kind: str, batch_id: int) -> str:
 
 
 def _write(df: DataFrame, base: str, kind: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(_part(base, kind, batch_id))
+    """Write one batch's rows; run-dated tables are partitioned by run_date."""
+    writer = df.write.mode("overwrite")
+    if "run_date" in df.columns:
+        writer = writer.partitionBy("run_date")
+    writer.parquet(_part(base, kind, batch_id))
+
+
+def _read_part(spark: SparkSession, base: str, kind: str, batch_id: int, schema: T.StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(_part(base, kind, batch_id)).select(*schema.fieldNames())
 
 
 def _read(spark: SparkSession, base: str, kind: str, schema: T.StructType,
@@ -84,7 +92,7 @@ def _read(spark: SparkSession, base: str, kind: str, schema: T.StructType,
         df = df.where(F.col("batch") <= upto)
     if before is not None:
         df = df.where(F.col("batch") < before)
-    return df.drop("batch")
+    return df.drop("batch").select(*schema.fieldNames())
 
 
 # ---------------------------------------------------------------------------
@@ -131,10 +139,7 @@ PAGE_FACTS = T.StructType([
     T.StructField("pid", T.StringType()), T.StructField("review_type", T.StringType()),
     T.StructField("page_no", T.IntegerType()), T.StructField("attempt", T.IntegerType()),
     T.StructField("has_list", T.BooleanType()), T.StructField("n_reviews", T.IntegerType())])
-RAW_PAGES = T.StructType([
-    T.StructField("run_date", T.DateType()), T.StructField("url", T.StringType()),
-    T.StructField("attempt", T.IntegerType()), T.StructField("pid", T.StringType()),
-    T.StructField("review_type", T.StringType()), T.StructField("page_no", T.IntegerType()),
+PARSED_PAGES = T.StructType(list(PAGE_FACTS.fields) + [
     T.StructField("reviews", T.ArrayType(schemas.RAW_REVIEW))])
 KEPT_FACTS = T.StructType([
     T.StructField("run_date", T.DateType()), T.StructField("url", T.StringType()),
@@ -155,31 +160,37 @@ LIST_KEY = ["run_date", "pid", "review_type"]
 
 def _review_batch(spark: SparkSession, base: str, batch: DataFrame, batch_id: int,
                   profile: SiteProfile) -> None:
+    """One micro-batch of review-list captures.
+
+    Each page is parsed once and written to the stream's state, partitioned
+    by run date, so that later reads for the lists a batch touches prune
+    partitions (dynamic partition pruning on run_date).
+    """
     headers = X.header_pages(batch, profile).select("run_date", "pid", "review_type", "attempt", "header_text")
     _write(headers, base, "state/headers", batch_id)
     pages = X.review_pages(batch, profile)
-    facts = pages.select("run_date", "url", "pid", "review_type", "page_no", "attempt", "has_list",
-                         F.size("reviews").cast("int").alias("n_reviews"))
-    raw = (pages.where(F.col("has_list") & (F.col("attempt") <= P.MAX_ATTEMPTS))
-           .select("run_date", "url", "attempt", "pid", "review_type", "page_no", "reviews"))
-    _write(facts, base, "state/pages", batch_id)
-    _write(raw, base, "state/raw", batch_id)
-
-    this_headers = spark.read.schema(HEADER_FACTS).parquet(_part(base, "state/headers", batch_id))
-    this_pages = spark.read.schema(PAGE_FACTS).parquet(_part(base, "state/pages", batch_id))
+    usable = F.col("has_list") & (F.col("attempt") <= P.MAX_ATTEMPTS)
+    parsed = pages.select("run_date", "url", "pid", "review_type", "page_no", "attempt", "has_list",
+                          F.size("reviews").cast("int").alias("n_reviews"),
+                          F.when(usable, F.col("reviews")).alias("reviews"))
+    _write(parsed, base, "state/pages", batch_id)
+
+    this_headers = _read_part(spark, base, "state/headers", batch_id, HEADER_FACTS)
+    this_pages = _read_part(spark, base, "state/pages", batch_id, PARSED_PAGES)
     touched = (this_headers.select(*LIST_KEY).unionByName(this_pages.select(*LIST_KEY)).distinct())
     all_headers = _read(spark, base, "state/headers", HEADER_FACTS, upto=batch_id).join(touched, LIST_KEY, "left_semi")
-    all_pages = _read(spark, base, "state/pages", PAGE_FACTS, upto=batch_id).join(touched, LIST_KEY, "left_semi")
+    all_pages = _read(spark, base, "state/pages", PARSED_PAGES, upto=batch_id)
+    facts = all_pages.drop("reviews").join(touched, LIST_KEY, "left_semi")
     plan = RP.plan_review_pages(RP.list_totals(all_headers), profile)
-    marked = RP.kept_pages(plan, RP.first_good_attempts(all_pages))
+    marked = RP.kept_pages(plan, RP.first_good_attempts(facts))
     kept_now = marked.where("kept").select("run_date", "url", "attempt", "pid", "review_type")
     kept_before = _read(spark, base, "state/kept", KEPT_FACTS, before=batch_id) \
         .join(touched, LIST_KEY, "left_semi")
     new_kept = kept_now.join(kept_before.select("run_date", "url"), ["run_date", "url"], "left_anti")
     _write(new_kept, base, "state/kept", batch_id)
-    new_kept = spark.read.schema(KEPT_FACTS).parquet(_part(base, "state/kept", batch_id))
+    new_kept = _read_part(spark, base, "state/kept", batch_id, KEPT_FACTS)
 
-    raw_all = (_read(spark, base, "state/raw", RAW_PAGES, upto=batch_id)
+    raw_all = (all_pages.where(F.col("reviews").isNotNull())
                .join(new_kept.select("run_date", "url", "attempt"), ["run_date", "url", "attempt"], "left_semi")
                .dropDuplicates(["run_date", "url", "attempt"]))
     rows = raw_all.select("run_date", "url", "attempt", "pid", "review_type", "page_no", F.inline("reviews"))
@@ -284,7 +295,7 @@ def snapshot_stream_products(spark: SparkSession, root: str, out: str | None = N
         decided = _read(spark, base, "state/records", RECORD_SCHEMA, before=batch_id).select("run_date", "pid")
         new = records.join(decided, ["run_date", "pid"], "left_anti")
         _write(new, base, "state/records", batch_id)
-        fresh = spark.read.schema(RECORD_SCHEMA).parquet(_part(base, "state/records", batch_id)).where("kept")
+        fresh = _read_part(spark, base, "state/records", batch_id, RECORD_SCHEMA).where("kept")
         earlier = [v for v in versions.committed_versions(spark, table) if v < batch_id]
         merged = fresh
         if earlier:
