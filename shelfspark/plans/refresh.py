@@ -38,19 +38,20 @@ def _rejects(df: DataFrame, pid, url, stage: str, reason, raw=None) -> DataFrame
 
 
 def product_batch(spark: SparkSession, product_list: DataFrame, snapshots: DataFrame, run_date,
-                  profile: SiteProfile = DEFAULT_PROFILE):
+                  profile: SiteProfile = DEFAULT_PROFILE, compat: bool = False):
     """(batch, rejects, outcome) of one run's product refresh.
 
     ``batch`` has the 20 product fields, one row per kept pid; ``outcome`` has
     one row per deduplicated listed product with the first failing stage and
-    reason (both NULL when kept).
+    reason (both NULL when kept).  ``compat`` reads review counts with the
+    original fixed-width slice.
     """
     d = run_date
     listed = PR.dedup_first_listed(product_list)
     hit = PR.search_hits(X.search_pages(snapshots, profile, d), d)
     titles = PR.titles_from_hits(listed, hit, profile)
     records = PR.product_records(X.product_pages(snapshots, profile, d), profile)
-    totals = RP.list_totals(X.header_pages(snapshots, profile, d))
+    totals = RP.list_totals(X.header_pages(snapshots, profile, d), compat=compat)
     counts = PR.polarity_counts(X.capture_keys(snapshots, "product", profile, d), totals)
 
     status = (listed.alias("l")
@@ -91,10 +92,11 @@ def _inputs(spark: SparkSession, root: str, run_date):
 
 
 def product_refresh(spark: SparkSession, root: str, run_date=None,
-                    profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+                    profile: SiteProfile = DEFAULT_PROFILE, compat: bool = False) -> DataFrame:
     """The 20 product fields of each kept listed product of one run."""
     snaps, d = _inputs(spark, root, run_date)
-    batch, _rejects_df, _ = product_batch(spark, tables.read_product_list(spark, root), snaps, d, profile)
+    batch, _rejects_df, _ = product_batch(spark, tables.read_product_list(spark, root), snaps, d, profile,
+                                          compat)
     return batch
 
 
@@ -145,10 +147,14 @@ def review_batch(spark: SparkSession, catalog: DataFrame, snapshots: DataFrame,
 
 
 def review_refresh(spark: SparkSession, root: str, run_date=None,
-                   profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
-    """The 14 review fields of every review one run read for the mall's stored products."""
+                   profile: SiteProfile = DEFAULT_PROFILE, compat: bool = False) -> DataFrame:
+    """The 14 review fields of every review one run read for the mall's stored products.
+
+    ``compat`` reads counts, datelines and image sizes as the original
+    scripts did (see ``functions.normalize``).
+    """
     snaps, d = _inputs(spark, root, run_date)
-    batch, _ = review_batch(spark, tables.read_catalog(spark, root), snaps, d, profile)
+    batch, _ = review_batch(spark, tables.read_catalog(spark, root), snaps, d, profile, compat)
     return batch.select(*S.REVIEW_FIELDS)
 
 
@@ -166,8 +172,9 @@ def reject_counts(rejects: DataFrame, run_date) -> DataFrame:
             .select(F.lit(run_date).cast("date").alias("run_date"), "stage", "reason", "n"))
 
 
-def run_rejects(spark: SparkSession, root: str, run_date=None, profile: SiteProfile = DEFAULT_PROFILE,
-                catalog: DataFrame | None = None) -> tuple[DataFrame, object]:
+def rejects_of_run(spark: SparkSession, root: str, run_date=None, profile: SiteProfile = DEFAULT_PROFILE,
+                   catalog: DataFrame | None = None) -> tuple[DataFrame, object]:
+    """(rejects of both refreshes, run date) for one run."""
     snaps, d = _inputs(spark, root, run_date)
     _, prod_rejects, _ = product_batch(spark, tables.read_product_list(spark, root), snaps, d, profile)
     cat = catalog if catalog is not None else tables.read_catalog(spark, root)
@@ -178,10 +185,17 @@ def run_rejects(spark: SparkSession, root: str, run_date=None, profile: SiteProf
 def reject_report(spark: SparkSession, root: str, run_date=None,
                   profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """What one run set aside, per stage and reason."""
-    rejects, d = run_rejects(spark, root, run_date, profile)
+    rejects, d = rejects_of_run(spark, root, run_date, profile)
     return reject_counts(rejects, d)
 
 
+def run_rejects(spark: SparkSession, root: str, run_date=None,
+                profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Every record one run set aside: product, page or review, with stage, reason and raw text."""
+    rejects, d = rejects_of_run(spark, root, run_date, profile)
+    return rejects.select(F.lit(d).cast("date").alias("run_date"), "stage", "reason", "pid", "url", "raw")
+
+
 def listing_outcomes(spark: SparkSession, root: str, run_date=None,
                      profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """Every product-list line of one run: kept, duplicate or rejected with a reason."""
@@ -363,6 +377,18 @@ def fetch_plan(spark: SparkSession, root: str, run_date=None,
                     F.coalesce("attempts", F.lit(0).cast("bigint")).alias("attempts")))
 
 
-def pages_to_fetch(plan: DataFrame) -> DataFrame:
-    """The URLs still to fetch, for an external fetcher."""
-    return plan.where(~F.col("captured")).select("url", "pid", "page_kind", "review_type", "page_no")
+def still_to_fetch(plan: DataFrame) -> DataFrame:
+    """The URLs of a fetch plan without a usable capture."""
+    return plan.where(~F.col("captured")).select("url", "pid", "page_kind", "review_type", "page_no", "attempts")
+
+
+def pages_to_fetch(spark: SparkSession, root: str, run_date=None,
+                   profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """The pages one run still needs, for an external fetcher: no usable capture yet."""
+    return still_to_fetch(fetch_plan(spark, root, run_date, profile))
+
+
+def write_pages_to_fetch(spark: SparkSession, root: str, out: str, run_date=None,
+                         profile: SiteProfile = DEFAULT_PROFILE) -> str:
+    """Write the list of pages still to fetch as a new version of ``out``."""
+    return versions.write_version(pages_to_fetch(spark, root, run_date, profile), out)

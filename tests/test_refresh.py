@@ -106,3 +106,20 @@ def test_daily_refresh_rerun_inserts_nothing(spark):
     assert [s["inserted"] for s in rerun] == [0, 0]
     assert [s["batch_rows"] for s in rerun] == [s["batch_rows"] for s in first]
     assert versions.read_latest(spark, f"{other}/catalog").count() == merged_catalog.count()
+
+
+def test_reject_rows_add_up_to_the_report(spark):
+    root = data_dir("odd")
+    rows = R.run_rejects(spark, root)
+    counted = {(r["stage"], r["reason"]): r["n"] for r in
+               rows.groupBy("stage", "reason").agg(F.count("*").alias("n")).collect()}
+    report = {(r["stage"], r["reason"]): r["n"] for r in R.reject_report(spark, root).collect()}
+    assert counted == report
+
+
+def test_pages_to_fetch_are_the_uncaptured_plan(spark):
+    root = data_dir("odd")
+    plan = R.fetch_plan(spark, root)
+    todo = R.pages_to_fetch(spark, root)
+    assert todo.count() == plan.where(~F.col("captured")).count()
+    assert plan.count() == plan.select("url").distinct().count()
