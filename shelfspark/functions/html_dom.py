@@ -1,7 +1,7 @@
 """A small, forgiving HTML tree for reading captured pages inside Spark tasks.
 
-Only what the extractors need: build a tree with the standard library's
-``html.parser`` (entities decoded, void and unclosed tags tolerated), find
+Only what the extractors need: build a tree with one compiled tag regex
+(entities decoded, void and unclosed tags tolerated), find
 elements by id, walk XPath-like child steps, match CSS compound selectors with
 descendant combinators, and render text.  It never raises on broken markup.
 """
@@ -9,7 +9,7 @@ descendant combinators, and render text.  It never raises on broken markup.
 from __future__ import annotations
 
 import re
-from html.parser import HTMLParser
+from html import unescape as html_unescape
 
 VOID_TAGS = frozenset(
     "area base br col embed hr img input keygen link meta param source track wbr".split()
@@ -20,12 +20,13 @@ _WS = re.compile(r"\s+")
 
 
 class Node:
-    __slots__ = ("tag", "attrs", "children", "parent", "_classes")
+    __slots__ = ("tag", "attrs", "children", "elements", "parent", "_classes")
 
     def __init__(self, tag: str, attrs: dict, parent: "Node | None"):
         self.tag = tag
         self.attrs = attrs
         self.children: list = []
+        self.elements: list = []
         self.parent = parent
         self._classes = None
 
@@ -40,12 +41,12 @@ class Node:
 
     def iter(self):
         """Descendant elements in document order (self excluded)."""
-        stack = list(reversed([c for c in self.children if isinstance(c, Node)]))
+        stack = self.elements[::-1]
         while stack:
             node = stack.pop()
             yield node
-            kids = [c for c in node.children if isinstance(c, Node)]
-            stack.extend(reversed(kids))
+            if node.elements:
+                stack.extend(node.elements[::-1])
 
     def raw_text(self) -> str:
         parts: list[str] = []
@@ -63,42 +64,92 @@ class Node:
         return _WS.sub(" ", self.raw_text()).strip()
 
 
-class _TreeBuilder(HTMLParser):
+_TOKEN = re.compile(
+    r"<!--.*?(?:-->|\Z)"                       # comment (an unclosed one runs to the end)
+    r"|<[!?][^>]*>"                             # doctype, processing instruction
+    r"|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",  # start or end tag
+    re.S)
+_ATTR = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+)))?""")
+_RAW_TEXT = frozenset(("script", "style", "textarea", "title"))
+
+
+def _unescape(text: str) -> str:
+    return html_unescape(text) if "&" in text else text
+
+
+class _TreeBuilder:
+    """Builds the tree from a tag tokenizer (one compiled regex over the page)."""
+
     def __init__(self):
-        super().__init__(convert_charrefs=True)
         self.root = Node("#document", {}, None)
         self.current = self.root
         self.by_id: dict[str, list[Node]] = {}
 
-    def _open(self, tag, attrs):
-        attrs = {k: (v if v is not None else "") for k, v in attrs}
+    def feed(self, html: str) -> None:
+        pos = 0
+        n = len(html)
+        while pos < n:
+            m = _TOKEN.search(html, pos)
+            if m is None:
+                self._data(html[pos:])
+                break
+            if m.start() > pos:
+                self._data(html[pos:m.start()])
+            pos = m.end()
+            name = m.group(2)
+            if name is None:
+                continue
+            tag = name.lower()
+            if m.group(1):
+                self._end(tag)
+                continue
+            attrs = {}
+            for am in _ATTR.finditer(m.group(3) or ""):
+                value = am.group(2)
+                if value is None:
+                    value = am.group(3)
+                if value is None:
+                    value = am.group(4)
+                key = am.group(1).lower()
+                if key not in attrs:
+                    attrs[key] = _unescape(value) if value else ""
+            self_closing = (m.group(3) or "").rstrip().endswith("/")
+            node = self._start(tag, attrs, self_closing)
+            if node is not None and tag in _RAW_TEXT:
+                close = re.compile(r"</" + tag + r"\s*>", re.I).search(html, pos)
+                end = close.start() if close else n
+                if end > pos:
+                    node.children.append(_unescape(html[pos:end]) if tag in ("title", "textarea") else html[pos:end])
+                self.current = node.parent
+                pos = close.end() if close else n
+
+    def close(self) -> None:
+        pass
+
+    def _data(self, text: str) -> None:
+        self.current.children.append(_unescape(text))
+
+    def _start(self, tag: str, attrs: dict, self_closing: bool):
+        if tag in SELF_NESTING_CLOSERS and self.current.tag == tag:
+            self.current = self.current.parent
         node = Node(tag, attrs, self.current)
         self.current.children.append(node)
+        self.current.elements.append(node)
         ident = attrs.get("id")
         if ident is not None:
             self.by_id.setdefault(ident, []).append(node)
-        return node
-
-    def handle_starttag(self, tag, attrs):
-        if tag in SELF_NESTING_CLOSERS and self.current.tag == tag:
-            self.current = self.current.parent
-        node = self._open(tag, attrs)
-        if tag not in VOID_TAGS:
+        if tag not in VOID_TAGS and not self_closing:
             self.current = node
+            return node
+        return None if tag not in _RAW_TEXT else node
 
-    def handle_startendtag(self, tag, attrs):
-        self._open(tag, attrs)
-
-    def handle_endtag(self, tag):
+    def _end(self, tag: str) -> None:
         node = self.current
         while node is not None and node.tag != tag:
             node = node.parent
         if node is not None and node.parent is not None:
             self.current = node.parent
 
-    def handle_data(self, data):
-        self.current.children.append(data)
-
 
 class Document:
     """A parsed page with the lookups the extractors use."""
@@ -130,7 +181,7 @@ class Document:
         for tag, k in steps:
             nxt: list[Node] = []
             for node in current:
-                kids = [c for c in node.children if isinstance(c, Node) and c.tag == tag]
+                kids = [c for c in node.elements if c.tag == tag]
                 if k is None:
                     nxt.extend(kids)
                 elif len(kids) >= k:
@@ -201,3 +252,34 @@ def select_one(scope: Node, selector: str) -> Node | None:
         if _matches_chain(n, chain):
             return n
     return None
+
+
+def select_fields(scope: Node, first: dict, every: dict | None = None) -> dict:
+    """Several selectors in one walk over the descendants of ``scope``.
+
+    ``first`` maps names to selectors whose first match is wanted (None when
+    absent); ``every`` maps names to selectors whose matches are all wanted.
+    Selectors are indexed by the tag they end with, so each element is
+    tested only against the selectors that can match it.
+    """
+    by_tag: dict = {}
+    for name, sel in first.items():
+        chain = _compile(sel)
+        by_tag.setdefault(chain[-1][0], []).append((name, chain, False))
+    for name, sel in (every or {}).items():
+        chain = _compile(sel)
+        by_tag.setdefault(chain[-1][0], []).append((name, chain, True))
+    found: dict = {name: None for name in first}
+    found.update({name: [] for name in (every or {})})
+    any_tag = by_tag.get(None, [])
+    for node in scope.iter():
+        candidates = by_tag.get(node.tag, [])
+        if any_tag:
+            candidates = candidates + any_tag
+        for name, chain, many in candidates:
+            if many:
+                if _matches_chain(node, chain):
+                    found[name].append(node)
+            elif found[name] is None and _matches_chain(node, chain):
+                found[name] = node
+    return found

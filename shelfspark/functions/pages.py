@@ -8,7 +8,7 @@ expressions.
 
 from __future__ import annotations
 
-from shelfspark.functions.html_dom import Document, select, select_one
+from shelfspark.functions.html_dom import Document, select, select_fields, select_one
 from shelfspark.profile import Selectors
 
 _SEL = Selectors()
@@ -66,19 +66,21 @@ def read_review_page(html: str, sel: Selectors = _SEL):
     if container is None:
         return False, []
     reviews = []
+    first = {"name": sel.review_name, "star": sel.review_star, "title": sel.review_title,
+             "date": sel.review_date, "model": sel.review_variant, "comment": sel.review_body}
+    every = {"images": sel.review_images, "videos": sel.review_videos}
     for position, block in enumerate(select(container, sel.review_block), start=1):
-        tiles = select(block, sel.review_images)
-        videos = select(block, sel.review_videos)
+        f = select_fields(block, first, every)
         reviews.append({
             "position": position,
             "id": block.get("id"),
-            "name_text": _raw(select_one(block, sel.review_name)),
-            "star_text": _raw(select_one(block, sel.review_star)),
-            "title_text": _raw(select_one(block, sel.review_title)),
-            "date_text": _raw(select_one(block, sel.review_date)),
-            "model_text": _raw(select_one(block, sel.review_variant)),
-            "comment_text": _raw(select_one(block, sel.review_body)),
-            "images": [t.get("src") for t in tiles if t.get("src") is not None],
-            "videos": [v.get("value") for v in videos if v.get("value") is not None],
+            "name_text": _raw(f["name"]),
+            "star_text": _raw(f["star"]),
+            "title_text": _raw(f["title"]),
+            "date_text": _raw(f["date"]),
+            "model_text": _raw(f["model"]),
+            "comment_text": _raw(f["comment"]),
+            "images": [t.get("src") for t in f["images"] if t.get("src") is not None],
+            "videos": [v.get("value") for v in f["videos"] if v.get("value") is not None],
         })
     return True, reviews
