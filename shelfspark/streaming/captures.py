@@ -200,7 +200,7 @@ def _review_batch(spark: SparkSession, base: str, batch: DataFrame, batch_id: in
 
 
 def ingest_review_stream(spark: SparkSession, root: str, out: str | None = None,
-                         profile: SiteProfile = DEFAULT_PROFILE) -> str:
+                         profile: SiteProfile = DEFAULT_PROFILE, max_files_per_trigger: int | None = None) -> str:
     """Run the review ingestion stream until drained; returns its folder."""
     base = stream_folder(spark, "snapshot_stream_reviews", root, out)
     list_root = profile.url(profile.review_root_path.split("{pid}")[0])
@@ -208,12 +208,13 @@ def ingest_review_stream(spark: SparkSession, root: str, out: str | None = None,
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         _review_batch(spark, base, batch.where(F.col("url").startswith(list_root)), batch_id, profile)
 
-    run_until_drained(snapshot_stream(spark, root), base, per_batch)
+    run_until_drained(snapshot_stream(spark, root, max_files_per_trigger), base, per_batch)
     return base
 
 
 def snapshot_stream_reviews(spark: SparkSession, root: str, out: str | None = None,
-                            profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+                            profile: SiteProfile = DEFAULT_PROFILE,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Typed reviews of review-list captures as they arrive, late captures included.
 
     A page's rows are emitted once, in the batch where the page first
@@ -221,7 +222,7 @@ def snapshot_stream_reviews(spark: SparkSession, root: str, out: str | None = No
     good).  Later captures can only extend a prefix, so emitted rows are
     final.
     """
-    base = ingest_review_stream(spark, root, out, profile)
+    base = ingest_review_stream(spark, root, out, profile, max_files_per_trigger)
     return _read(spark, base, "out", TYPED_SCHEMA)
 
 

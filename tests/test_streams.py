@@ -56,3 +56,43 @@ def test_hourly_stream_counts_every_row(spark):
             MO.attempt_histogram(spark, root).groupBy("outcome").agg(F.sum("rows").alias("n")).collect()}
     assert by_outcome == hist
     assert got.where(F.minute("window_start") != 0).count() == 0
+
+
+def _split_by_capture_time(spark, folder, parts, out):
+    """Copy the snapshots into ``parts`` files in capture-time order (made-up arrival)."""
+    import glob
+    import shutil
+
+    from pyspark.sql import Window
+
+    snaps = spark.read.parquet(f"{data_dir(folder)}/snapshots.parquet")
+    ordered = snaps.withColumn("slot", F.ntile(parts).over(Window.orderBy("fetched_at", "url", "attempt")))
+    for i in range(1, parts + 1):
+        (ordered.where(F.col("slot") == i).drop("slot").coalesce(1)
+         .write.mode("overwrite").parquet(f"{out}/part{i:03d}"))
+        src = glob.glob(f"{out}/part{i:03d}/*.parquet")[0]
+        shutil.copy(src, f"{out}/snapshots_{i:03d}.parquet")
+
+
+def test_review_stream_over_many_batches_and_a_restart(spark):
+    import os
+
+    folder = "odd"
+    staged = tempfile.mkdtemp(prefix="arrivals-")
+    _split_by_capture_time(spark, folder, 6, staged)
+    live = tempfile.mkdtemp(prefix="live-")
+    state = tempfile.mkdtemp(prefix="stream-")
+    files = sorted(f for f in os.listdir(staged) if f.startswith("snapshots_"))
+    import shutil
+
+    for f in files[:3]:
+        shutil.copy(f"{staged}/{f}", f"{live}/{f}")
+    S.ingest_review_stream(spark, live, out=state, max_files_per_trigger=1)
+    partial = spark_rows(S.snapshot_stream_reviews(spark, live, out=state))
+    for f in files[3:]:
+        shutil.copy(f"{staged}/{f}", f"{live}/{f}")
+    final = spark_rows(S.snapshot_stream_reviews(spark, live, out=state, max_files_per_trigger=1))
+    assert len([p for p in os.listdir(f"{state}/out") if p.startswith("batch=")]) == len(files)
+    batch = spark_rows(C.typed_reviews(spark, data_dir(folder)).select(*S.TYPED_SCHEMA.fieldNames()))
+    assert final == batch
+    assert set(partial) <= set(final)
