@@ -74,6 +74,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+               # Pages are large rows: keep Arrow batches sent to the parser small.
+               .config("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
     for key, value in (extra or {}).items():
