@@ -163,6 +163,18 @@ def merge_reviews(store: DataFrame, batch: DataFrame) -> DataFrame:
     return M.upsert(store, batch.select(*S.REVIEW_FIELDS), S.REVIEW_KEY, S.REVIEW_FIELDS)
 
 
+def catalog_after_refresh(spark: SparkSession, root: str, run_date=None,
+                          profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """The catalog as one run's product refresh leaves it (the merge, not yet written)."""
+    return merge_products(tables.read_catalog(spark, root), product_refresh(spark, root, run_date, profile))
+
+
+def review_store_after_refresh(spark: SparkSession, root: str, run_date=None,
+                               profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """The review store as one run's review refresh leaves it (the merge, not yet written)."""
+    return merge_reviews(tables.read_review_store(spark, root), review_refresh(spark, root, run_date, profile))
+
+
 # ---------------------------------------------------------------------------
 # reports
 

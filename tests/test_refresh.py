@@ -123,3 +123,17 @@ def test_pages_to_fetch_are_the_uncaptured_plan(spark):
     todo = R.pages_to_fetch(spark, root)
     assert todo.count() == plan.where(~F.col("captured")).count()
     assert plan.count() == plan.select("url").distinct().count()
+
+
+def test_tables_after_refresh_hold_every_stored_row(spark):
+    root = data_dir("odd")
+    cat = tables.read_catalog(spark, root)
+    after = R.catalog_after_refresh(spark, root)
+    assert after.columns == cat.columns
+    assert after.join(cat.select("_id"), "_id", "left_anti").count() == \
+        M.merge_counts(R.product_refresh(spark, root), cat, S.PRODUCT_KEY)["inserted"]
+    assert cat.join(after.select("_id"), "_id", "left_anti").count() == 0
+    store = tables.read_review_store(spark, root)
+    after_store = R.review_store_after_refresh(spark, root)
+    assert cat.count() <= after.count() and store.count() <= after_store.count()
+    assert store.join(after_store.select("_id"), "_id", "left_anti").count() == 0
