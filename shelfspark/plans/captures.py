@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark import profile as P
 from shelfspark.operators import extract as X
 from shelfspark.operators import products as PR
 from shelfspark.operators import review_pages as RP
@@ -125,3 +126,34 @@ def product_titles(spark: SparkSession, root: str, run_date=None,
     d = tables.resolve_run_date(snaps, run_date)
     listed = PR.dedup_first_listed(tables.read_product_list(spark, root))
     return PR.product_titles(listed, X.search_pages(snaps, profile, d), d, profile)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names), used
+# by the tests to check the queries above on small tables.
+
+
+def _first_good_attempt_sql(profile: SiteProfile = DEFAULT_PROFILE) -> str:
+    from shelfspark.functions import urls
+    from shelfspark.plans.monitoring import _element_sql
+
+    pos, neg = urls.list_regex("positive", profile), urls.list_regex("negative", profile)
+    return f"""
+WITH s AS (
+  SELECT run_date, url, attempt, html,
+         CASE WHEN regexp_full_match(url, '{pos}') THEN 'positive'
+              WHEN regexp_full_match(url, '{neg}') THEN 'negative' END AS review_type,
+         CASE WHEN regexp_full_match(url, '{pos}') THEN regexp_extract(url, '{pos}', 1)
+              ELSE regexp_extract(url, '{neg}', 1) END AS pid,
+         TRY_CAST(CASE WHEN regexp_full_match(url, '{pos}') THEN regexp_extract(url, '{pos}', 2)
+                       ELSE regexp_extract(url, '{neg}', 2) END AS INTEGER) AS page_no
+  FROM snapshots)
+SELECT run_date, url, pid, review_type, page_no, min(attempt) AS attempt
+FROM s
+WHERE review_type IS NOT NULL AND page_no >= 1 AND html IS NOT NULL AND attempt <= {P.MAX_ATTEMPTS}
+  AND {_element_sql(profile.selectors.review_list_id)}
+GROUP BY run_date, url, pid, review_type, page_no
+"""
+
+
+FIRST_GOOD_ATTEMPT_SQL = _first_good_attempt_sql()
