@@ -157,3 +157,81 @@ GROUP BY run_date, url, pid, review_type, page_no
 
 
 FIRST_GOOD_ATTEMPT_SQL = _first_good_attempt_sql()
+
+
+def _review_pages_cte(profile: SiteProfile = DEFAULT_PROFILE) -> str:
+    """CTEs plan (the page plan) and kept (kept pages) over the snapshots view."""
+    from shelfspark.functions import urls
+    from shelfspark.plans.monitoring import _element_sql
+
+    pos, neg = urls.list_regex("positive", profile), urls.list_regex("negative", profile)
+    base = profile.url("")
+    head_pos, rest_pos = profile.positive_list_path.split("{pid}")
+    head_neg, rest_neg = profile.negative_list_path.split("{pid}")
+    mid_pos, tail_pos = rest_pos.split("{n}")
+    mid_neg, tail_neg = rest_neg.split("{n}")
+    header = ("<div id=\"filter-info-section\"[^>]*><div[^>]*>.*?</div><div[^>]*><span>([^<]*)")
+    block = '<div[^<>]*class="a-section review aok-relative"[^<>]*>'
+    return f"""
+s AS (
+  SELECT run_date, url, attempt, html,
+         CASE WHEN regexp_full_match(url, '{pos}') THEN 'positive'
+              WHEN regexp_full_match(url, '{neg}') THEN 'negative' END AS review_type,
+         CASE WHEN regexp_full_match(url, '{pos}') THEN regexp_extract(url, '{pos}', 1)
+              ELSE regexp_extract(url, '{neg}', 1) END AS pid,
+         CASE WHEN regexp_full_match(url, '{pos}') THEN regexp_extract(url, '{pos}', 2)
+              ELSE regexp_extract(url, '{neg}', 2) END AS n_text
+  FROM snapshots WHERE html IS NOT NULL),
+h AS (SELECT run_date, pid, review_type, attempt,
+             trim(regexp_replace(regexp_extract(html, '{header}', 1), '\\s+', ' ', 'g')) AS t
+      FROM s WHERE review_type IS NOT NULL AND n_text = '' AND regexp_matches(html, '{header}')),
+c AS (SELECT run_date, pid, review_type, arg_min(t, attempt) AS t FROM h GROUP BY run_date, pid, review_type),
+totals AS (SELECT run_date, pid, review_type,
+                  TRY_CAST(replace(regexp_extract(t, '([0-9][0-9,]*)\\s*{P.REVIEW_COUNT_LABEL}', 1), ',', '') AS BIGINT) AS n
+           FROM c),
+plan AS (
+  SELECT run_date, pid, review_type, n, CAST(g.page_no AS INTEGER) AS page_no,
+         '{base}' || CASE review_type WHEN 'positive' THEN '{head_pos}' || pid || '{mid_pos}'
+                                      ELSE '{head_neg}' || pid || '{mid_neg}' END || CAST(g.page_no AS VARCHAR) AS url
+  FROM totals, LATERAL (SELECT unnest(generate_series(1, CAST((n + 9) // 10 AS BIGINT))) AS page_no) g
+  WHERE n > 0),
+good AS (
+  SELECT run_date, url, arg_min(len(regexp_extract_all(html, '{block}')), attempt) AS n_reviews,
+         min(attempt) AS attempt
+  FROM s
+  WHERE review_type IS NOT NULL AND TRY_CAST(n_text AS INTEGER) >= 1 AND attempt <= {P.MAX_ATTEMPTS}
+    AND {_element_sql(profile.selectors.review_list_id)}
+  GROUP BY run_date, url),
+marked AS (
+  SELECT p.*, g.attempt, CAST(g.n_reviews AS INTEGER) AS n_reviews, coalesce(g.n_reviews >= 1, false) AS ok
+  FROM plan p LEFT JOIN good g ON p.run_date = g.run_date AND p.url = g.url),
+gaps AS (SELECT run_date, pid, review_type, min(page_no) AS first_gap FROM marked WHERE NOT ok
+         GROUP BY run_date, pid, review_type),
+kept AS (
+  SELECT m.* FROM marked m LEFT JOIN gaps f
+    ON m.run_date = f.run_date AND m.pid = f.pid AND m.review_type = f.review_type
+  WHERE f.first_gap IS NULL OR m.page_no < f.first_gap)"""
+
+
+REVIEW_PAGE_PLAN_SQL = f"""
+WITH {_review_pages_cte()}
+SELECT run_date, pid, review_type, n, page_no, url FROM plan
+"""
+
+KEPT_REVIEW_PAGES_SQL = f"""
+WITH {_review_pages_cte()}
+SELECT run_date, pid, review_type, page_no, attempt, n_reviews FROM kept
+"""
+
+POLARITY_COUNTS_SQL = f"""
+WITH {_review_pages_cte()},
+pages AS (SELECT DISTINCT run_date, substr(url, {len(DEFAULT_PROFILE.url(DEFAULT_PROFILE.product_path.replace("{pid}", ""))) + 1}) AS pid
+          FROM snapshots
+          WHERE html IS NOT NULL AND starts_with(url, '{DEFAULT_PROFILE.url(DEFAULT_PROFILE.product_path.replace("{pid}", ""))}'))
+SELECT p.run_date, p.pid,
+       CASE WHEN tp.pid IS NULL THEN 0 ELSE tp.n END AS pos_count,
+       CASE WHEN tn.pid IS NULL THEN 0 ELSE tn.n END AS neg_count
+FROM pages p
+LEFT JOIN totals tp ON tp.run_date = p.run_date AND tp.pid = p.pid AND tp.review_type = 'positive'
+LEFT JOIN totals tn ON tn.run_date = p.run_date AND tn.pid = p.pid AND tn.review_type = 'negative'
+"""
