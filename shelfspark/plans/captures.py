@@ -135,7 +135,7 @@ def product_titles(spark: SparkSession, root: str, run_date=None,
 
 def _first_good_attempt_sql(profile: SiteProfile = DEFAULT_PROFILE) -> str:
     from shelfspark.functions import urls
-    from shelfspark.plans.monitoring import _element_sql
+    from shelfspark.functions.checks import element_sql as _element_sql
 
     pos, neg = urls.list_regex("positive", profile), urls.list_regex("negative", profile)
     return f"""
@@ -162,7 +162,7 @@ FIRST_GOOD_ATTEMPT_SQL = _first_good_attempt_sql()
 def _review_pages_cte(profile: SiteProfile = DEFAULT_PROFILE) -> str:
     """CTEs plan (the page plan) and kept (kept pages) over the snapshots view."""
     from shelfspark.functions import urls
-    from shelfspark.plans.monitoring import _element_sql
+    from shelfspark.functions.checks import element_sql as _element_sql
 
     pos, neg = urls.list_regex("positive", profile), urls.list_regex("negative", profile)
     base = profile.url("")
