@@ -77,7 +77,6 @@ def test_upsert_null_overwrites_and_keeps_point(spark):
 
 
 def test_review_batch_prefers_negative_then_later_pages(spark):
-    from pyspark.sql import types as T  # noqa: F401
 
     rows = spark.createDataFrame(
         [("R1", "c", "P", "positive", 3, 1), ("R1", "c", "P", "negative", 1, 1),
