@@ -77,7 +77,6 @@ def test_upsert_null_overwrites_and_keeps_point(spark):
 
 
 def test_review_batch_prefers_negative_then_later_pages(spark):
-
     rows = spark.createDataFrame(
         [("R1", "c", "P", "positive", 3, 1), ("R1", "c", "P", "negative", 1, 1),
          ("R2", "c", "P", "positive", 1, 2), ("R2", "c", "P", "positive", 2, 1)],
