@@ -235,3 +235,106 @@ FROM pages p
 LEFT JOIN totals tp ON tp.run_date = p.run_date AND tp.pid = p.pid AND tp.review_type = 'positive'
 LEFT JOIN totals tn ON tn.run_date = p.run_date AND tn.pid = p.pid AND tn.review_type = 'negative'
 """
+
+
+_ENTITIES = (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&amp;", "&"))
+
+
+def _decoded_sql(expr: str) -> str:
+    for entity, char in _ENTITIES:
+        expr = f"replace({expr}, '{entity}', '{char.replace(chr(39), chr(39) * 2)}')"
+    return expr
+
+
+def _rendered_sql(expr: str) -> str:
+    """Rendered text of an HTML fragment: tags dropped, entities decoded, white space collapsed."""
+    plain = f"regexp_replace({expr}, '<[^>]*>', '', 'g')"
+    return f"trim(regexp_replace({_decoded_sql(plain)}, '\\s+', ' ', 'g'))"
+
+
+def _product_titles_sql(profile: SiteProfile = DEFAULT_PROFILE) -> str:
+    from shelfspark.plans.catalog import country_sql, series_sql, title_sql
+
+    search = profile.url(profile.search_path.replace("{pid}", ""))
+    product = profile.url(profile.product_path.replace("{pid}", ""))
+    title_span = '<span class="a-size-base-plus a-color-base a-text-normal">(.*?)</span>'
+    return f"""
+WITH d AS (SELECT max(run_date) AS d FROM snapshots),
+listed AS (SELECT Product, arg_min(Item, line_no) AS Item FROM product_list
+           WHERE Product IS NOT NULL GROUP BY Product),
+hits AS (SELECT substr(url, {len(search) + 1}) AS pid, arg_min(html, attempt) AS html
+         FROM snapshots, d
+         WHERE run_date = d.d AND starts_with(url, '{search}') AND status = 200 AND html IS NOT NULL
+         GROUP BY url),
+slots AS (SELECT pid, CASE WHEN regexp_matches(html, '(?s){title_span}')
+                           THEN {_rendered_sql(f"regexp_extract(html, '(?s){title_span}', 1)")} END AS title_text
+          FROM hits WHERE contains(html, 'class="s-result-item"')),
+t AS (SELECT l.Product AS pid, '{product}' || l.Product AS item_url,
+             replace(upper(coalesce(s.title_text, l.Item)), 'Í', 'I') AS ori_title
+      FROM listed l JOIN slots s ON l.Product = s.pid)
+SELECT pid, item_url, ori_title, {title_sql('ori_title')} AS title,
+       {series_sql(title_sql('ori_title'))} AS series, {country_sql('item_url', profile)} AS country
+FROM t
+"""
+
+
+PRODUCT_TITLES_SQL = _product_titles_sql()
+
+
+def _product_records_sql(profile: SiteProfile = DEFAULT_PROFILE) -> str:
+    from shelfspark.functions.checks import element_sql
+    from shelfspark.plans.catalog import clean_tags_sql, country_sql
+
+    product = profile.url(profile.product_path.replace("{pid}", ""))
+    average = '(?s)<span data-hook="rating-out-of-text"><span[^>]*>(.*?)</span>'
+    histogram_gate = '<div id="reviewsMedley"><div><div><span><div><div'
+    cell = ('(?s)<td class="a-text-right a-nowrap"><span class="a-size-base">'
+            '<a class="a-link-normal"[^>]*>(.*?)</a>')
+    brand = '(?s)<a id="bylineInfo"[^>]*>(.*?)</a>'
+    count = '(?s)<span id="acrCustomerReviewText"[^>]*>(.*?)</span>'
+    tag = '(?s)<span class="cr-lighthouse-term">(.*?)</span>'
+    prefixes = "".join(f"replace(" for _ in P.RATING_PREFIXES)
+    strip_prefixes = prefixes + "average_text" + "".join(f", '{p}', '')" for p in P.RATING_PREFIXES)
+    return f"""
+WITH pages AS (
+  SELECT run_date, substr(url, {len(product) + 1}) AS pid, url, arg_min(html, attempt) AS html
+  FROM snapshots
+  WHERE starts_with(url, '{product}') AND status = 200 AND html IS NOT NULL
+  GROUP BY run_date, url),
+raw AS (
+  SELECT run_date, pid, url,
+         {element_sql('bylineInfo')} AS has_byline,
+         regexp_matches(html, '{average}') AS has_average,
+         contains(html, '{histogram_gate}') AS has_histogram,
+         {element_sql('acrCustomerReviewText')} AS has_count,
+         CASE WHEN regexp_matches(html, '{brand}') THEN {_rendered_sql(f"regexp_extract(html, '{brand}', 1)")} END AS brand_text,
+         CASE WHEN regexp_matches(html, '{average}') THEN {_rendered_sql(f"regexp_extract(html, '{average}', 1)")} END AS average_text,
+         CASE WHEN regexp_matches(html, '{count}') THEN {_rendered_sql(f"regexp_extract(html, '{count}', 1)")} END AS count_text,
+         list_transform(regexp_extract_all(html, '{tag}', 1), lambda t: {_rendered_sql('t')}) AS tag_texts,
+         list_transform(regexp_extract_all(html, '{cell}', 1), lambda t: {_rendered_sql('t')}) AS cells
+  FROM pages),
+typed AS (
+  SELECT *, TRY_CAST(trim({strip_prefixes}) AS DOUBLE) AS average_star,
+         CASE WHEN regexp_full_match(trim(replace(replace(count_text, '{P.RATING_COUNT_SUFFIX}', ''), ',', '')), '[0-9]+')
+              THEN CAST(trim(replace(replace(count_text, '{P.RATING_COUNT_SUFFIX}', ''), ',', '')) AS BIGINT) END
+           AS review_count,
+         list_transform(cells, lambda c: TRY_CAST(trim(replace(c, '%', '')) AS DOUBLE) / 100.0) AS shares
+  FROM raw),
+checked AS (
+  SELECT *, CASE WHEN NOT has_byline THEN 'no_byline' WHEN NOT has_average THEN 'no_average'
+                 WHEN NOT has_histogram THEN 'no_histogram' WHEN NOT has_count THEN 'no_count'
+                 WHEN average_star IS NULL THEN 'bad_average' WHEN review_count IS NULL THEN 'bad_count' END
+           AS reject_reason,
+         len(shares) = 5 AND len(list_filter(shares, lambda x: x IS NOT NULL)) = 5 AS five
+  FROM typed)
+SELECT run_date, pid, url, reject_reason IS NULL AS kept, reject_reason,
+       coalesce(brand_text, '{P.MISSING_BRAND}') AS brand, {country_sql('url', profile)} AS country,
+       {clean_tags_sql('tag_texts')} AS tags, average_star,
+       CASE WHEN five THEN shares[5] END AS star1, CASE WHEN five THEN shares[4] END AS star2,
+       CASE WHEN five THEN shares[3] END AS star3, CASE WHEN five THEN shares[2] END AS star4,
+       CASE WHEN five THEN shares[1] END AS star5, review_count
+FROM checked
+"""
+
+
+PRODUCT_RECORDS_SQL = _product_records_sql()
