@@ -338,3 +338,71 @@ FROM checked
 
 
 PRODUCT_RECORDS_SQL = _product_records_sql()
+
+
+def _raw_text_sql(expr: str) -> str:
+    """Text of an HTML fragment with tags dropped and entities decoded; white space kept."""
+    return _decoded_sql(f"regexp_replace({expr}, '<[^>]*>', '', 'g')")
+
+
+def _typed_reviews_body(profile: SiteProfile = DEFAULT_PROFILE) -> str:
+    """CTEs ending in ``typed``: every review block of every kept page, typed."""
+    block_class = 'class="a-section review aok-relative"'
+    fields = {
+        "name_text": '(?s)<span class="a-profile-name">(.*?)</span>',
+        "star_text": '(?s)<i [^>]*review-rating[^>]*><span[^>]*>(.*?)</span>',
+        "title_text": '(?s)<a [^>]*review-title-content[^>]*><span>(.*?)</span>',
+        "date_text": '(?s)<span [^>]*review-date[^>]*>(.*?)</span>',
+        "model_text": '(?s)<div class="[^"]*review-format-strip[^"]*">(.*?)</div>',
+        "comment_text": '(?s)<span [^>]*review-text-content[^>]*><span>(.*?)</span></span>',
+    }
+    extracted = ",\n         ".join(
+        f"CASE WHEN regexp_matches(chunk, '{pat}') THEN {_raw_text_sql(f'regexp_extract(chunk, {chr(39)}{pat}{chr(39)}, 1)')} END AS {name}"
+        for name, pat in fields.items())
+    tiles = '(?s)<div class="review-image-tile-section">(.*?)</div>'
+    variant = "model_text"
+    for old in P.VARIANT_REMOVALS:
+        variant = f"replace({variant}, '{old}', '')"
+    jp = "regexp_extract(date_text, '([0-9]{4})年([0-9]{1,2})月([0-9]{1,2})日', 0)"
+    fallback = ", ".join(f"try_strptime(trim(date_text), '{f}')" for f in ("%Y-%m-%d", "%B %d, %Y", "%d %B %Y"))
+    permalink = profile.url(profile.permalink_path.split("{id}")[0])
+    return f"""{_review_pages_cte(profile)},
+pages AS (
+  SELECT k.run_date, k.pid, k.review_type, k.page_no, arg_min(s.html, s.attempt) AS html
+  FROM kept k JOIN s ON s.run_date = k.run_date AND s.url = k.url AND s.attempt = k.attempt
+  GROUP BY k.run_date, k.pid, k.review_type, k.page_no),
+chunks AS (
+  SELECT run_date, pid, review_type, page_no,
+         unnest(list_transform(
+           list_filter(string_split(html, '<div id="'), lambda c: regexp_matches(c, '^[^<>]*{block_class}[^<>]*>')),
+           lambda c, i: {{'position': i, 'chunk': c}})) AS b
+  FROM pages),
+blocks AS (
+  SELECT run_date, pid, review_type, page_no, CAST(b.position AS INTEGER) AS position,
+         regexp_extract(b.chunk, '^([^"]*)"', 1) AS id, b.chunk AS chunk FROM chunks),
+raw AS (
+  SELECT run_date, pid, review_type, page_no, position, id,
+         {extracted},
+         regexp_extract_all(coalesce(regexp_extract(chunk, '{tiles}', 1), ''), '<img [^>]*src="([^"]*)"', 1) AS images,
+         regexp_extract_all(chunk, '<input [^>]*class="video-url"[^>]*value="([^"]*)"', 1) AS videos
+  FROM blocks),
+typed AS (
+  SELECT run_date, pid, review_type, page_no, position, id,
+         replace(comment_text, '<br>', ' ') AS comment, name_text AS name,
+         TRY_CAST(trim(replace(star_text, '{P.REVIEW_STAR_PREFIX}', '')) AS DOUBLE) AS star,
+         coalesce(title_text, '{P.MISSING_REVIEW_TITLE}') AS title,
+         CAST(CASE WHEN {jp} <> '' THEN try_strptime({jp}, '%Y年%m月%d日')
+                   ELSE coalesce({fallback}) END AS DATE) AS date,
+         {variant} AS model,
+         CAST(len(images) AS INTEGER) AS image_count,
+         list_transform(images, lambda u: regexp_replace(u, '\\._SY[0-9]+\\.jpg$', '{P.LARGE_IMAGE_SUFFIX}')) AS src,
+         videos AS mp4,
+         '{permalink}' || id AS reply_url,
+         '{P.PLATFORM}' AS platform
+  FROM raw)"""
+
+
+TYPED_REVIEWS_SQL = f"""
+WITH {_typed_reviews_body()}
+SELECT * FROM typed WHERE star IS NOT NULL AND date IS NOT NULL
+"""

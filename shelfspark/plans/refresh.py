@@ -404,3 +404,37 @@ def write_pages_to_fetch(spark: SparkSession, root: str, out: str, run_date=None
                          profile: SiteProfile = DEFAULT_PROFILE) -> str:
     """Write the list of pages still to fetch as a new version of ``out``."""
     return versions.write_version(pages_to_fetch(spark, root, run_date, profile), out)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names), used
+# by the tests to check the queries above on small tables.
+
+
+def _review_batch_sql() -> str:
+    from shelfspark.plans.captures import _typed_reviews_body
+
+    return f"""{_typed_reviews_body()},
+d AS (SELECT max(run_date) AS d FROM snapshots),
+prods AS (SELECT DISTINCT pid FROM catalog WHERE platform = '{P.PLATFORM}' AND pid IS NOT NULL),
+readable AS (SELECT t.* FROM typed t, d
+         WHERE t.run_date = d.d AND t.star IS NOT NULL AND t.date IS NOT NULL
+           AND t.pid IN (SELECT pid FROM prods)),
+batch AS (SELECT * FROM readable QUALIFY row_number() OVER (
+            PARTITION BY id, comment, pid
+            ORDER BY (review_type = 'negative') DESC, page_no DESC, position DESC) = 1)"""
+
+
+REVIEW_REFRESH_SQL = f"""
+WITH {_review_batch_sql()}
+SELECT {", ".join(S.REVIEW_FIELDS)} FROM batch
+"""
+
+NEW_REVIEWS_DELTA_SQL = f"""
+WITH {_review_batch_sql()},
+fresh AS (SELECT * FROM batch b
+          WHERE NOT EXISTS (SELECT 1 FROM review_store r WHERE r.id = b.id AND r.pid = b.pid))
+SELECT id, pid, review_type, star, date, comment FROM fresh
+QUALIFY row_number() OVER (PARTITION BY id, pid
+                           ORDER BY (review_type = 'negative') DESC, page_no DESC, position DESC) = 1
+"""
