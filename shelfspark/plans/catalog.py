@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from shelfspark import profile as P
 from shelfspark.functions import normalize as N
 from shelfspark.functions import urls
-from shelfspark.operators import extract as X
 from shelfspark.operators import products as PR
 from shelfspark.profile import DEFAULT_PROFILE, SiteProfile
 from shelfspark.sources import tables, versions
@@ -122,20 +121,6 @@ def cross_platform_products(spark: SparkSession, root: str) -> DataFrame:
     return per_pid.where(F.col("n_urls") >= 2)
 
 
-def stale_products(spark: SparkSession, root: str, profile: SiteProfile = DEFAULT_PROFILE,
-                   max_age_days: int = 28) -> DataFrame:
-    """Stored mall products no captured run refreshed, older than four weeks."""
-    snaps = tables.read_snapshots(spark, root)
-    as_of = tables.latest_run_date(snaps)
-    kept = (PR.product_records(X.product_pages(snaps, profile), profile)
-            .where("kept").select("pid").distinct())
-    cat = mall_rows(tables.read_catalog(spark, root))
-    days = F.datediff(F.lit(as_of), F.col("creatDate"))
-    return (cat.join(kept, "pid", "left_anti")
-            .where(F.col("creatDate").isNull() | (days > max_age_days))
-            .select("_id", "pid", "item_url", "creatDate", days.cast("int").alias("days_since")))
-
-
 def series_rating_summary(spark: SparkSession, root: str) -> DataFrame:
     """Products, ratings and rating-weighted mean star per product family and country."""
     rows = mall_products(tables.read_catalog(spark, root),
@@ -369,3 +354,4 @@ c AS (
     ON c.platform IS NOT DISTINCT FROM d.platform AND c.item_url IS NOT DISTINCT FROM d.item_url)
 SELECT _id, platform, item_url, reason FROM c WHERE reason IS NOT NULL
 """
+

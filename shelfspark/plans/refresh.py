@@ -438,3 +438,8 @@ SELECT id, pid, review_type, star, date, comment FROM fresh
 QUALIFY row_number() OVER (PARTITION BY id, pid
                            ORDER BY (review_type = 'negative') DESC, page_no DESC, position DESC) = 1
 """
+
+REVIEW_EXPORT_SQL = f"""
+WITH {_review_batch_sql()}
+SELECT {", ".join(S.REVIEW_FIELDS)}, strftime(date, '%Y-%m') AS month FROM batch
+"""
