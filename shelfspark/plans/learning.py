@@ -61,18 +61,21 @@ def review_polarity_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 
 def area_under_roc(scored: DataFrame, score: str = "p_negative", positive: str = "negative") -> float:
-    """Area under the ROC curve of ``score`` for ``review_type == positive`` (rank statistic)."""
-    from pyspark.sql import Window
-
-    d = scored.select((F.col("review_type") == positive).cast("int").alias("y"), F.col(score).alias("s"))
-    ranked = d.groupBy("s").agg(F.sum("y").alias("pos"), F.count(F.lit(1)).alias("n"))
-    w = Window.orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = ranked.withColumn("neg_below", F.coalesce(F.sum(F.col("n") - F.col("pos")).over(w), F.lit(0)))
-    row = ranked.agg(F.sum(F.col("pos") * (F.col("neg_below") + (F.col("n") - F.col("pos")) / 2.0)).alias("u"),
-                     F.sum("pos").alias("p"), F.sum(F.col("n") - F.col("pos")).alias("q")).first()
-    if not row["p"] or not row["q"]:
+    """Area under the ROC curve of ``score`` for ``review_type == positive``.
+
+    Spark ML's evaluator with ``numBins=0`` is exact (tied scores form one
+    step) and sorts the scores across the cluster instead of in one task.
+    """
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    d = scored.select((F.col("review_type") == positive).cast("double").alias("y"),
+                      F.col(score).cast("double").alias("s"))
+    counts = d.agg(F.sum("y").alias("p"), F.count(F.lit(1)).alias("n")).first()
+    if not counts["p"] or counts["p"] == counts["n"]:
         return float("nan")
-    return float(row["u"]) / (float(row["p"]) * float(row["q"]))
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="s", labelCol="y",
+                                              metricName="areaUnderROC", numBins=0)
+    return float(evaluator.evaluate(d))
 
 
 def review_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
