@@ -1,7 +1,9 @@
 """Queries over one folder of captured pages: extraction, page plans, typed rows.
 
 Each query takes ``(spark, root)`` where ``root`` is the folder holding the
-tables, plus keyword parameters, and returns a lazy DataFrame.
+tables, plus keyword parameters, and returns a DataFrame.  Queries built on
+the kept review pages write the parsed list pages and list totals once to the
+shared checkpoint folder (see ``session.materialize``); the rest stay lazy.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from shelfspark.operators import extract as X
 from shelfspark.operators import products as PR
 from shelfspark.operators import review_pages as RP
 from shelfspark.profile import DEFAULT_PROFILE, SiteProfile
+from shelfspark.session import materialize
 from shelfspark.sources import tables
 
 
@@ -73,10 +76,12 @@ def review_page_state(snapshots: DataFrame, profile: SiteProfile = DEFAULT_PROFI
 
     ``pids`` optionally restricts the lists to a set of product ids.
     """
-    plan = RP.plan_review_pages(_totals(snapshots, profile, run_date), profile)
+    totals = materialize(_totals(snapshots, profile, run_date), "list-totals")
+    plan = RP.plan_review_pages(totals, profile)
     if pids is not None:
         plan = plan.join(pids.select("pid").distinct(), "pid", "left_semi")
-    pages = X.one_per_capture(X.review_pages(snapshots, profile, run_date))
+    # Read by the kept-page logic and by the review rows: parse once.
+    pages = materialize(X.one_per_capture(X.review_pages(snapshots, profile, run_date)), "list-pages")
     good = RP.first_good_attempts(pages)
     return pages, RP.kept_pages(plan, good)
 

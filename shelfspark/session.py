@@ -6,7 +6,7 @@ import os
 import tempfile
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SHIPPED_KEY = "spark.shelfspark.shipped"
 
@@ -64,6 +64,19 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet in the shared checkpoint folder and read it back.
+
+    For parsed pages that several branches of one plan read: without it each
+    branch re-runs the Python parse (the branches prune different columns, so
+    Spark cannot reuse one exchange for all of them).  The written table also
+    cuts the lineage, so a lost executor costs a file re-read, not a re-parse.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "shelfspark",
                   extra: dict | None = None) -> SparkSession:
     """A session with the settings the engine is tuned for."""
