@@ -41,11 +41,13 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return out.where(F.col("src") != F.col("dst")).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """(node, component) for every node of ``edges`` (columns src, dst).
 
     ``component`` is the smallest node id of the node's component.  Nodes
-    must be comparable (strings or numbers) and non-null.
+    must be comparable (strings or numbers) and non-null.  Rounds run until
+    the edge set stops changing; a ``max_rounds`` given by the caller that is
+    reached first raises rather than returning partly merged components.
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
@@ -53,7 +55,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         .distinct()
     current = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct().checkpoint()
     previous_count = None
-    for _ in range(max_rounds):
+    rounds = 0
+    while True:
+        if max_rounds is not None and rounds >= max_rounds:
+            raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        rounds += 1
         current = _large_star(current)
         current = _small_star(current).checkpoint()
         signature = current.agg(F.count(F.lit(1)).alias("n"),

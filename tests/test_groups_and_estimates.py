@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
+from shelfspark.operators.graph import connected_components
 from shelfspark.plans import catalog as CA
 from shelfspark.plans import graphs as G
 from shelfspark.plans import learning as L
@@ -76,6 +77,15 @@ def test_reviewer_product_components_brute_force(spark, folder):
     assert got == want
 
 
+def test_components_of_a_long_path_and_a_round_limit(spark):
+    n = 40
+    edges = spark.createDataFrame([(i, i + 1) for i in range(n - 1)] + [(100, 101)], "src long, dst long")
+    labels = {r["node"]: r["component"] for r in connected_components(edges).collect()}
+    assert labels == {**{i: 0 for i in range(n)}, 100: 100, 101: 100}
+    with pytest.raises(RuntimeError):
+        connected_components(edges, max_rounds=1).collect()
+
+
 def test_similar_titles_recall_and_precision(spark):
     root = data_dir("sf0.01")
     rows = [(r["_id"], r["platform"], _norm_title(r["ori_title"]))

@@ -61,3 +61,11 @@ def test_review_rejects(spark, tmp_path):
               rejects.groupBy("stage", "reason").agg(F.count("*").alias("n")).collect()}
     assert counts == {("list", "page_missing"): 1, ("list", "page_cut"): 2, ("review", "bad_date"): 1}
     assert batch.count() == 29
+
+
+def test_list_pages_are_parsed_once_per_plan(spark, tmp_path):
+    root = scenario(spark, tmp_path)
+    typed = C.typed_reviews(spark, root)
+    # The parsed pages are already written; the plan that reads them parses nothing.
+    assert "MapInArrow" not in typed._jdf.queryExecution().executedPlan().toString()
+    assert typed.count() == 29
