@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
 import zipfile
@@ -14,16 +15,16 @@ _SHIPPED_KEY = "spark.shelfspark.shipped"
 def ship_package(spark: SparkSession) -> None:
     """Make ``shelfspark`` importable in Python workers (once per context).
 
-    Extraction runs Python inside Spark tasks; executors receive the package
-    as a zip through ``addPyFile``.
+    Extraction runs Python inside Spark tasks; the package is zipped in
+    memory, written to the shared checkpoint folder and added with
+    ``addPyFile``, from where every executor fetches it.
     """
     sc = spark.sparkContext
     if sc.getLocalProperty(_SHIPPED_KEY) == "1" or getattr(sc, "_shelfspark_shipped", False):
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    out_dir = tempfile.mkdtemp(prefix="shelfspark-pkg-")
-    archive = os.path.join(out_dir, "shelfspark.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _dirs, files in os.walk(pkg_dir):
             if "__pycache__" in folder:
                 continue
@@ -32,7 +33,16 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(folder, name)
                     rel = os.path.relpath(full, os.path.dirname(pkg_dir))
                     zf.write(full, rel)
-    sc.addPyFile(archive)
+    folder = scratch_path(spark, "package")
+    jvm = sc._jvm
+    target = jvm.org.apache.hadoop.fs.Path(folder, "shelfspark.zip")
+    fs = target.getFileSystem(sc._jsc.hadoopConfiguration())
+    out = fs.create(target, True)
+    try:
+        out.write(bytearray(buffer.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(target.toString())
     sc._shelfspark_shipped = True
 
 
