@@ -101,6 +101,7 @@ def review_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
            .where((F.col("platform") == P.PLATFORM) & F.col("pid").isNotNull())
            .groupBy("pid").agg(F.max_by("average_star", "_id").alias("shown_star")))
     loglen = F.log1p(F.coalesce(F.length("comment"), F.lit(0)).cast("double"))
+    # One row per review polarity, so broadcasting it is bounded whatever the data size.
     stats = with_key.groupBy("review_type").agg(F.avg(loglen).alias("mu"), F.stddev_pop(loglen).alias("sd"))
     base = (with_key.withColumn("tname", F.regexp_replace("name", "^[\\s\\p{Z}]+|[\\s\\p{Z}]+$", ""))
             .join(copies, "text_key", "left")
