@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import io
 import os
-import tempfile
+import uuid
 import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,32 +46,44 @@ def ship_package(spark: SparkSession) -> None:
     sc._shelfspark_shipped = True
 
 
+def _new_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder that the driver deletes, with all it holds, when the application ends."""
+    sc = spark.sparkContext
+    folder = sc._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(sc._jsc.hadoopConfiguration())
+    fs.mkdirs(folder)
+    fs.deleteOnExit(folder)
+    return fs.makeQualified(folder).toString()
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session names none (local runs, tests), a fresh folder is taken
-    and set, so that lineage can still be cut with ``checkpoint()``.
+    When the session names none (local runs, tests), a fresh folder on
+    Hadoop's default file system is taken and set, which every executor of a
+    cluster reaches, so that lineage can still be cut with ``checkpoint()``.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(configured)
-        return configured
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    local = tempfile.mkdtemp(prefix="shelfspark-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return spark.sparkContext.getCheckpointDir() or local
+    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not configured:
+        configured = _new_folder(spark, f"/tmp/shelfspark-{uuid.uuid4().hex[:12]}")
+        spark.conf.set("spark.checkpoint.dir", configured)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(configured)
+    return configured
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new sub-folder of the checkpoint folder for written intermediate tables."""
-    import uuid
+    """A new path for a written intermediate table, on the shared checkpoint folder.
 
-    base = checkpoint_dir(spark)
-    return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+    It lies in one folder per application, which is deleted when the
+    application ends; until then DataFrames given to the caller may read it.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_shelfspark_scratch", None) is None:
+        base = checkpoint_dir(spark).rstrip("/")
+        sc._shelfspark_scratch = _new_folder(spark, f"{base}/shelfspark-{uuid.uuid4().hex[:12]}")
+    return f"{sc._shelfspark_scratch}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
