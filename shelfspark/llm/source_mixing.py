@@ -9,8 +9,9 @@ gives each document the progress at which it is due.  Documents are then
 range-sorted by that position.
 
 Within a source, documents come in a repeatable shuffled order.  Running sums
-over a source are taken in two steps, within slices of bounded size and over
-the slices' totals, so that a source of any size spreads over many tasks.
+over a source of n documents are taken in two steps, within about sqrt(n)
+slices and over the slices' totals, so that a source of any size spreads over
+many tasks.
 
 Documents are identified by ``doc_id``; repeated rows keep their own places.
 Null texts and texts without words have size 0 and are never taken.  A null
@@ -29,7 +30,6 @@ from shelfspark.session import materialize
 from shelfspark.sources.tables import read_table
 
 MAX_REPEATS = 3
-SLICE_DOCS = 20_000
 #: Weight of the first, second, third source and so on, repeating: points of (progress, weight).
 SCHEDULES = (
     ((0.0, 1.5), (1.0, 0.5)),
@@ -103,12 +103,12 @@ def mix_sources(docs: DataFrame, schedules=SCHEDULES, max_repeats: int = MAX_REP
     same = F.col("d.source").eqNullSafe(F.col("t.source"))
     sized = sizes.alias("d").join(targets.alias("t"), same).select(
         "d.*", "source_size", "target", "schedule",
-        # The key as a number from 0 to 1, cut into as many slices as the source needs.
-        F.floor((F.shiftrightunsigned("key", 11) / 2.0 ** 53) * F.ceil(F.col("docs") / SLICE_DOCS)).alias("slice"))
+        # The unsigned key as a number from 0 to 1, times the number of slices.
+        F.floor(F.shiftrightunsigned("key", 11) / 2.0 ** 53 * F.ceil(F.sqrt("docs"))).alias("slice"))
     slices = sized.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
     earlier = F.sum("slice_size").over(Window.partitionBy("source").orderBy("slice")) - F.col("slice_size")
     slices = slices.select("source", "slice", earlier.alias("before"))
-    within = Window.partitionBy("source", "slice").orderBy("key", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("source", "slice").orderBy(F.shiftrightunsigned("key", 11), "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
     placed = sized.withColumn("ahead", F.coalesce(F.sum("size").over(within), F.lit(0))).alias("d").join(
         slices.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source")) & (F.col("d.slice") == F.col("s.slice")))
     start = F.col("ahead") + F.col("before")
