@@ -17,11 +17,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.llm.words import WHITE
+from shelfspark.llm.words import SPACED_WORD
 from shelfspark.session import materialize
 from shelfspark.sources.tables import read_table
 
-SYMBOLS = "#*$%&|<>"
+SYMBOLS = "[#*$%&|<>]"
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 WINDOW = 5
@@ -31,10 +31,6 @@ MAX_HOST_FAILURES = 0.6
 _MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-def _chars_of(text: Column, chars: str) -> Column:
-    return F.length(text) - F.length(F.translate(text, chars, ""))
-
-
 def _covered_words(windows: Column) -> Column:
     """Words under at least one of the windows that start at these sorted positions."""
     start = F.struct(F.lit(0).alias("end"), F.lit(0).alias("n"))
@@ -66,22 +62,23 @@ def _repeated(ranked: Column) -> Column:
 def measure(docs: DataFrame) -> DataFrame:
     """One struct column ``doc`` with the given columns, the measures, and ``base_failed``."""
     text = F.coalesce(F.col("doc.text"), F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.translate(line, WHITE, "")) > 0)
     # Every run of five words, found by looking ahead from each word's start.
-    window = rf"(?<![^ ])(?=([^ ]++(?: [^ ]++){{{WINDOW - 1}}}))"
+    window = rf"(?=([^ ]++(?: [^ ]++){{{WINDOW - 1}}}))[^ ]++ ?"
     out = _once(docs.select(F.struct("*").alias("doc")), "spaced", F.trim(F.regexp_replace(text, r"[\x20\x09-\x0D]+", " ")))
+    gaps = F.length("spaced") - F.length(F.replace("spaced", F.lit(" "), F.lit("")))
+    out = _once(out, "n_words", F.when(F.col("spaced") == "", 0).otherwise(gaps + 1).cast("long"))
+    out = _once(out, "lines", F.filter(F.split(text, "\n"), lambda line: F.rlike(line, F.lit(SPACED_WORD))))
     out = _once(out, "windows", F.regexp_extract_all("spaced", F.lit(window), F.lit(1)))
     # Only texts with a repeated window pay for the sort that finds its places.
     out = _once(out, "ranked", F.when(
         F.size(F.array_distinct("windows")) < F.size("windows"),
         F.sort_array(F.transform("windows", lambda w, i: F.struct(w.alias("w"), i.alias("i"))))))
     out = _once(out, "n_repeat_words", F.coalesce(_covered_words(_repeated(F.col("ranked"))), F.lit(0)).cast("long"))
-    n_words = F.when(F.col("spaced") == "", 0).otherwise(_chars_of(F.col("spaced"), " ") + 1).cast("long")
-    failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * n_words)
+    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return out.select(
-        "doc", n_words.alias("n_words"), F.length(F.translate("spaced", " ", "")).cast("long").alias("word_chars"),
-        _chars_of(text, SYMBOLS).cast("long").alias("n_symbols"),
-        (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
+        "doc", "n_words", (F.length("spaced") - F.greatest(F.col("n_words") - 1, F.lit(0))).alias("word_chars"),
+        F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
+        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         "n_repeat_words", failed.alias("base_failed"))
 
 
