@@ -46,7 +46,7 @@ from shelfspark.sources.tables import read_table
 
 ORDER = 2
 MIN_COUNT = 2
-TOKENS_PER_PART = 6_000_000
+TOKENS_PER_PART = 4_000_000
 #: Hash of the token that ends every text.
 END = 0x5851F42D4C957F2D
 #: Quantised logarithms run from 0 down to this power of ten.
@@ -209,8 +209,8 @@ def first_hash(part: int, parts: int) -> int:
 
 
 def token_runs(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(hashes, first place of each text) of the tokens of texts, some megabytes at a time."""
-    for a, b in chunks(texts):
+    """(hashes, first place of each text) of the tokens of texts, two megabytes at a time."""
+    for a, b in chunks(texts, 2_000_000):
         run = WordRun(texts[a:b], SPACED)
         ends = np.searchsorted(run.owner, np.arange(1, b - a + 1))
         yield np.insert(run.hash, ends, np.uint64(END)), np.concatenate(([0], ends + np.arange(1, b - a + 1)))
