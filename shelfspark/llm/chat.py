@@ -10,7 +10,7 @@ The template is ``### role: text</turn>`` and a line feed per message.
 Control strings inside roles and texts are escaped with backslashes, so the
 formatted text can be read back exactly.  Null roles and texts count as
 empty.  A parent that is null or not in the tree makes a root; messages that
-lead round in a circle have no root and are left out.  Equal scores go to the
+lead round in a circle have no root and are left out, like those of no tree.  Equal scores go to the
 longer branch, then to the smaller leaf.  Messages that share tree and node
 are one message (the smallest role and text).
 """
@@ -83,7 +83,7 @@ def thread_messages(turns: DataFrame) -> DataFrame:
 def best_branches(messages: DataFrame) -> DataFrame:
     """(tree, node, depth) of the messages on the best root-to-leaf path of each tree; the root has the greatest depth."""
     links = messages.select("tree", "node", "parent", "score").where(F.col("tree").isNotNull())
-    parents = links.select("tree", F.col("parent").alias("node")).distinct()
+    parents = links.where(F.col("parent").isNotNull()).select("tree", F.col("parent").alias("node")).distinct()
     known = links.select("tree", F.col("node").alias("parent"), F.lit(True).alias("known")).distinct()
     reach = materialize(
         links.groupBy("tree", "node").agg(F.min("parent").alias("parent"), F.max("score").alias("score"))
@@ -91,19 +91,19 @@ def best_branches(messages: DataFrame) -> DataFrame:
         .select("tree", "node", F.when(F.col("known"), F.col("parent")).alias("up"), "score",
                 F.lit(1).cast("long").alias("n")), "chat-links")
     longest = reach.groupBy("tree").count().agg(F.max("count")).first()[0] or 0
+    climbing, arrived = reach.where(F.col("up").isNotNull()), reach.where(F.col("up").isNull())
     jumps = []
-    while reach.where(F.col("up").isNotNull()).limit(1).count():
-        jumps.append(reach.where(F.col("up").isNotNull()).select("tree", "node", "up"))
-        if 2 ** (len(jumps) - 1) > longest:
-            break  # what still climbs runs in a circle
-        above = reach.select("tree", F.col("node").alias("up"), F.col("up").alias("next"),
-                             F.col("score").alias("more"), F.col("n").alias("further"))
-        reach = materialize(
-            reach.join(above, ["tree", "up"], "left")
-            .select("tree", "node", F.col("next").alias("up"),
-                    (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"),
-                    (F.col("n") + F.coalesce("further", F.lit(0))).alias("n")), "chat-reach")
-    leaves = reach.where(F.col("up").isNull()).join(parents, ["tree", "node"], "left_anti")
+    # What still climbs after as many steps as a tree has messages runs in a circle.
+    while 2 ** len(jumps) <= 2 * longest and climbing.limit(1).count():
+        jumps.append(climbing.select("tree", "node", "up"))
+        above = arrived.unionByName(climbing).select(
+            "tree", F.col("node").alias("up"), F.col("up").alias("next"), F.col("score").alias("more"),
+            F.col("n").alias("further"))
+        reach = materialize(climbing.join(above, ["tree", "up"]).select(
+            "tree", "node", F.col("next").alias("up"), (F.col("score") + F.col("more")).alias("score"),
+            (F.col("n") + F.col("further")).alias("n")), "chat-reach")
+        climbing, arrived = reach.where(F.col("up").isNotNull()), arrived.unionByName(reach.where(F.col("up").isNull()))
+    leaves = arrived.join(parents, ["tree", "node"], "left_anti")
     rank = F.struct("score", "n", -F.col("node"))
     path = leaves.groupBy("tree").agg(F.max_by("node", rank).alias("node")).withColumn("depth", F.lit(0).cast("long"))
     for k, jump in enumerate(jumps):
