@@ -133,18 +133,14 @@ REVIEW_PAGE_SCHEMA = _schema([T.StructField("has_list", T.BooleanType()),
 
 
 def spread(pages: DataFrame) -> DataFrame:
-    """Give the Python parse at least one task per core.
+    """Deal pages out to ``spark.shelfspark.parse.partitions`` tasks, if the session sets that.
 
-    HTML compresses so well that a small table of pages can arrive as one
-    scan partition; parsing it in one task would leave the other cores idle.
-    Large inputs already have many more partitions than cores and are left
-    alone, so their HTML is not shuffled.
+    Parsing runs in the scan's own tasks by default, so HTML is never
+    shuffled.  The setting is for small tables: HTML compresses so well that
+    thousands of pages can be a single scan partition.
     """
-    sc = pages.sparkSession.sparkContext
-    want = sc.defaultParallelism
-    if pages.rdd.getNumPartitions() < want:
-        return pages.repartition(want)
-    return pages
+    wanted = pages.sparkSession.conf.get("spark.shelfspark.parse.partitions", None)
+    return pages.repartition(int(wanted)) if wanted else pages
 
 
 def _run(snapshots: DataFrame, kind: str, fn, schema, profile, run_date) -> DataFrame:

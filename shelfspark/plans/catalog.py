@@ -111,14 +111,14 @@ def _sorted_set(col: Column) -> Column:
 def cross_platform_products(spark: SparkSession, root: str) -> DataFrame:
     """Product ids stored under several pages or platforms, with their rating-count spread."""
     cat = tables.read_catalog(spark, root).where(F.col("pid").isNotNull())
-    pairs = cat.groupBy("pid", "platform", "item_url").agg(
-        F.collect_set("country").alias("c"), F.min("review_count").alias("lo"),
-        F.max("review_count").alias("hi"))
-    per_pid = pairs.groupBy("pid").agg(
+    pages = cat.groupBy("pid", "platform", "item_url").agg(
+        F.min("review_count").alias("lo"), F.max("review_count").alias("hi"))
+    per_pid = pages.groupBy("pid").agg(
         F.count(F.lit(1)).alias("n_urls"), _sorted_set("platform").alias("platforms"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("c")))).alias("countries"),
-        F.min("lo").alias("min_review_count"), F.max("hi").alias("max_review_count"))
-    return per_pid.where(F.col("n_urls") >= 2)
+        F.min("lo").alias("min_review_count"), F.max("hi").alias("max_review_count")).where(F.col("n_urls") >= 2)
+    countries = cat.groupBy("pid").agg(_sorted_set("country").alias("countries"))
+    return per_pid.join(countries, "pid").select(
+        "pid", "n_urls", "platforms", "countries", "min_review_count", "max_review_count")
 
 
 def series_rating_summary(spark: SparkSession, root: str) -> DataFrame:

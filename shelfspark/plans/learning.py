@@ -29,10 +29,12 @@ def text_terms(comment: Column) -> Column:
                     F.transform(words, lambda w: F.concat(F.lit("w:"), w)))
 
 
-def polarity_pipeline(num_features: int = 1 << 16, reg: float = 0.1, max_iter: int = 15) -> Pipeline:
-    """Hashed term counts, IDF weights and an L2-regularised logistic regression."""
+NUM_FEATURES = 1 << 16
+
+
+def polarity_pipeline(reg: float = 0.1, max_iter: int = 15) -> Pipeline:
+    """IDF weights for hashed term counts and an L2-regularised logistic regression."""
     return Pipeline(stages=[
-        HashingTF(inputCol="terms", outputCol="tf", numFeatures=num_features),
         IDF(inputCol="tf", outputCol="features", minDocFreq=2),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg),
     ])
@@ -50,8 +52,10 @@ def review_polarity_classifier(spark: SparkSession, root: str) -> DataFrame:
     checkpoint_dir(spark)
     # Three passes read the features (IDF fit, model fit, scoring): compute
     # them once and cut the lineage in the shared checkpoint folder.
-    data = cur.select("id", "pid", "review_type", text_terms(F.col("comment")).alias("terms"),
-                      (F.col("review_type") == "negative").cast("double").alias("label")).checkpoint()
+    terms = cur.select("id", "pid", "review_type", text_terms(F.col("comment")).alias("terms"),
+                       (F.col("review_type") == "negative").cast("double").alias("label"))
+    hashing = HashingTF(inputCol="terms", outputCol="tf", numFeatures=NUM_FEATURES)
+    data = hashing.transform(terms).drop("terms").checkpoint()
     train = data.where(F.col("id").rlike("[A-Za-z]$"))
     held = data.where(F.col("id").rlike("[0-9]$"))
     model = polarity_pipeline().fit(train)
@@ -92,7 +96,8 @@ def review_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
     """
     cur = _current(spark, root, "_id", "comment", "name", "date", "star", "review_type")
     text_key = F.struct(F.xxhash64("comment").alias("h"), F.length("comment").alias("n"))
-    with_key = cur.withColumn("text_key", F.when(F.col("comment").isNotNull(), text_key))
+    with_key = (cur.withColumn("text_key", F.when(F.col("comment").isNotNull(), text_key))
+                .withColumn("text_length", F.coalesce(F.length("comment"), F.lit(0))).drop("comment"))
     copies = with_key.where(F.col("text_key").isNotNull()).groupBy("text_key").agg(
         F.count(F.lit(1)).alias("copies"))
     named = _named(cur).where(F.col("date").isNotNull()).groupBy("name", "date").agg(
@@ -100,7 +105,7 @@ def review_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
     cat = (tables.read_catalog(spark, root)
            .where((F.col("platform") == P.PLATFORM) & F.col("pid").isNotNull())
            .groupBy("pid").agg(F.max_by("average_star", "_id").alias("shown_star")))
-    loglen = F.log1p(F.coalesce(F.length("comment"), F.lit(0)).cast("double"))
+    loglen = F.log1p(F.col("text_length").cast("double"))
     # One row per review polarity, so broadcasting it is bounded whatever the data size.
     stats = with_key.groupBy("review_type").agg(F.avg(loglen).alias("mu"), F.stddev_pop(loglen).alias("sd"))
     base = (with_key.withColumn("tname", F.regexp_replace("name", "^[\\s\\p{Z}]+|[\\s\\p{Z}]+$", ""))

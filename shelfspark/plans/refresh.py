@@ -252,16 +252,11 @@ def export_reviews(batch: DataFrame, path: str) -> None:
     Only the partitions present in ``batch`` are replaced (dynamic partition
     overwrite), so rewriting one run leaves the other folders alone.
     """
-    spark = batch.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (batch.withColumn("month", F.date_format("date", "yyyy-MM"))
-         .select(*S.REVIEW_FIELDS, "month")
-         .repartition("review_type", "month")
-         .write.mode("overwrite").partitionBy("review_type", "month").parquet(path))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (batch.withColumn("month", F.date_format("date", "yyyy-MM"))
+     .select(*S.REVIEW_FIELDS, "month")
+     .hint("rebalance", "review_type", "month")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("review_type", "month").parquet(path))
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
@@ -279,55 +274,103 @@ def review_export(spark: SparkSession, root: str, run_date=None, out: str | None
     return read_export(spark, path)
 
 
+def _unfinished_run(spark: SparkSession, out: str, run_date, last_stage: str) -> str:
+    """The folder of the run to resume for this date, or of a new one if all earlier ones ended."""
+    number = 1
+    folder = f"{out}/runs/run_date={run_date}"
+    while versions.read_marker(spark, f"{folder}/{last_stage}-run={number}", f"_{last_stage}_done") is not None:
+        number += 1
+    return f"{folder}/{last_stage}-run={number}"
+
+
+def _merge_stage(spark: SparkSession, run_dir: str, stage: str, table: str, first: DataFrame, build, merge, key) -> dict:
+    """Merge one run's batch into the latest version of ``table`` (at first into ``first``).
+
+    The version merged into is noted before anything is written, so that a
+    restart after a stop writes the same next version again, never another.
+    The batch is kept under ``run_dir`` as ``batch_<stage>``, what was set
+    aside as ``rejects_<stage>``.
+    """
+    done = versions.read_marker(spark, run_dir, f"_{stage}_done")
+    if done is not None:
+        return json.loads(done)
+    base = versions.read_marker(spark, run_dir, f"_{stage}_base")
+    if base is None:
+        latest = versions.latest_version(spark, table)
+        base = -1 if latest is None else latest
+        versions.write_marker(spark, run_dir, f"_{stage}_base", str(base))
+    base = int(base)
+    stored = first if base < 0 else spark.read.parquet(versions.version_path(table, base))
+    batch, rejects = build()
+    batch.write.mode("overwrite").parquet(f"{run_dir}/batch_{stage}")
+    batch = spark.read.parquet(f"{run_dir}/batch_{stage}")
+    rejects.write.mode("overwrite").parquet(f"{run_dir}/rejects_{stage}")
+    counts = M.merge_counts(batch, stored, key)
+    counts["rejected"] = spark.read.parquet(f"{run_dir}/rejects_{stage}").count()
+    versions.write_version(merge(stored, batch), table, version=base + 1)
+    versions.write_marker(spark, run_dir, f"_{stage}_done", json.dumps(counts))
+    return counts
+
+
+def _merge_product_run(spark, root, out, run_dir, snaps, d, profile, catalog=None, product_list=None) -> dict:
+    def build():
+        listed = product_list if product_list is not None else tables.read_product_list(spark, root)
+        return product_batch(spark, listed, snaps, d, profile)[:2]
+
+    first = catalog if catalog is not None else tables.read_catalog(spark, root)
+    return _merge_stage(spark, run_dir, "products", f"{out}/catalog", first, build, merge_products, S.PRODUCT_KEY)
+
+
+def _merge_review_run(spark, root, out, run_dir, snaps, d, profile, review_store=None) -> dict:
+    def build():
+        products = versions.read_latest(spark, f"{out}/catalog")
+        batch, rejects = review_batch(spark, products if products is not None else tables.read_catalog(spark, root),
+                                      snaps, d, profile)
+        return batch.select(*S.REVIEW_FIELDS), rejects
+
+    first = review_store if review_store is not None else tables.read_review_store(spark, root)
+    return _merge_stage(spark, run_dir, "reviews", f"{out}/review_store", first, build, merge_reviews, S.REVIEW_KEY)
+
+
+def refresh_products(spark: SparkSession, root: str, run_date=None, out: str | None = None,
+                     profile: SiteProfile = DEFAULT_PROFILE, product_list: DataFrame | None = None) -> DataFrame:
+    """Merge one run's products into ``out/catalog``; returns the batch merged.
+
+    ``product_list`` replaces the stored list, for example one read from CSV.
+    """
+    snaps, d = _inputs(spark, root, run_date)
+    out = out or scratch_path(spark, "product-refresh")
+    run_dir = _unfinished_run(spark, out, d, "products")
+    _merge_product_run(spark, root, out, run_dir, snaps, d, profile, product_list=product_list)
+    return spark.read.parquet(f"{run_dir}/batch_products")
+
+
+def refresh_reviews(spark: SparkSession, root: str, run_date=None, out: str | None = None,
+                    profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Merge one run's reviews into ``out/review_store``; returns the batch merged."""
+    snaps, d = _inputs(spark, root, run_date)
+    out = out or scratch_path(spark, "review-refresh")
+    run_dir = _unfinished_run(spark, out, d, "reviews")
+    _merge_review_run(spark, root, out, run_dir, snaps, d, profile)
+    return spark.read.parquet(f"{run_dir}/batch_reviews")
+
+
 def run_daily_refresh(spark: SparkSession, root: str, out: str, run_date=None,
                       profile: SiteProfile = DEFAULT_PROFILE, catalog: DataFrame | None = None,
                       review_store: DataFrame | None = None) -> list[dict]:
     """Product refresh, then review refresh over the merged catalog, for one run.
 
-    Writes ``out/catalog`` and ``out/review_store`` as new versions and the
-    rejects under ``out/rejects/run_date=...``.  A stage that completed (its
-    marker exists) is not run again, so a restart resumes without writing
-    twice.
+    Each merges into the latest version of ``out/catalog`` or
+    ``out/review_store`` and writes the next one; the first run starts from
+    the given or stored tables.  Stages that completed before a stop are not
+    run again.  Another call after a complete run merges the same pages again,
+    which inserts nothing.
     """
     snaps, d = _inputs(spark, root, run_date)
-    d_text = d.isoformat() if isinstance(d, datetime.date) else str(d)
-    catalog_table, store_table = f"{out}/catalog", f"{out}/review_store"
-    run_dir = f"{out}/runs/run_date={d_text}"
-    report = []
-
-    done = versions.read_marker(spark, run_dir, "_products_done") if versions.exists(spark, run_dir) else None
-    if done is None:
-        stored = catalog if catalog is not None else tables.read_catalog(spark, root)
-        batch, rejects, _ = product_batch(spark, tables.read_product_list(spark, root), snaps, d, profile)
-        path = scratch_path(spark, "product-batch")
-        batch.write.mode("overwrite").parquet(path)
-        batch = spark.read.parquet(path)
-        counts = M.merge_counts(batch, stored, S.PRODUCT_KEY)
-        rejects.write.mode("overwrite").parquet(f"{run_dir}/rejects_products")
-        counts["rejected"] = spark.read.parquet(f"{run_dir}/rejects_products").count()
-        versions.write_version(merge_products(stored, batch), catalog_table)
-        versions.write_marker(spark, run_dir, "_products_done", json.dumps(counts))
-    else:
-        counts = json.loads(done)
-    report.append({"stage": "products", **counts})
-
-    done = versions.read_marker(spark, run_dir, "_reviews_done")
-    if done is None:
-        merged_catalog = versions.read_latest(spark, catalog_table)
-        stored = review_store if review_store is not None else tables.read_review_store(spark, root)
-        batch, rejects = review_batch(spark, merged_catalog, snaps, d, profile)
-        path = scratch_path(spark, "review-batch")
-        batch.select(*S.REVIEW_FIELDS).write.mode("overwrite").parquet(path)
-        batch = spark.read.parquet(path)
-        counts = M.merge_counts(batch, stored, S.REVIEW_KEY)
-        rejects.write.mode("overwrite").parquet(f"{run_dir}/rejects_reviews")
-        counts["rejected"] = spark.read.parquet(f"{run_dir}/rejects_reviews").count()
-        versions.write_version(merge_reviews(stored, batch), store_table)
-        versions.write_marker(spark, run_dir, "_reviews_done", json.dumps(counts))
-    else:
-        counts = json.loads(done)
-    report.append({"stage": "reviews", **counts})
-    return report
+    run_dir = _unfinished_run(spark, out, d, "reviews")
+    products = _merge_product_run(spark, root, out, run_dir, snaps, d, profile, catalog)
+    reviews = _merge_review_run(spark, root, out, run_dir, snaps, d, profile, review_store)
+    return [{"stage": "products", **products}, {"stage": "reviews", **reviews}]
 
 
 DAILY_REPORT_SCHEMA = "stage string, batch_rows bigint, inserted bigint, updated bigint, rejected bigint"

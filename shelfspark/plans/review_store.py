@@ -246,16 +246,23 @@ def _pseudonym_key(spark: SparkSession, key: str | None) -> str:
     return fresh
 
 
-def pseudonym(name: Column, key: str) -> Column:
+def pseudonym(name: Column, key: Column) -> Column:
     """'user_' and 16 hex digits of a keyed hash of the name; '' and NULL kept."""
-    inner = F.sha2(F.concat(F.lit(key), F.lit("\u0000"), name), 256)
-    outer = F.sha2(F.concat(F.lit(key), F.lit("\u0001"), inner), 256)
+    inner = F.sha2(F.concat(key, F.lit("\u0000"), name), 256)
+    outer = F.sha2(F.concat(key, F.lit("\u0001"), inner), 256)
     return (F.when(name.isNull(), F.lit(None).cast("string")).when(name == "", F.lit(""))
             .otherwise(F.concat(F.lit("user_"), F.substring(outer, 1, 16))))
 
 
 def mask_names(store: DataFrame, key: str) -> DataFrame:
-    return store.withColumn("name", pseudonym(F.col("name"), key)).select(*store.columns)
+    """``store`` with pseudonyms for names.
+
+    The key comes in as a table of one row: a literal would show in query
+    plans and event logs.
+    """
+    row = F.broadcast(store.sparkSession.createDataFrame([(key,)], "__key string"))
+    return (store.join(row, F.lit(True), "left")
+            .withColumn("name", pseudonym(F.col("name"), F.col("__key"))).select(*store.columns))
 
 
 def review_pii_mask(spark: SparkSession, root: str, key: str | None = None) -> DataFrame:

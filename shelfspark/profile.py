@@ -12,6 +12,8 @@ PLATFORM = "Amazon"
 """Platform label the mall's rows carry in the product and review stores."""
 
 REVIEWS_PER_PAGE = 10
+#: Displayed counts above this are misread pages.
+MAX_REVIEW_COUNT = 10_000_000
 """Review-list page size the page plan assumes."""
 
 MAX_ATTEMPTS = 8

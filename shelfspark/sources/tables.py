@@ -35,7 +35,7 @@ def read_seeds_csv(spark: SparkSession, path: str) -> DataFrame:
     Values are read as text so that leading zeros survive.  Without a
     ``line_no`` column, the file is read unsplit and numbered in file order.
     """
-    raw = spark.read.option("header", True).option("multiLine", True).csv(path)
+    raw = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
     if "line_no" in raw.columns:
         return raw.select("Product", "Item", F.col("line_no").cast("bigint"))
     return raw.select("Product", "Item", F.monotonically_increasing_id().alias("line_no"))

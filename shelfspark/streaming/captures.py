@@ -37,12 +37,14 @@ SNAPSHOT_SCHEMA = T.StructType([
 
 
 def snapshot_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The snapshots table of ``root`` as a stream (new files become new micro-batches)."""
-    reader = (spark.readStream.schema(SNAPSHOT_SCHEMA)
-              .option("pathGlobFilter", "snapshots*.parquet"))
+    """The snapshots table of ``root`` as a stream (new files become new micro-batches).
+
+    Each ``snapshots*.parquet`` may be a file or a folder of part files.
+    """
+    reader = spark.readStream.schema(SNAPSHOT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root)
+    return reader.parquet(f"{root.rstrip('/')}/snapshots*.parquet")
 
 
 def stream_folder(spark: SparkSession, name: str, root: str, out: str | None = None) -> str:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir, duck
+from table_helpers import data_dir, duck
 from shelfspark.operators import extract as X
 from shelfspark.sources import tables
 

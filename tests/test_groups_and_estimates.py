@@ -8,7 +8,7 @@ import unicodedata
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_helpers import data_dir
 from shelfspark.operators.graph import connected_components
 from shelfspark.plans import catalog as CA
 from shelfspark.plans import graphs as G

@@ -7,7 +7,7 @@ import datetime
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from conftest import data_dir, spark_rows
+from table_helpers import data_dir, spark_rows
 from shelfspark.operators import merge as M
 from shelfspark.plans import captures as C
 from shelfspark.plans import catalog as CA

@@ -7,11 +7,13 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_helpers import data_dir
 from shelfspark import schemas as S
 from shelfspark.operators import merge as M
 from shelfspark.plans import captures as C
 from shelfspark.plans import refresh as R
+from shelfspark.plans import review_store
+from shelfspark.plans import written as W
 from shelfspark.sources import tables, versions
 
 
@@ -76,34 +78,71 @@ def test_upsert_null_overwrites_and_keeps_point(spark):
     assert merged["u2"]["_id"] is not None and len(merged["u2"]["_id"]) == 24 and merged["u2"]["point"] is None
 
 
-def test_review_batch_prefers_negative_then_later_pages(spark):
-    rows = spark.createDataFrame(
-        [("R1", "c", "P", "positive", 3, 1), ("R1", "c", "P", "negative", 1, 1),
-         ("R2", "c", "P", "positive", 1, 2), ("R2", "c", "P", "positive", 2, 1)],
-        "id string, comment string, pid string, review_type string, page_no int, position int")
-    ordered = rows.withColumn("type_rank", F.when(F.col("review_type") == "negative", 1).otherwise(0))
-    best = (ordered.groupBy("id", "comment", "pid")
-            .agg(F.max_by(F.struct("review_type", "page_no"), F.struct("type_rank", "page_no", "position")).alias("r"))
-            .select("id", "r.*"))
-    got = {r["id"]: (r["review_type"], r["page_no"]) for r in best.collect()}
-    assert got == {"R1": ("negative", 1), "R2": ("positive", 2)}
+def test_review_batch_prefers_negative_then_later_pages(spark, monkeypatch):
+    """Readable rows made up for the test, as the page readers would give them."""
+    places = [("R1", "positive", 3, 1), ("R1", "negative", 1, 1), ("R2", "positive", 1, 2), ("R2", "positive", 2, 1)]
+    typed = spark.createDataFrame(places, "id string, review_type string, page_no int, position int").select(
+        "*", F.lit("c").alias("comment"), F.lit("P").alias("pid"), F.lit(1.0).alias("star"), F.current_date().alias("date"),
+        *(F.lit(None).cast("string").alias(c) for c in ("url", "star_text", "date_text")),
+        *(F.lit(None).cast(f.dataType).alias(f.name) for f in S.REVIEWS.fields
+          if f.name not in ("id", "comment", "pid", "star", "date", "review_type")))
+    lost = spark.createDataFrame([], "pid string, url string, page_no int, first_gap int, attempt int, kept boolean")
+    monkeypatch.setattr(R, "typed_review_rows", lambda *a, **k: (typed, lost))
+    batch, _ = R.review_batch(spark, tables.read_catalog(spark, data_dir("odd")), None, None)
+    assert {(r.id, r.review_type, r.page_no) for r in batch.collect()} == {("R1", "negative", 1), ("R2", "positive", 2)}
 
 
-def test_daily_refresh_rerun_inserts_nothing(spark):
+def test_daily_refresh_keeps_earlier_runs_and_resumes(spark, monkeypatch):
     root = data_dir("sf0.001")
     out = tempfile.mkdtemp(prefix="daily-")
-    first = R.run_daily_refresh(spark, root, out)
+    first = R.run_daily_refresh(spark, root, out, "2026-05-18")
     for stage in first:
         assert stage["batch_rows"] == stage["inserted"] + stage["updated"]
-    again = R.run_daily_refresh(spark, root, out)
-    assert again == first
-    merged_catalog = versions.read_latest(spark, f"{out}/catalog")
-    merged_store = versions.read_latest(spark, f"{out}/review_store")
-    other = tempfile.mkdtemp(prefix="daily-rerun-")
-    rerun = R.run_daily_refresh(spark, root, other, catalog=merged_catalog, review_store=merged_store)
-    assert [s["inserted"] for s in rerun] == [0, 0]
-    assert [s["batch_rows"] for s in rerun] == [s["batch_rows"] for s in first]
-    assert versions.read_latest(spark, f"{other}/catalog").count() == merged_catalog.count()
+    held = versions.read_latest(spark, f"{out}/review_store").select("id", "pid", "comment")
+    # The next run stops after its table is written, before that is noted.
+    mark = versions.write_marker
+
+    def stop(spark, folder, name, text=""):
+        if name == "_reviews_done":
+            raise RuntimeError("stopped")
+        mark(spark, folder, name, text)
+
+    with monkeypatch.context() as m:
+        m.setattr(versions, "write_marker", stop)
+        with pytest.raises(RuntimeError):
+            R.run_daily_refresh(spark, root, out, "2026-05-25")
+    R.run_daily_refresh(spark, root, out, "2026-05-25")
+    for table in ("catalog", "review_store"):
+        assert versions.committed_versions(spark, f"{out}/{table}") == [0, 1]
+    now = versions.read_latest(spark, f"{out}/review_store").select("id", "pid", "comment")
+    assert held.exceptAll(now).count() == 0
+    again = R.run_daily_refresh(spark, root, out, "2026-05-25")
+    assert [s["inserted"] for s in again] == [0, 0]
+
+
+def test_written_tables_can_be_read_back(spark, tmp_path):
+    root = data_dir("odd")
+    assert R.refresh_products(spark, root, out=str(tmp_path / "p")).columns == list(S.PRODUCT_FIELDS)
+    assert versions.latest_version(spark, str(tmp_path / "p/catalog")) == 0
+    for job in (W.quarantined_snapshots, W.quarantined_catalog_rows, W.quarantined_reviews, W.planned_pages,
+                W.compacted_catalog, W.repaired_media, W.masked_reviews):
+        table = str(tmp_path / job.__name__)
+        assert job(spark, root, table).count() == versions.read_latest(spark, table).count() > 0
+
+
+def test_products_from_a_csv_list(spark, tmp_path):
+    root = data_dir("odd")
+    (tmp_path / "list.csv").write_text('Product,Item\n0123456789,"Watch 5"" band, blue"\nB000000001,\n', encoding="utf-8")
+    listed = tables.read_seeds_csv(spark, str(tmp_path / "list.csv"))
+    assert [tuple(r)[:2] for r in listed.orderBy("line_no").collect()] == [("0123456789", 'Watch 5" band, blue'), ("B000000001", None)]
+    assert R.refresh_products(spark, root, product_list=listed).count() == 0
+
+
+def test_pseudonym_key_stays_out_of_plans(spark):
+    masked = review_store.review_pii_mask(spark, data_dir("odd"), key="secret-made-up")
+    assert "secret-made-up" not in masked._jdf.queryExecution().toString()
+    names = {r[0] for r in masked.select("name").collect()}
+    assert names == {r[0] for r in review_store.review_pii_mask(spark, data_dir("odd"), key="secret-made-up").select("name").collect()}
 
 
 def test_reject_rows_add_up_to_the_report(spark):

@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir, spark_rows
+from table_helpers import data_dir, spark_rows
 from shelfspark.plans import captures as C
 from shelfspark.plans import monitoring as MO
 from shelfspark.streaming import captures as S
@@ -96,3 +96,11 @@ def test_review_stream_over_many_batches_and_a_restart(spark):
     batch = spark_rows(C.typed_reviews(spark, data_dir(folder)).select(*S.TYPED_SCHEMA.fieldNames()))
     assert final == batch
     assert set(partial) <= set(final)
+
+
+def test_streams_read_a_folder_of_part_files(spark, tmp_path):
+    root = data_dir("sf0.001")
+    spark.read.parquet(f"{root}/snapshots.parquet").repartition(3).write.parquet(str(tmp_path / "snapshots.parquet"))
+    got = S.hourly_capture_stream(spark, str(tmp_path), out=str(tmp_path / "parts"))
+    want = S.hourly_capture_stream(spark, root, out=str(tmp_path / "file"))
+    assert got.count() > 0 and spark_rows(got) == spark_rows(want)
