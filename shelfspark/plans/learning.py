@@ -9,14 +9,15 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, HashingTF
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import IDF, CountVectorizer, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark import profile as P
 from shelfspark.operators.similarity import char_ngrams
-from shelfspark.plans.review_store import _current, _named
+from shelfspark.plans.review_store import _current, _named, product_series
 from shelfspark.session import checkpoint_dir
 from shelfspark.sources import tables
 
@@ -124,3 +125,29 @@ def review_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
     score = (F.log1p("copies") + F.log1p("same_day") + F.col("star_gap") / 2.0 + F.col("length_z") / 2.0
              + F.col("mismatch"))
     return out.withColumn("score", score)
+
+
+def complaint_themes(spark: SparkSession, root: str, themes: int = 8, words_shown: int = 10) -> DataFrame:
+    """Recurring themes of critical reviews and their weight in each product family.
+
+    A topic model (LDA) over the reviews' content words; ``weight`` is the
+    theme's mean share of a family's reviews, ``terms`` its leading words.
+    """
+    cur = (_current(spark, root, "review_type", "comment")
+           .where((F.col("review_type") == "negative") & F.col("comment").isNotNull()))
+    # Latin words, and runs of katakana or kanji, which carry the content of Japanese text.
+    words = F.regexp_extract_all(F.lower("comment"), F.lit("[a-z]{3,}|[\\u30a1-\\u30fa\\u30fc]{2,}|[\\u4e00-\\u9fff]{2,}"), F.lit(0))
+    said = cur.select("pid", words.alias("words")).where(F.size("words") > 0)
+    if not said.limit(1).count():
+        return spark.createDataFrame([], "series string, theme int, terms array<string>, weight double, reviews bigint")
+    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=20_000, maxDF=0.5).fit(said)
+    checkpoint_dir(spark)
+    counted = counter.transform(said).select("pid", "features").checkpoint()
+    model = LDA(k=themes, maxIter=20, seed=11).fit(counted)
+    named = model.describeTopics(words_shown).select(
+        F.col("topic").alias("theme"), "termIndices").collect()  # one row for each theme
+    named = spark.createDataFrame([(t, [counter.vocabulary[i] for i in at]) for t, at in named], "theme int, terms array<string>")
+    shares = model.transform(counted).select("pid", F.posexplode(vector_to_array("topicDistribution")).alias("theme", "share"))
+    family = shares.join(product_series(spark, root), "pid", "left").groupBy(
+        F.coalesce("series", F.lit("unknown")).alias("series"), "theme").agg(F.avg("share").alias("weight"), F.count(F.lit(1)).alias("reviews"))
+    return family.join(named, "theme").select("series", "theme", "terms", "weight", "reviews")

@@ -307,12 +307,14 @@ def _merge_stage(spark: SparkSession, run_dir: str, stage: str, table: str, firs
     rejects.write.mode("overwrite").parquet(f"{run_dir}/rejects_{stage}")
     counts = M.merge_counts(batch, stored, key)
     counts["rejected"] = spark.read.parquet(f"{run_dir}/rejects_{stage}").count()
-    versions.write_version(merge(stored, batch), table, version=base + 1)
+    written = versions.write_version(merge(stored, batch), table, version=base + 1)
+    counts["stored_rows"] = spark.read.parquet(written).count()
     versions.write_marker(spark, run_dir, f"_{stage}_done", json.dumps(counts))
     return counts
 
 
-def _merge_product_run(spark, root, out, run_dir, snaps, d, profile, catalog=None, product_list=None) -> dict:
+def merge_product_run(spark, root, out, run_dir, snaps, d, profile, catalog=None, product_list=None) -> dict:
+    """Merge one run's products into ``out/catalog``, keeping its state under ``run_dir``; gives the counts."""
     def build():
         listed = product_list if product_list is not None else tables.read_product_list(spark, root)
         return product_batch(spark, listed, snaps, d, profile)[:2]
@@ -321,7 +323,8 @@ def _merge_product_run(spark, root, out, run_dir, snaps, d, profile, catalog=Non
     return _merge_stage(spark, run_dir, "products", f"{out}/catalog", first, build, merge_products, S.PRODUCT_KEY)
 
 
-def _merge_review_run(spark, root, out, run_dir, snaps, d, profile, review_store=None) -> dict:
+def merge_review_run(spark, root, out, run_dir, snaps, d, profile, review_store=None) -> dict:
+    """Merge one run's reviews into ``out/review_store``, for the products in ``out/catalog`` if there are any."""
     def build():
         products = versions.read_latest(spark, f"{out}/catalog")
         batch, rejects = review_batch(spark, products if products is not None else tables.read_catalog(spark, root),
@@ -341,7 +344,7 @@ def refresh_products(spark: SparkSession, root: str, run_date=None, out: str | N
     snaps, d = _inputs(spark, root, run_date)
     out = out or scratch_path(spark, "product-refresh")
     run_dir = _unfinished_run(spark, out, d, "products")
-    _merge_product_run(spark, root, out, run_dir, snaps, d, profile, product_list=product_list)
+    merge_product_run(spark, root, out, run_dir, snaps, d, profile, product_list=product_list)
     return spark.read.parquet(f"{run_dir}/batch_products")
 
 
@@ -351,7 +354,7 @@ def refresh_reviews(spark: SparkSession, root: str, run_date=None, out: str | No
     snaps, d = _inputs(spark, root, run_date)
     out = out or scratch_path(spark, "review-refresh")
     run_dir = _unfinished_run(spark, out, d, "reviews")
-    _merge_review_run(spark, root, out, run_dir, snaps, d, profile)
+    merge_review_run(spark, root, out, run_dir, snaps, d, profile)
     return spark.read.parquet(f"{run_dir}/batch_reviews")
 
 
@@ -368,8 +371,8 @@ def run_daily_refresh(spark: SparkSession, root: str, out: str, run_date=None,
     """
     snaps, d = _inputs(spark, root, run_date)
     run_dir = _unfinished_run(spark, out, d, "reviews")
-    products = _merge_product_run(spark, root, out, run_dir, snaps, d, profile, catalog)
-    reviews = _merge_review_run(spark, root, out, run_dir, snaps, d, profile, review_store)
+    products = merge_product_run(spark, root, out, run_dir, snaps, d, profile, catalog)
+    reviews = merge_review_run(spark, root, out, run_dir, snaps, d, profile, review_store)
     return [{"stage": "products", **products}, {"stage": "reviews", **reviews}]
 
 

@@ -386,6 +386,30 @@ def comment_length_quantiles(spark: SparkSession, root: str, accuracy: int = 100
                     F.col("q")[1].cast("int").alias("p90"), F.col("q")[2].cast("int").alias("p99"))
 
 
+def product_series(spark: SparkSession, root: str) -> DataFrame:
+    """(pid, series) of the mall's stored products."""
+    cat = tables.read_catalog(spark, root).where(F.col("platform") == P.PLATFORM)
+    return (cat.where(F.col("pid").isNotNull())
+            .groupBy("pid").agg(F.max_by("ori_title", "_id").alias("ori_title"))
+            .select("pid", PR.title_columns(F.col("ori_title"))["series"].alias("series")))
+
+
+def family_review_report(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews, products, mean star and critical share per family and month, with totals.
+
+    A null family or month stands for all of them.  Reviews are first summed
+    per product and month, so the totals are taken over few rows.
+    """
+    cur = _current(spark, root, "date", "star", "review_type").where(F.col("date").isNotNull() & F.col("star").isNotNull())
+    monthly = cur.groupBy("pid", F.trunc("date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("star").alias("stars"), F.count_if(F.col("review_type") == "negative").alias("critical"))
+    rows = monthly.join(product_series(spark, root), "pid", "left").withColumn("series", F.coalesce("series", F.lit("unknown")))
+    reviews = F.sum("n")
+    return rows.cube("series", "month").agg(
+        reviews.alias("reviews"), F.count_distinct("pid").alias("products"), (F.sum("stars") / reviews).alias("mean_star"),
+        (F.sum("critical") / reviews).alias("critical_share")).where(F.col("reviews").isNotNull())
+
+
 def approx_distinct_reviewers(spark: SparkSession, root: str, lg_k: int = 14) -> DataFrame:
     """Estimated distinct reviewer names per product family (HLL sketches, mergeable).
 
@@ -393,11 +417,7 @@ def approx_distinct_reviewers(spark: SparkSession, root: str, lg_k: int = 14) ->
     1,500 names (the sketch still lists them) and within about 1% above.
     """
     cur = _named(_current(spark, root, "name"))
-    cat = tables.read_catalog(spark, root).where(F.col("platform") == P.PLATFORM)
-    series = (cat.where(F.col("pid").isNotNull())
-              .groupBy("pid").agg(F.max_by("ori_title", "_id").alias("ori_title"))
-              .select("pid", PR.title_columns(F.col("ori_title"))["series"].alias("series")))
-    rows = cur.select("pid", "name").join(series, "pid", "left") \
+    rows = cur.select("pid", "name").join(product_series(spark, root), "pid", "left") \
         .withColumn("series", F.coalesce("series", F.lit("unknown")))
     g = rows.groupBy("series").agg(F.count(F.lit(1)).alias("reviews"),
                                    F.hll_sketch_agg("name", lg_k).alias("sk"))
