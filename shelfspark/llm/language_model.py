@@ -103,8 +103,7 @@ class Part:
     """One part of one level."""
 
     def __init__(self, uri: str):
-        arrays = map_arrays(uri)
-        self.values = arrays
+        self.values = map_arrays(uri)
 
     def coded(self, name: str) -> EliasFano:
         if name not in self.__dict__:
@@ -171,7 +170,7 @@ class Trie:
             begin, end = mapped.coded("pointers").get(parent), mapped.coded("pointers").get(parent + 1)
             place = np.full(len(parent), -1)
             some = np.flatnonzero((begin < end) & (words[here] >= 0))
-            # Within the node's range its successors are numbered on from those of the node before.
+            # Word numbers count on from one node's successors to the next, so a hit lies in the node's own range.
             place[some] = mapped.coded("successors").find(
                 parent[some].astype(np.uint64) * np.uint64(self.words) + words[here][some].astype(np.uint64))
             known = place >= 0
@@ -209,8 +208,8 @@ def first_hash(part: int, parts: int) -> int:
 
 
 def token_runs(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(hashes, first place of each text) of the tokens of texts, two megabytes at a time."""
-    for a, b in chunks(texts, 2_000_000):
+    """(hashes, first place of each text) of the tokens of texts, a megabyte at a time."""
+    for a, b in chunks(texts, 1_000_000):
         run = WordRun(texts[a:b], SPACED)
         ends = np.searchsorted(run.owner, np.arange(1, b - a + 1))
         yield np.insert(run.hash, ends, np.uint64(END)), np.concatenate(([0], ends + np.arange(1, b - a + 1)))
