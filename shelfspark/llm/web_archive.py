@@ -22,7 +22,6 @@ from __future__ import annotations
 import base64
 import datetime
 import gzip
-import hashlib
 import urllib.parse
 from collections.abc import Iterator
 
