@@ -8,7 +8,6 @@ functions perform the writes.
 
 from __future__ import annotations
 
-import datetime
 import json
 
 from pyspark.sql import DataFrame, SparkSession
@@ -446,12 +445,6 @@ def pages_to_fetch(spark: SparkSession, root: str, run_date=None,
     return still_to_fetch(fetch_plan(spark, root, run_date, profile))
 
 
-def write_pages_to_fetch(spark: SparkSession, root: str, out: str, run_date=None,
-                         profile: SiteProfile = DEFAULT_PROFILE) -> str:
-    """Write the list of pages still to fetch as a new version of ``out``."""
-    return versions.write_version(pages_to_fetch(spark, root, run_date, profile), out)
-
-
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, tables registered as views under their names), used
 # by the tests to check the queries above on small tables.

@@ -68,13 +68,6 @@ def review_media_backfill(spark: SparkSession, root: str) -> DataFrame:
     return repair_media(tables.read_review_store(spark, root))
 
 
-def write_media_backfill(spark: SparkSession, root: str, table: str) -> str:
-    """Write the store with repaired image links as a new version of ``table``."""
-    store = tables.read_review_store(spark, root)
-    fixed = store.withColumn("src", F.when(F.col("src").isNotNull(), N.upscale_images(F.col("src"))))
-    return versions.write_version(fixed, table)
-
-
 def edited_reviews(spark: SparkSession, root: str) -> DataFrame:
     """Reviews stored in several text versions, with every version."""
     store = tables.read_review_store(spark, root)
@@ -271,11 +264,6 @@ def review_pii_mask(spark: SparkSession, root: str, key: str | None = None) -> D
     return mask_names(store, _pseudonym_key(spark, key))
 
 
-def write_masked_store(spark: SparkSession, root: str, table: str, key: str | None = None) -> str:
-    """Write the masked review store as a separate table (new version)."""
-    return versions.write_version(review_pii_mask(spark, root, key), table)
-
-
 def comment_keyword_hits(spark: SparkSession, root: str,
                          keywords=("バッテリー", "battery", "gps")) -> DataFrame:
     """Reviews mentioning each keyword per list, ignoring case and character width."""
