@@ -2,8 +2,8 @@
 
 Every function maps Columns to a Column and stays inside Spark's JVM
 expressions (whole-stage codegen); rule lists are parameters defaulting to
-the site profile.  ``compat=True`` reproduces the original scripts' results
-where they lose data.
+the site profile.  ``compat=True`` gives the readings of older stored
+results, which lose data.
 """
 
 from __future__ import annotations
@@ -64,13 +64,16 @@ def parse_share(cell: Column) -> Column:
     return (F.trim(F.replace(cell, F.lit("%"), F.lit(""))).try_cast("double") / F.lit(100.0))
 
 
-def star_shares(cells: Column) -> dict[str, Column]:
+def star_shares(cells: Column, compat: bool = False) -> dict[str, Column]:
     """star5..star1 from the histogram cells in page order.
 
     Shares are assigned only when there are exactly five readable cells,
     otherwise all five are NULL (a missing cell must not shift the others).
+    ``compat`` assigns however many there are.
     """
     shares = F.transform(cells, parse_share)
+    if compat:
+        return {f"star{5 - i}": F.get(shares, F.lit(i)) for i in range(5)}
     ok = (F.size(cells) == 5) & F.forall(shares, lambda s: s.isNotNull())
     return {f"star{5 - i}": F.when(ok, F.get(shares, i)) for i in range(5)}
 
@@ -85,16 +88,17 @@ def parse_review_total(header: Column, label: str = P.REVIEW_COUNT_LABEL,
     """Number of written reviews in a count header.
 
     '2,000 グローバル評価 | 1,234 グローバルレビュー' gives 1234.  With
-    ``compat`` the original fixed-width slice is used, which reads it as 234.
+    ``compat`` a fixed-width slice is used, which reads it as 234.
     Counts that no list can have are unreadable, so one spoilt page cannot
     plan millions of others.
     """
     if compat:
         sliced = F.substring(header, -13, 12)
         cleaned = _replace_all(sliced, [(label[:-1], ""), (" ", ""), ("|", "")])
-        return cleaned.try_cast("bigint")
-    number = F.regexp_extract(header, "([0-9][0-9,]*)\\s*" + label, 1)
-    count = F.replace(number, F.lit(","), F.lit("")).try_cast("bigint")
+        count = cleaned.try_cast("bigint")
+    else:
+        number = F.regexp_extract(header, "([0-9][0-9,]*)\\s*" + label, 1)
+        count = F.replace(number, F.lit(","), F.lit("")).try_cast("bigint")
     return F.when(count <= P.MAX_REVIEW_COUNT, count)
 
 
@@ -109,7 +113,7 @@ def parse_review_date(text: Column, compat: bool = False) -> Column:
     A Japanese 'Y年M月D日' date is read whatever the reviewing country;
     otherwise the fallback patterns are tried.  Impossible dates give NULL.
     With ``compat`` only datelines from Japan, the USA and Canada are cleaned,
-    as the original replace chain did.
+    as older results were.
     """
     fallbacks = [F.try_to_date(F.trim(text), p) for p in P.DATE_FALLBACK_PATTERNS]
     if compat:
@@ -133,7 +137,7 @@ def upscale_images(urls: Column, compat: bool = False) -> Column:
 
     A trailing '._SY<digits>.jpg' becomes '._SY1600.jpg' and other URLs are
     left alone.  ``compat`` replaces the last six characters whatever they
-    are, as the original rule did.
+    are, as in older results.
     """
     if compat:
         return F.transform(urls, lambda u: F.concat(

@@ -30,6 +30,13 @@ def dedup_first_listed(product_list: DataFrame) -> DataFrame:
     return named.unionByName(unnamed)
 
 
+def titled_lines(product_list: DataFrame, hits: DataFrame) -> DataFrame:
+    """The listed lines that have a title: their own, or that of the search result."""
+    untitled = hits.where(F.col("has_slot") & F.col("title_text").isNull()).select(F.col("pid").alias("Product"))
+    unnamed = product_list.where(F.col("Item").isNull()).join(untitled, "Product", "left_anti")
+    return product_list.where(F.col("Item").isNotNull()).unionByName(unnamed.select(*product_list.columns))
+
+
 def lowest_ok_capture(pages: DataFrame, key: list[str]) -> DataFrame:
     """Per key, the captured page of the lowest attempt with status 200."""
     ok = pages.where(F.col("status") == 200)
@@ -78,12 +85,13 @@ def product_titles(listed: DataFrame, search: DataFrame, run_date,
     return titles_from_hits(listed, search_hits(search, run_date), profile)
 
 
-def product_records(products: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+def product_records(products: DataFrame, profile: SiteProfile = DEFAULT_PROFILE, compat: bool = False) -> DataFrame:
     """Typed and checked product values per (run_date, pid).
 
     The capture used is the lowest attempt with status 200.  ``kept`` needs all
     four gate elements and a readable mean rating and rating count;
-    ``reject_reason`` names the first failure.
+    ``reject_reason`` names the first failure.  ``compat`` assigns star shares
+    by position and rejects a product with an unreadable one.
     """
     cap = lowest_ok_capture(products.drop("fetched_at"), ["run_date", "pid"])
     average = N.parse_rating(F.col("average_text"))
@@ -92,7 +100,10 @@ def product_records(products: DataFrame, profile: SiteProfile = DEFAULT_PROFILE)
     for flag, name in GATES:
         reason = F.when(~F.col(flag), name) if reason is None else reason.when(~F.col(flag), name)
     reason = reason.when(average.isNull(), "bad_average").when(count.isNull(), "bad_count")
-    shares = N.star_shares(F.coalesce(F.col("histogram_texts"), F.array().cast("array<string>")))
+    cells = F.coalesce(F.col("histogram_texts"), F.array().cast("array<string>"))
+    if compat:
+        reason = reason.when(F.exists(cells, lambda c: N.parse_share(c).isNull()), "bad_histogram")
+    shares = N.star_shares(cells, compat)
     return cap.select(
         "run_date", "pid", "url",
         reason.isNull().alias("kept"),
@@ -106,6 +117,15 @@ def product_records(products: DataFrame, profile: SiteProfile = DEFAULT_PROFILE)
     )
 
 
+def reject_uncounted(records: DataFrame, counts: DataFrame) -> DataFrame:
+    """``records`` with products rejected whose count header holds no readable number."""
+    unread = counts.where(F.col("pos_count").isNull() | F.col("neg_count").isNull()).select(
+        "run_date", "pid", F.lit("bad_review_total").alias("unread"))
+    reason = F.coalesce("reject_reason", "unread")
+    return (records.join(unread, ["run_date", "pid"], "left")
+            .withColumns({"kept": reason.isNull(), "reject_reason": reason}).drop("unread"))
+
+
 def polarity_counts(products: DataFrame, totals_all: DataFrame) -> DataFrame:
     """Positive and critical review counts of each product page's (run_date, pid).
 

@@ -9,7 +9,7 @@ that would put a whole list into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark import profile as P
@@ -90,6 +90,22 @@ def review_rows(pages: DataFrame, kept: DataFrame) -> DataFrame:
                     F.inline("reviews")))
 
 
+def side_by_side(reviews: Column) -> Column:
+    """A page's review blocks as lists of names, stars, titles and so on, read side by side.
+
+    There is one review per name.  Identifier and media stay with their block;
+    a value that one block lacks moves the later ones up.
+    """
+    def values(field: str) -> Column:
+        return F.filter(F.transform(reviews, lambda r: r[field]), lambda v: v.isNotNull())
+
+    moving = ("star_text", "title_text", "date_text", "model_text", "comment_text")
+    return F.transform(values("name_text"), lambda name, j: F.struct(
+        (j + 1).alias("position"), F.get(reviews, j)["id"].alias("id"), name.alias("name_text"),
+        *(F.get(values(f), j).alias(f) for f in moving),
+        F.get(reviews, j)["images"].alias("images"), F.get(reviews, j)["videos"].alias("videos")))
+
+
 def type_reviews(raw: DataFrame, profile: SiteProfile = DEFAULT_PROFILE,
                  compat: bool = False) -> DataFrame:
     """Typed review columns from raw review records, with ``bad_star``/``bad_date`` flags."""
@@ -110,5 +126,5 @@ def type_reviews(raw: DataFrame, profile: SiteProfile = DEFAULT_PROFILE,
         urls.permalink(F.col("id"), profile).alias("reply_url"),
         F.lit(P.PLATFORM).alias("platform"),
         F.col("url"),
-        F.col("star_text"), F.col("date_text"),
+        F.col("star_text"), F.col("date_text"), F.col("title_text"),
     )

@@ -94,10 +94,10 @@ def kept_review_pages(spark: SparkSession, root: str, profile: SiteProfile = DEF
 
 
 def typed_review_rows(snapshots: DataFrame, profile: SiteProfile = DEFAULT_PROFILE, run_date=None,
-                      pids: DataFrame | None = None, compat: bool = False):
+                      pids: DataFrame | None = None):
     """(typed review rows with flags, planned pages marked kept) of kept pages."""
     pages, marked = review_page_state(snapshots, profile, run_date, pids)
-    typed = RP.type_reviews(RP.review_rows(pages, marked), profile, compat=compat)
+    typed = RP.type_reviews(RP.review_rows(pages, marked), profile)
     return typed, marked
 
 

@@ -22,7 +22,7 @@ from shelfspark.operators import products as PR
 from shelfspark.operators import review_pages as RP
 from shelfspark.plans.captures import typed_review_rows
 from shelfspark.profile import DEFAULT_PROFILE, SiteProfile
-from shelfspark.session import scratch_path
+from shelfspark.session import materialize, scratch_path
 from shelfspark.sources import tables, versions
 
 
@@ -42,16 +42,20 @@ def product_batch(spark: SparkSession, product_list: DataFrame, snapshots: DataF
 
     ``batch`` has the 20 product fields, one row per kept pid; ``outcome`` has
     one row per deduplicated listed product with the first failing stage and
-    reason (both NULL when kept).  ``compat`` reads review counts with the
-    original fixed-width slice.
+    reason (both NULL when kept).  ``compat`` gives the readings of older
+    stored results, see ``plans.legacy``.
     """
     d = run_date
-    listed = PR.dedup_first_listed(product_list)
-    hit = PR.search_hits(X.search_pages(snapshots, profile, d), d)
+    # Read by the batch and by the rejects: parse once.
+    hit = materialize(PR.search_hits(X.search_pages(snapshots, profile, d), d), "search-hits")
+    listed = PR.dedup_first_listed(PR.titled_lines(product_list, hit) if compat else product_list)
     titles = PR.titles_from_hits(listed, hit, profile)
-    records = PR.product_records(X.product_pages(snapshots, profile, d), profile)
+    records = materialize(PR.product_records(X.product_pages(snapshots, profile, d), profile, compat), "product-records")
     totals = RP.list_totals(X.header_pages(snapshots, profile, d), compat=compat)
     counts = PR.polarity_counts(X.capture_keys(snapshots, "product", profile, d), totals)
+    if compat:
+        counts = materialize(counts, "polarity-counts")
+        records = PR.reject_uncounted(records, counts)
 
     status = (listed.alias("l")
               .join(hit.select("pid", "has_slot").alias("h"), F.col("l.Product") == F.col("h.pid"), "left")
@@ -82,6 +86,11 @@ def product_batch(spark: SparkSession, product_list: DataFrame, snapshots: DataF
         .otherwise(urls.product_url(F.col("Product"), profile))
     rejects = failed.select(F.col("Product").alias("pid"), page_url.alias("url"), F.col("stage"),
                             F.col("reason"), F.lit(None).cast("string").alias("raw"))
+    if compat:
+        untitled = product_list.select("Product").distinct().join(listed, "Product", "left_anti")
+        rejects = rejects.unionByName(_rejects(untitled, F.col("Product"), urls.search_url(F.col("Product"), profile),
+                                               "search", F.lit("no_title"))
+                                      .where(F.col("pid").isNotNull()))
     return batch, rejects, outcome
 
 
@@ -91,11 +100,10 @@ def _inputs(spark: SparkSession, root: str, run_date):
 
 
 def product_refresh(spark: SparkSession, root: str, run_date=None,
-                    profile: SiteProfile = DEFAULT_PROFILE, compat: bool = False) -> DataFrame:
+                    profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """The 20 product fields of each kept listed product of one run."""
     snaps, d = _inputs(spark, root, run_date)
-    batch, _rejects_df, _ = product_batch(spark, tables.read_product_list(spark, root), snaps, d, profile,
-                                          compat)
+    batch, _rejects_df, _ = product_batch(spark, tables.read_product_list(spark, root), snaps, d, profile)
     return batch
 
 
@@ -114,8 +122,17 @@ def review_products(catalog: DataFrame) -> DataFrame:
             .select("pid").distinct())
 
 
+def last_read(reviews: DataFrame, key) -> DataFrame:
+    """One typed review per key: negative before positive, then the highest page, then the highest position."""
+    rank = F.when(F.col("review_type") == "negative", 1).otherwise(0)
+    payload = [c for c in S.REVIEW_FIELDS if c not in key] + ["page_no", "position", "type_rank"]
+    return (reviews.withColumn("type_rank", rank).groupBy(*key)
+            .agg(F.max_by(F.struct(*payload), F.struct("type_rank", "page_no", "position")).alias("r"))
+            .select(*key, "r.*"))
+
+
 def review_batch(spark: SparkSession, catalog: DataFrame, snapshots: DataFrame, run_date,
-                 profile: SiteProfile = DEFAULT_PROFILE, compat: bool = False):
+                 profile: SiteProfile = DEFAULT_PROFILE):
     """(batch, rejects) of one run's review refresh.
 
     ``batch`` has one row per (id, comment, pid): the negative one before the
@@ -123,16 +140,10 @@ def review_batch(spark: SparkSession, catalog: DataFrame, snapshots: DataFrame,
     ``page_no``, ``position`` and ``type_rank`` for callers that need the
     same order.  Rejects cover unreadable reviews, missing and cut pages.
     """
-    typed, marked = typed_review_rows(snapshots, profile, run_date, review_products(catalog),
-                                      compat=compat)
+    typed, marked = typed_review_rows(snapshots, profile, run_date, review_products(catalog))
     good = typed.where(F.col("star").isNotNull() & F.col("date").isNotNull())
     bad = typed.where(F.col("star").isNull() | F.col("date").isNull())
-    rank = F.when(F.col("review_type") == "negative", 1).otherwise(0)
-    ordered = good.withColumn("type_rank", rank)
-    payload = [c for c in S.REVIEW_FIELDS if c not in S.REVIEW_KEY] + ["page_no", "position", "type_rank"]
-    batch = (ordered.groupBy(*S.REVIEW_KEY)
-             .agg(F.max_by(F.struct(*payload), F.struct("type_rank", "page_no", "position")).alias("r"))
-             .select(*S.REVIEW_KEY, "r.*"))
+    batch = last_read(good, S.REVIEW_KEY)
     review_rejects = _rejects(
         bad, F.col("pid"), F.col("url"), "review",
         F.when(F.col("star").isNull(), "bad_star").otherwise("bad_date"),
@@ -146,14 +157,10 @@ def review_batch(spark: SparkSession, catalog: DataFrame, snapshots: DataFrame,
 
 
 def review_refresh(spark: SparkSession, root: str, run_date=None,
-                   profile: SiteProfile = DEFAULT_PROFILE, compat: bool = False) -> DataFrame:
-    """The 14 review fields of every review one run read for the mall's stored products.
-
-    ``compat`` reads counts, datelines and image sizes as the original
-    scripts did (see ``functions.normalize``).
-    """
+                   profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """The 14 review fields of every review one run read for the mall's stored products."""
     snaps, d = _inputs(spark, root, run_date)
-    batch, _ = review_batch(spark, tables.read_catalog(spark, root), snaps, d, profile, compat)
+    batch, _ = review_batch(spark, tables.read_catalog(spark, root), snaps, d, profile)
     return batch.select(*S.REVIEW_FIELDS)
 
 

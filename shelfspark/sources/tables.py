@@ -30,15 +30,14 @@ def read_product_list(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_seeds_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A product list kept as CSV with a header.
+    """A product list kept as one CSV file with a header; ``line_no`` counts its records from 1.
 
-    Values are read as text so that leading zeros survive.  Without a
-    ``line_no`` column, the file is read unsplit and numbered in file order.
+    Values are read as text, exactly as they stand in the file; empty fields
+    are null.  Columns are found by name.  Quoted values may hold line breaks,
+    so the file is read as a whole, which also keeps its order.
     """
     raw = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
-    if "line_no" in raw.columns:
-        return raw.select("Product", "Item", F.col("line_no").cast("bigint"))
-    return raw.select("Product", "Item", F.monotonically_increasing_id().alias("line_no"))
+    return raw.select((F.monotonically_increasing_id() + 1).alias("line_no"), "Product", "Item")
 
 
 def read_snapshots(spark: SparkSession, root: str) -> DataFrame:
