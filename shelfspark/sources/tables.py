@@ -37,7 +37,7 @@ def read_seeds_csv(spark: SparkSession, path: str) -> DataFrame:
     so the file is read as a whole, which also keeps its order.
     """
     raw = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
-    return raw.select((F.monotonically_increasing_id() + 1).alias("line_no"), "Product", "Item")
+    return raw.select("Product", "Item", (F.monotonically_increasing_id() + 1).alias("line_no"))
 
 
 def read_snapshots(spark: SparkSession, root: str) -> DataFrame:

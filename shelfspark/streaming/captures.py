@@ -280,16 +280,17 @@ def latest_per_pid(records: DataFrame) -> DataFrame:
 
 
 def snapshot_stream_products(spark: SparkSession, root: str, out: str | None = None,
-                             profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+                             profile: SiteProfile = DEFAULT_PROFILE,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Latest kept product values per pid, upserted as product-page captures arrive.
 
     The first OK capture of a (run_date, pid) decides its record; a record
     replaces the stored one only when its run date is newer, so a late
-    capture of an older run never overwrites newer values.  Each batch
-    writes the upserted table as version ``batch_id``.
+    capture of an older run never overwrites newer values.  Batches only add
+    their own records; the table of latest values is written once the stream
+    is drained, as its next version.
     """
     base = stream_folder(spark, "snapshot_stream_products", root, out)
-    table = f"{base}/latest"
     product_root = profile.url(profile.product_path.replace("{pid}", ""))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
@@ -298,15 +299,7 @@ def snapshot_stream_products(spark: SparkSession, root: str, out: str | None = N
         decided = _read(spark, base, "state/records", RECORD_SCHEMA, before=batch_id).select("run_date", "pid")
         new = records.join(decided, ["run_date", "pid"], "left_anti")
         _write(new, base, "state/records", batch_id)
-        fresh = _read_part(spark, base, "state/records", batch_id, RECORD_SCHEMA).where("kept")
-        earlier = [v for v in versions.committed_versions(spark, table) if v < batch_id]
-        merged = fresh
-        if earlier:
-            merged = spark.read.parquet(versions.version_path(table, earlier[-1])).unionByName(fresh)
-        versions.write_version(latest_per_pid(merged), table, version=batch_id)
 
-    run_until_drained(snapshot_stream(spark, root), base, per_batch)
-    current = versions.read_latest(spark, table)
-    if current is None:
-        return spark.createDataFrame([], RECORD_SCHEMA)
-    return current.select(*RECORD_SCHEMA.fieldNames())
+    run_until_drained(snapshot_stream(spark, root, max_files_per_trigger), base, per_batch)
+    latest = latest_per_pid(_read(spark, base, "state/records", RECORD_SCHEMA).where("kept"))
+    return spark.read.parquet(versions.write_version(latest, f"{base}/latest"))

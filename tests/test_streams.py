@@ -104,3 +104,18 @@ def test_streams_read_a_folder_of_part_files(spark, tmp_path):
     got = S.hourly_capture_stream(spark, str(tmp_path), out=str(tmp_path / "parts"))
     want = S.hourly_capture_stream(spark, root, out=str(tmp_path / "file"))
     assert got.count() > 0 and spark_rows(got) == spark_rows(want)
+
+
+def test_product_stream_over_many_batches_and_a_restart(spark, tmp_path):
+    import shutil
+
+    staged, live, state = tmp_path / "staged", tmp_path / "live", str(tmp_path / "state")
+    staged.mkdir()
+    live.mkdir()
+    _split_by_capture_time(spark, "odd", 4, staged)
+    files = sorted(staged.glob("snapshots_*"))
+    for some in (files[:2], files[2:], []):
+        for f in some:
+            shutil.copy(f, live)
+        got = S.snapshot_stream_products(spark, str(live), out=state, max_files_per_trigger=1)
+    assert spark_rows(got) == spark_rows(S.latest_per_pid(C.product_records(spark, data_dir("odd")).where("kept")))
