@@ -44,8 +44,8 @@ from shelfspark.llm.words import SPACED, WordRun, as_bytes, chunks
 from shelfspark.session import materialize, scratch_path, ship_package
 from shelfspark.sources.tables import read_table
 
-ORDER = 2
-MIN_COUNT = 2
+ORDER = 3
+MIN_COUNT = 1
 TOKENS_PER_PART = 4_000_000
 #: Hash of the token that ends every text.
 END = 0x5851F42D4C957F2D

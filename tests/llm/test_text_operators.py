@@ -197,6 +197,14 @@ def test_language_model_matches_plain_counts(docs, order):
         assert any(n > 1 for (a, _), n in pairs.items() if a == word)
 
 
+def test_language_model_uses_two_words_of_context_seen_once(spark):
+    """Only the word before "b" tells which of two equally frequent words follows it."""
+    texts = spark.createDataFrame([("a b c",), ("x b d",)], "text string")
+    asked = spark.createDataFrame([(1, "a b c"), (2, "a b d")], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in language_model.score_texts(asked, language_model.fit_trie(texts)).collect()}
+    assert score[1] > score[2] + 0.1
+
+
 def test_language_model_without_training_text(docs):
     trie = language_model.fit_trie(docs.limit(0))
     assert language_model.score_texts(docs, trie).where("n_known = 0").count() == docs.count()
