@@ -234,6 +234,16 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """The documents that are clearly in one of the languages of their own labels."""
-    found = identify_languages(docs, fit_languages(docs.where(in_training_part())))
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_score)).select("doc.*")
+    """The documents that are clearly in one of the languages of their own labels.
+
+    The network cannot judge a document whose label it never learned, nor any
+    document if nothing could be learned; those stay if they have letters.
+    """
+    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    network = fit_languages(docs.where(in_training_part()))
+    if network is None:
+        return docs.where(lettered)
+    unlearned = F.coalesce(~F.col("lang").isin(network.languages), F.lit(False))
+    clear = (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_score)
+    found = identify_languages(docs.withColumn("_unjudged", unlearned & lettered), network)
+    return found.where(clear | F.col("doc._unjudged")).select(*(F.col("doc")[c].alias(c) for c in docs.columns))

@@ -9,6 +9,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from shelfspark.llm import decontamination, language_id, language_model, licenses, quality, simhash
 from shelfspark.llm.elias_fano import EliasFano, encode
@@ -227,6 +228,16 @@ def test_language_identification(spark, docs):
     assert {r.lang_pred for r in language_id.identify_languages(docs, None).collect()} == {"und"}
 
 
+def test_documents_that_no_network_can_judge_stay(spark, monkeypatch):
+    rows = [(i, "abc abd" if i % 3 else "xyz xzy", "aa" if i % 3 else "bb") for i in range(60)] + [(60, "12 !", "bb")]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    unlabelled = labelled.withColumn("lang", F.lit(None).cast("string"))
+    assert {r.doc_id for r in language_id.keep_known_languages(unlabelled).collect()} == set(range(60))
+    monkeypatch.setattr(language_id, "MAX_LANGUAGES", 1)
+    kept = language_id.keep_known_languages(labelled, min_score=2)  # nothing that the network judges can reach this
+    assert kept.columns == labelled.columns and {r.doc_id for r in kept.collect()} == set(range(0, 60, 3))
+
+
 def test_licenses(spark, docs):
     """Notices made up for the test."""
     texts = {0: None, 1: "Under the GNU  General-Public\nLicense. MIT license, mit License", 2: "ccby summit license",
