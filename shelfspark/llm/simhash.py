@@ -23,6 +23,7 @@ from collections.abc import Iterator
 from itertools import accumulate
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -120,16 +121,22 @@ def fingerprint_links(fps: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return cells.select("fps").mapInArrow(run, "src long, dst long").distinct()
 
 
-def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """(doc_id, fp, component_id) for every document; the component is the smallest doc_id of its group."""
+def _groups_with_first(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """(doc_id, fp, component_id, component_fp): the last two are the smallest (doc_id, fp) of the group, nulls last."""
     prints = materialize(fingerprints(docs, shingle_words), "fingerprints")
     distinct = materialize(prints.groupBy("fp").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
     groups = connected_components(materialize(fingerprint_links(distinct.select("fp"), max_bits), "fingerprint-links"))
     groups = distinct.join(groups.withColumnRenamed("node", "fp"), "fp", "left") \
         .select("fp", "first", F.coalesce("component", "fp").alias("component"))
-    names = groups.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = materialize(groups.join(names, "component").select("fp", "component_id"), "fingerprint-groups")
-    return prints.join(named, "fp").select("doc_id", "fp", "component_id")
+    names = groups.groupBy("component").agg(F.min(F.struct(F.col("first").isNull(), "first", "fp")).alias("least")) \
+        .select("component", F.col("least.first").alias("component_id"), F.col("least.fp").alias("component_fp"))
+    named = materialize(groups.join(names, "component").select("fp", "component_id", "component_fp"), "fingerprint-groups")
+    return prints.join(named, "fp").select("doc_id", "fp", "component_id", "component_fp")
+
+
+def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """(doc_id, fp, component_id) for every document; the component is the smallest doc_id of its group."""
+    return _groups_with_first(docs, shingle_words, max_bits).drop("component_fp")
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
@@ -139,10 +146,23 @@ def document_groups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The documents without their near duplicates: the smallest doc_id of each group stays."""
-    groups = materialize(near_duplicate_groups(docs), "document-groups")
-    others = materialize(groups.where("doc_id != component_id").select("doc_id").distinct(), "near-duplicates")
-    kept = docs.join(others, "doc_id", "left_anti").select(docs.columns)
-    if groups.groupBy("doc_id").count().where("count > 1").limit(1).count():
-        kept = kept.dropDuplicates(["doc_id", "text"])
-    return kept
+    """The documents without their near duplicates: one row of each group stays.
+
+    It is the one with the smallest doc_id, fingerprint and text, nulls last.
+    Where every row has a doc_id of its own, the ids alone tell the others
+    apart, and no text is moved to find them.
+    """
+    groups = materialize(_groups_with_first(docs), "document-groups")
+    if not groups.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").limit(1).count():
+        others = materialize(groups.where("doc_id != component_id").select("doc_id"), "near-duplicates")
+        return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+
+    @F.pandas_udf("long")
+    def prints(texts: pd.Series) -> pd.Series:
+        return pd.Series([fingerprint(t or b"") for t in texts], dtype="int64")
+
+    first = groups.select(F.col("component_fp").alias("fp"), "component_id").distinct()
+    rows = docs.select(F.struct("*").alias("doc")).withColumn("fp", prints(F.col("doc.text").cast("binary")))
+    return (rows.join(first, "fp").where(F.col("doc.doc_id").eqNullSafe(F.col("component_id")))
+            .groupBy("fp").agg(F.min_by("doc", F.struct(F.col("doc.text").isNull(), "doc.text")).alias("doc"))
+            .select("doc.*"))

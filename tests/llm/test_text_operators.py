@@ -106,6 +106,14 @@ def test_simhash_groups(docs):
     assert simhash.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    """Ids that are shared or missing never take a unique text along, nor spare a copy."""
+    a, b, c, d = (text_of(seed, 60) for seed in (11, 12, 13, 14))
+    rows = [(1, a), (2, a), (2, b), (None, c), (None, c), (3, d), (None, d), (4, ""), (4, None)]
+    kept = simhash.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert sorted(kept.collect(), key=str) == sorted([(1, a), (2, b), (None, c), (3, d), (4, "")], key=str)
+
+
 def test_links_connect_what_all_pairs_connect(spark, monkeypatch):
     monkeypatch.setattr(simhash, "BLOCK", 16)  # so that crowded signatures are cut into blocks
     rng = np.random.default_rng(3)
