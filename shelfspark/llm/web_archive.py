@@ -11,9 +11,9 @@ records are grouped by the identifier of their origin, put in segment order
 and checked against the stated total length, and the chunked framing is
 decoded.
 
-A null payload is empty.  A record's identifier consists of page id and
-payload digest, so exact copies of a row come back as one record, and pages
-that share an id but not a payload stay apart.  Pages without an id never
+A null payload is empty.  A record's identifier consists of page id, payload
+digest and a hash of the url, so exact copies of a row come back as one record,
+and pages that share an id but not payload and url stay apart.  Pages without an id never
 stand for others.
 """
 
@@ -67,8 +67,8 @@ def http_payload(block: bytes) -> bytes:
     return unchunked(body) if body and b"transfer-encoding: chunked" in head.lower() else body
 
 
-def _record_id(page: int | None, digest: str) -> str:
-    return f"<urn:page:{'' if page is None else page}:{digest}>"
+def _record_id(page: int | None, digest: str, url_hash: str | None) -> str:
+    return f"<urn:page:{'' if page is None else page}:{digest}:{url_hash or ''}>"
 
 
 def _head(fields: dict) -> bytes:
@@ -100,24 +100,27 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = MIN_REV
     ship_package(pages.sparkSession)
     date = datetime.datetime.now(datetime.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     html = F.coalesce("html", F.lit(""))
-    pages = pages.select("page_id", "url", html.alias("html"), F.sha1(html.cast("binary")).alias("sha1"))
+    pages = pages.select("page_id", "url", html.alias("html"), F.sha1(html.cast("binary")).alias("sha1"),
+                         F.sha1(F.col("url").cast("binary")).alias("url_hash"))
     equal = materialize(
         pages.where(F.octet_length("html") >= min_revisit_bytes).groupBy("sha1")
-        .agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").select("sha1", "first"),
+        .agg(F.min(F.when(F.col("page_id").isNotNull(), F.struct("page_id", "url_hash"))).alias("first"),
+             F.count(F.lit(1)).alias("n")).where("n > 1")
+        .select("sha1", F.col("first.page_id").alias("first"), F.col("first.url_hash").alias("first_url")),
         "equal-payloads")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for page, url, html, sha1, first in zip(*(c.to_pylist() for c in batch.columns)):
+            for page, url, html, sha1, url_hash, first, first_url in zip(*(c.to_pylist() for c in batch.columns)):
                 digest = base64.b32encode(bytes.fromhex(sha1)).decode()
                 uri = f"urn:page:{page}" if url is None else urllib.parse.quote(url, safe="%/:?#[]@!$&'()*+,;=~")
-                refers = _record_id(first, digest) if first is not None and first != page else None
-                out += page_records(_record_id(page, digest), uri, html.encode(), digest, refers, date)
+                refers = None if first is None or (first, first_url) == (page, url_hash) else _record_id(first, digest, first_url)
+                out += page_records(_record_id(page, digest, url_hash), uri, html.encode(), digest, refers, date)
             yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], names=["value"])
 
-    records = pages.join(equal, "sha1", "left").select("page_id", "url", "html", "sha1", "first").mapInArrow(
-        run, "value binary")
+    records = pages.join(equal, "sha1", "left").select(
+        "page_id", "url", "html", "sha1", "url_hash", "first", "first_url").mapInArrow(run, "value binary")
     # A record ends with an empty line after its block, which is what the text writer puts between values.
     (records.select(F.col("value").cast("string")).write.option("lineSep", _GAP.decode())
      .option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))

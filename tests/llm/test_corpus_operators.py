@@ -86,6 +86,14 @@ def test_archives_round_trip(spark, monkeypatch):
     assert found["6"].refers_to == found["1"].record_id
 
 
+def test_pages_that_differ_in_url_alone_stay_apart(spark):
+    pages = [(None, "a", "x"), (None, "b", "x"), (1, "a", "y"), (1, "b", "y"), (1, None, "y")]
+    path = scratch_path(spark, "archive-urls")
+    web_archive.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), path)
+    rows = web_archive.reassemble(web_archive.read_records(spark, path)).collect()
+    assert len(rows) == 5 and {r.refers_to for r in rows} - {None} <= {r.record_id for r in rows if r.type == "response"}
+
+
 def test_missing_segments_are_noticed(spark):
     path = scratch_path(spark, "archive-gap")
     web_archive.write_archives(spark.createDataFrame([(1, "u", "x" * 100_000)], "page_id long, url string, html string"), path)
