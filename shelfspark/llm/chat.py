@@ -1,9 +1,9 @@
 """Turn trees of replies into training conversations.
 
 Every message names the message it answers.  Self-joins that double their
-reach each round carry each message's path score up to the root, the best
-branch of each tree is chosen, and the same jumps, followed from its leaf,
-collect the messages on it; a path of n messages takes about log2(n) joins.
+reach each round carry each message's path score up to the root, the branches
+of each tree are ranked, and the same jumps, followed from the leaves of the
+chosen ones, collect the messages on them; a path of n messages takes about log2(n) joins.
 Each chosen path becomes one formatted text with the spans to train on.
 
 The template is ``### role: text</turn>`` and a line feed per message.
@@ -80,8 +80,11 @@ def thread_messages(turns: DataFrame) -> DataFrame:
         F.coalesce(F.length("text"), F.lit(0)).cast("double").alias("score"))
 
 
-def best_branches(messages: DataFrame) -> DataFrame:
-    """(tree, node, depth) of the messages on the best root-to-leaf path of each tree; the root has the greatest depth."""
+def best_branches(messages: DataFrame, branches: int | None = 1) -> DataFrame:
+    """(tree, leaf, rank, node, depth) of the messages on the best root-to-leaf paths of each tree.
+
+    ``branches`` is how many paths of a tree to give, None for all; the root has the greatest depth.
+    """
     links = messages.select("tree", "node", "parent", "score").where(F.col("tree").isNotNull())
     parents = links.where(F.col("parent").isNotNull()).select("tree", F.col("parent").alias("node")).distinct()
     known = links.select("tree", F.col("node").alias("parent"), F.lit(True).alias("known")).distinct()
@@ -104,36 +107,41 @@ def best_branches(messages: DataFrame) -> DataFrame:
             (F.col("n") + F.col("further")).alias("n")), "chat-reach")
         climbing, arrived = reach.where(F.col("up").isNotNull()), arrived.unionByName(reach.where(F.col("up").isNull()))
     leaves = arrived.join(parents, ["tree", "node"], "left_anti")
-    rank = F.struct("score", "n", -F.col("node"))
-    path = leaves.groupBy("tree").agg(F.max_by("node", rank).alias("node")).withColumn("depth", F.lit(0).cast("long"))
+    order = Window.partitionBy("tree").orderBy(F.desc("score"), F.desc("n"), "node")
+    path = leaves.withColumn("rank", F.row_number().over(order))
+    if branches is not None:
+        path = path.where(F.col("rank") <= branches)
+    path = path.select("tree", F.col("node").alias("leaf"), "rank", "node", F.lit(0).cast("long").alias("depth"))
     for k, jump in enumerate(jumps):
-        higher = path.join(jump, ["tree", "node"]).select("tree", F.col("up").alias("node"),
-                                                         (F.col("depth") + 2 ** k).alias("depth"))
+        higher = path.join(jump, ["tree", "node"]).select(
+            "tree", "leaf", "rank", F.col("up").alias("node"), (F.col("depth") + 2 ** k).alias("depth"))
         path = materialize(path.unionByName(higher), "chat-path")
     return path
 
 
-def format_conversations(messages: DataFrame, trained: str = "assistant") -> DataFrame:
-    """(tree, formatted, spans) for the best branch of each tree.
+def format_conversations(messages: DataFrame, trained: str = "assistant", branches: int | None = 1) -> DataFrame:
+    """(tree, leaf, rank, formatted, spans) for the best ``branches`` of each tree, None for all; rank 1 is the best.
 
     ``spans`` holds start and end, in code points, of every text to train on.
     """
     ship_package(messages.sparkSession)
     texts = messages.groupBy("tree", "node").agg(F.min(F.struct(
         F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))).alias("turn"))
-    turns = (best_branches(messages).join(texts, ["tree", "node"]).groupBy("tree")
+    turns = (best_branches(messages, branches).join(texts, ["tree", "node"]).groupBy("tree", "leaf", "rank")
              .agg(F.sort_array(F.collect_list(F.struct((-F.col("depth")).alias("at"), "turn"))).alias("turns")))
-    turns = turns.select("tree", F.col("turns.turn.role").alias("roles"), F.col("turns.turn.text").alias("texts"))
+    turns = turns.select("tree", "leaf", "rank", F.col("turns.turn.role").alias("roles"), F.col("turns.turn.text").alias("texts"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             made = [format_turns(list(zip(r.as_py(), t.as_py())), trained)
-                    for r, t in zip(batch.column(1), batch.column(2))]
+                    for r, t in zip(batch.column(3), batch.column(4))]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([m[0] for m in made], pa.string()),
-                 pa.array([m[1] for m in made], pa.list_(pa.int64()))], names=["tree", "formatted", "spans"])
+                [*batch.columns[:3], pa.array([m[0] for m in made], pa.string()),
+                 pa.array([m[1] for m in made], pa.list_(pa.int64()))], names=["tree", "leaf", "rank", "formatted", "spans"])
 
-    return turns.mapInArrow(run, f"tree {turns.schema['tree'].dataType.simpleString()}, formatted string, spans array<long>")
+    kind = lambda name: turns.schema[name].dataType.simpleString()
+    return turns.mapInArrow(
+        run, f"tree {kind('tree')}, leaf {kind('leaf')}, rank int, formatted string, spans array<long>")
 
 
 def conversation_digests(formatted: DataFrame) -> DataFrame:

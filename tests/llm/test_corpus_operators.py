@@ -116,6 +116,15 @@ def test_best_branch_of_a_reply_tree(spark):
     assert chat.format_conversations(messages.limit(0)).count() == 0
 
 
+def test_every_branch_can_be_formatted(spark):
+    rows = [("t", 1, None, "root", 1.0), ("t", 2, 1, "left", 5.0), ("t", 3, 1, "right", 4.0), ("t", 4, 3, "more", 2.0), ("t", 5, 1, "last", 0.0)]
+    messages = spark.createDataFrame(rows, "tree string, node long, parent long, text string, score double").withColumn("role", F.lit("user"))
+    paths = [(1, 4, ["root", "right", "more"]), (2, 2, ["root", "left"]), (3, 5, ["root", "last"])]
+    for branches, expected in ((2, paths[:2]), (None, paths)):
+        found = chat.format_conversations(messages, branches=branches).collect()
+        assert sorted((r.rank, r.leaf, [text for _, text in chat.read_turns(r.formatted)]) for r in found) == expected
+
+
 def test_control_strings_survive():
     """Turns made up to collide with the template."""
     pieces = ["\\", "#", "</turn>\n", "### user: ", ":", "/", "<", "x"]
