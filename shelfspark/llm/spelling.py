@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.llm.words import mix
 from shelfspark.session import materialize, ship_package
 
 LETTERS = r"[A-Za-zÀ-ÿ]"
@@ -38,6 +39,7 @@ GROUPS = 12
 #: Larger counts of one group are kept as this one, which never parts two near words.
 MOST = 15
 PART_WORDS = 20_000
+FACTOR = 0x9E3779B97F4A7C15
 MAX_PARTS = 1_000_000
 
 
@@ -95,21 +97,25 @@ class Words:
         raw = np.frombuffer(b"".join(self.bytes), dtype=np.uint8)
         group = np.repeat(np.arange(len(words)), self.size) * GROUPS + raw % GROUPS
         self.counts = np.minimum(np.bincount(group, minlength=len(words) * GROUPS), MOST).reshape(-1, GROUPS)
-        self.factor = np.uint64(0x9E3779B97F4A7C15)
-        self.power = np.cumprod(np.concatenate(([1], np.full(len(raw), self.factor, dtype=np.uint64))).astype(np.uint64))
-        self.sums = np.concatenate(([0], np.cumsum((raw + np.uint64(1)) * self.power[1:], dtype=np.uint64))).astype(np.uint64)
+        self.sums = np.zeros(len(raw) + 1, dtype=np.uint64)
+        np.cumsum((raw + np.uint64(1)) * powers(FACTOR, len(raw)), out=self.sums[1:])
+        self.shift = powers(pow(FACTOR, -1, 2**64), len(raw) + 1)
 
-    def _equal(self, a: np.ndarray, b: np.ndarray, size: np.ndarray) -> np.ndarray:
-        """Whether pieces of ``size`` letters from places a and b have equal hashes."""
-        return (self.sums[a + size] - self.sums[a]) * self.power[b] == (self.sums[b + size] - self.sums[b]) * self.power[a]
-
-    def may_be_near(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Whether words a and b agree in their first or in their last half, as all near words do."""
-        size = np.minimum(self.size[a], self.size[b])
+    def halves(self, rows: np.ndarray, leaves: np.ndarray, cut: int) -> np.ndarray:
+        """(2, rows) hashes of a leaf with the first and with the last half of a word of ``cut`` fewer letters."""
+        size = self.size[rows] - cut
         half = size // 2
-        start_a, start_b = self.end[a] - self.size[a], self.end[b] - self.size[b]
-        rest = size - half
-        return self._equal(start_a, start_b, half) | self._equal(self.end[a] - rest, self.end[b] - rest, rest)
+        piece = lambda start, n: (self.sums[start + n] - self.sums[start]) * self.shift[start]
+        key = mix(leaves.astype(np.uint64) * np.uint64(FACTOR) + size.astype(np.uint64))
+        return np.array([mix(piece(self.end[rows] - self.size[rows], half) ^ key),
+                         mix(piece(self.end[rows] - (size - half), size - half) + key)])
+
+
+def powers(base: int, n: int) -> np.ndarray:
+    """base ** 0, 1, ... n - 1 modulo 2 ** 64."""
+    factors = np.full(n, base, dtype=np.uint64)
+    factors[:1] = 1
+    return np.cumprod(factors)
 
 
 def one_edit(a: bytes, b: bytes) -> bool:
@@ -122,6 +128,39 @@ def one_edit(a: bytes, b: bytes) -> bool:
     return a[same + (len(a) == len(b)):] == b[same + 1:]
 
 
+def near_rows(words: Words, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (word, member) of near words, each found from the side that spends its surplus first.
+
+    Near words agree in their first or in their last half, so of a leaf's words only those are compared.
+    """
+    if not len(members):
+        return members, members
+    trie = CountTrie(words.counts[members])
+    # A member may be as long as the searching word or longer by one letter.
+    keys = np.concatenate([words.halves(members, trie.leaf, cut).ravel() for cut in (0, 1)])
+    order = np.argsort(keys)
+    keys, holders = keys[order], np.tile(members, 4)[order]
+    # Where a count is at its limit, the member may also be shorter.
+    full = words.counts.max(axis=1, initial=0) == MOST
+    pairs = [np.zeros(0, dtype=np.int64)]
+    for rows, leaves, same in trie.search(words.counts):
+        for cut in (0, 1):
+            some = np.flatnonzero(full[rows]) if cut else slice(None)
+            wanted = words.halves(rows[some], leaves[some], cut).ravel()
+            first = np.searchsorted(keys, wanted)
+            hit = np.flatnonzero(keys[np.minimum(first, len(keys) - 1)] == wanted)
+            first, n = first[hit], np.searchsorted(keys, wanted[hit], side="right") - first[hit]
+            x = np.repeat(np.tile(rows[some], 2)[hit], n)
+            y = holders[np.arange(len(x)) + np.repeat(first - np.cumsum(n) + n, n)]
+            pairs.append(((x * len(words.size) + y) * 2 + same)[x != y])
+    found = np.unique(np.concatenate(pairs))
+    same = found % 2
+    x, y = np.divmod(found // 2, len(words.size))
+    near = [one_edit(p := words.bytes[i], q := words.bytes[j]) and (not s or p < q)
+            for i, j, s in zip(x.tolist(), y.tolist(), same.tolist())]
+    return x[near], y[near]
+
+
 def _part_depth(vectors: DataFrame) -> tuple[int, list]:
     """How many levels tell the parts apart, and the (node, number of words) of each part."""
     nodes = materialize(vectors.groupBy("vector").count()
@@ -183,24 +222,8 @@ def near_words(words: DataFrame) -> DataFrame:
         """Near pairs of the searching words and the members of one part."""
         names, ns, own = (table[c].combine_chunks().flatten() for c in ("words", "ns", "own"))
         words, members = Words(names.to_pylist()), np.flatnonzero(own.to_numpy(zero_copy_only=False))
-        a, b = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
-        if len(members):
-            trie = CountTrie(words.counts[members])
-            by_leaf = members[np.argsort(trie.leaf, kind="stable")]
-            size = np.bincount(trie.leaf)
-            first = np.cumsum(size) - size
-            for rows, leaves, same in trie.search(words.counts):
-                for i in range(0, len(rows), 50_000):
-                    some, leaf = rows[i:i + 50_000], leaves[i:i + 50_000]
-                    for x, y in _leaf_words(some, first[leaf], size[leaf]):
-                        y = by_leaf[y]
-                        near = np.flatnonzero(words.may_be_near(x, y))
-                        x, y = x[near], y[near]
-                        good = [one_edit(p := words.bytes[i], q := words.bytes[j]) and (not same or p < q)
-                                for i, j in zip(x.tolist(), y.tolist())]
-                        a.append(x[good])
-                        b.append(y[good])
-        a, b = pa.array(np.concatenate(a)), pa.array(np.concatenate(b))
+        a, b = near_rows(words, members)
+        a, b = pa.array(a), pa.array(b)
         return pa.table({"a": names.take(a), "a_n": ns.take(a), "b": names.take(b), "b_n": ns.take(b)})
 
     sent = words.select("word", "n").mapInArrow(
@@ -208,15 +231,6 @@ def near_words(words: DataFrame) -> DataFrame:
     return sent.groupBy("part", "block").applyInArrow(compare, "a string, a_n long, b string, b_n long")
 
 
-def _leaf_words(rows: np.ndarray, first: np.ndarray, size: np.ndarray, most: int = 2_000_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(row, place) for each row and each of the ``size`` places from ``first`` on, about ``most`` at a time."""
-    done = np.cumsum(size)
-    cuts = np.unique(np.concatenate(([0], np.searchsorted(done, np.arange(most, done[-1] if len(done) else 0, most)), [len(rows)])))
-    for i, j in zip(cuts[:-1], cuts[1:]):
-        n = size[i:j]
-        yield np.repeat(rows[i:j], n), np.arange(n.sum()) + np.repeat(first[i:j] - np.cumsum(n) + n, n)
-
-
 def spelling_forms(words: DataFrame, ratio: int = RATIO) -> DataFrame:
     """(word, form, root, n, n_near, form_n) of the words in column ``word``, one row for each occurrence.
 
