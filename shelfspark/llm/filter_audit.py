@@ -5,11 +5,12 @@ order of the five filters and every step, the audit counts what is kept, what
 is removed, what an earlier filter had removed already, and what only this
 filter finds.
 
-Word counts come from a document-term matrix in shards of compressed sparse
-rows: each row holds one document's distinct words and how often each occurs.
-A shard first numbers its own words; the shards' vocabularies are then numbered
-together by sorting them, and each shard's columns are renamed.  No task needs
-the whole dictionary.  A row's sum is the document's number of words, its
+Word counts come from a document-term matrix of compressed sparse rows: the
+lists of an Arrow batch, one after another, hold each document's distinct words
+and how often they occur.  It is built in shards of bounded size.
+A shard first numbers its own words; the shards' vocabularies are then cut into
+buckets by hash, equal words get one number there, and each shard's columns are
+renamed.  No task needs the whole dictionary.  A row's sum is the document's number of words, its
 non-zero entries are the distinct ones.
 
 A null text counts as an empty one and a null ``lang`` as an empty name.
@@ -21,9 +22,12 @@ highest of them.  An empty table gives an empty report.
 
 from __future__ import annotations
 
+import hashlib
+import string
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count, permutations
+from itertools import chain, count, permutations
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -31,7 +35,6 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelfspark.llm.words import as_bytes
 from shelfspark.session import materialize, ship_package
@@ -41,123 +44,153 @@ FILTERS = "ABCDE"
 MIN_WORDS = 100
 MIN_DISTINCT_PERCENT = 80
 MAX_CAPITALS_PERCENT = 10
-SYMBOLS = "[#$%&*|]"
+SYMBOLS = b"#$%&*|"
+CAPITALS = string.ascii_uppercase.encode()
 #: A shard is closed when it has this many non-zero entries.
-SHARD_ENTRIES = 2_000_000
-#: Words that one task numbers, about.
-BUCKET_WORDS = 200_000
+SHARD_ENTRIES = 1_000_000
+#: A shard's vocabulary is kept in rows of so many words.
+PIECE_WORDS = 100
+#: Words of all shards that one task numbers, about.
+BUCKET_WORDS = 100_000
+
+_LATER_BYTES = bytes(range(0x80, 0xC0))
+
+
+def _without(text: bytes, some: bytes) -> int:
+    return len(text.translate(None, some))
+
+
+#: What the filters ask of a text besides its words, taken while the text is at hand: name, type and function.
+NOTES = (("chars", "int", pa.int32(), lambda t: _without(t, _LATER_BYTES)),
+         ("capitals", "int", pa.int32(), lambda t: len(t) - _without(t, CAPITALS)),
+         ("symbols", "int", pa.int32(), lambda t: len(t) - _without(t, SYMBOLS)),
+         ("digest", "binary", pa.binary(), lambda t: hashlib.sha256(t).digest()))
 
 
 def _sparse_rows(texts: list[bytes], numbers: defaultdict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(entries of each row, columns, counts); words are numbered by ``numbers`` as they come."""
-    size, columns = [], []
-    for text in texts:
-        words = text.split()  # bytes are cut at ASCII white space only
-        size.append(len(words))
-        columns += map(numbers.__getitem__, words)
+    words = [text.split() for text in texts]  # bytes are cut at ASCII white space only
+    size = [len(w) for w in words]
+    columns = np.fromiter(map(numbers.__getitem__, chain.from_iterable(words)), np.int64, sum(size))
     row = np.repeat(np.arange(len(texts)), size)
-    cells, counts = np.unique((row << 32) | np.array(columns, dtype=np.int64), return_counts=True)
+    cells, counts = np.unique((row << 32) | columns, return_counts=True)
     return np.bincount(cells >> 32, minlength=len(texts)), cells & 0xFFFFFFFF, counts
 
 
 def local_shards(docs: DataFrame) -> DataFrame:
-    """(shard, docs, entries, columns, counts, vocabulary) of (doc, text) rows; columns are places in the vocabulary."""
+    """(shard, doc, columns, counts, place, words): the rows of each shard's matrix, and of its vocabulary.
+
+    A matrix row has a ``doc``, with all columns but ``text`` and the ``NOTES``
+    on the text; its ``columns`` are places in the shard's vocabulary.  A
+    vocabulary row has ``words``, of which ``place`` is the first one's place.
+    """
     ship_package(docs.sparkSession)
-    kind = to_arrow_schema(docs.schema).field("doc").type
+    given = [c for c in docs.columns if c != "text"]
+    names = given + [name for name, _, _, _ in NOTES]
+    fields = [f"`{c}`: {docs.schema[c].dataType.simpleString()}" for c in given] + [f"{name}: {kind}" for name, kind, _, _ in NOTES]
+    columns = ["shard", "doc", "columns", "counts", "place", "words"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task = TaskContext.get().partitionId() << 32
-        rows, parts, held, numbers, serial = [], [], 0, defaultdict(count().__next__), count()
-
-        def shard() -> pa.RecordBatch:
-            whole = lambda values, dtype: pa.array([np.concatenate(values).astype(dtype)])
-            entries, columns, counts = zip(*parts)
-            docs = pa.concat_arrays(rows)
-            return pa.RecordBatch.from_arrays(
-                [pa.array([task | next(serial)]), pa.ListArray.from_arrays(pa.array([0, len(docs)], pa.int32()), docs),
-                 whole(entries, np.int32), whole(columns, np.int32), whole(counts, np.int32),
-                 pa.array([list(numbers)], pa.list_(pa.binary())).cast(pa.list_(pa.string()))],
-                names=["shard", "docs", "entries", "columns", "counts", "vocabulary"])
+        shard, held, numbers, kind = TaskContext.get().partitionId() << 32, 0, defaultdict(count().__next__), None
+
+        def vocabulary() -> pa.RecordBatch:
+            starts = np.arange(0, len(numbers), PIECE_WORDS)
+            words = pa.ListArray.from_arrays(pa.array(np.append(starts, len(numbers)), pa.int32()), pa.array(list(numbers), pa.binary()))
+            none = lambda kind: pa.nulls(len(starts), kind)
+            return pa.RecordBatch.from_arrays([pa.array(np.full(len(starts), shard)), none(kind), none(pa.list_(pa.int32())),
+                                               none(pa.list_(pa.int32())), pa.array(starts, pa.int32()), words], names=columns)
 
         for batch in batches:
-            for i in range(0, len(batch), 500):
-                some = batch.slice(i, 500)
-                parts.append(_sparse_rows(as_bytes(some.column(1)), numbers))
-                rows.append(some.column(0).cast(kind))
-                held += len(parts[-1][1])
+            for i in range(0, len(batch), 200):
+                some = batch.slice(i, 200)
+                texts = as_bytes(some.column(len(given)))
+                entries, cells, counts = _sparse_rows(texts, numbers)
+                notes = [pa.array([f(t) for t in texts], kind) for _, _, kind, f in NOTES]
+                doc = pa.StructArray.from_arrays([*some.columns[:-1], *notes], names=names)
+                kind, held = doc.type, held + len(cells)
+                ends = pa.array(np.concatenate(([0], np.cumsum(entries))), pa.int32())
+                rows = [pa.ListArray.from_arrays(ends, pa.array(x, pa.int32())) for x in (cells, counts)]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(doc), shard)), doc, *rows, pa.nulls(len(doc), pa.int32()),
+                                                  pa.nulls(len(doc), pa.list_(pa.binary()))], names=columns)
                 if held >= SHARD_ENTRIES:
-                    yield shard()
-                    rows, parts, held, numbers = [], [], 0, defaultdict(count().__next__)
-        if rows:
-            yield shard()
-
-    return docs.select("doc", "text").mapInArrow(
-        run, f"shard long, docs array<{docs.schema['doc'].dataType.simpleString()}>, entries array<int>, columns array<int>, "
-             "counts array<int>, vocabulary array<string>")
-
-
-def number_words(shards: DataFrame) -> DataFrame:
-    """(shard, place, number): numbers from 0 on, equal for equal words of all shards."""
-    words = shards.agg(F.sum(F.size("vocabulary"))).first()[0] or 0
-    bucket = F.pmod(F.xxhash64("word"), F.lit(words // BUCKET_WORDS + 1))
-    rank = F.dense_rank().over(Window.partitionBy("bucket").orderBy("word"))
-    ranked = materialize(shards.select("shard", F.posexplode("vocabulary").alias("place", "word")).withColumn("bucket", bucket)
-                         .select("shard", "place", "bucket", rank.alias("rank")), "word-ranks")
+                    yield vocabulary()
+                    shard, held, numbers = shard + 1, 0, defaultdict(count().__next__)
+        if numbers:
+            yield vocabulary()
+
+    return docs.select(*(f"`{c}`" for c in given), "text").mapInArrow(
+        run, f"shard long, doc struct<{', '.join(fields)}>, columns array<int>, counts array<int>, place int, words array<binary>")
+
+
+def number_words(vocabularies: DataFrame) -> DataFrame:
+    """(shard, places, numbers, start): a word's number is ``start`` more than that in ``numbers``, equal in all shards."""
+    words = vocabularies.agg(F.sum(F.size("words"))).first()[0] or 0
+    buckets = words // BUCKET_WORDS + 1
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shard, first, lists = batch.columns
+            words, size = lists.flatten(), np.diff(lists.offsets)
+            place = np.arange(len(words)) - np.repeat(np.cumsum(size) - size - first.to_numpy(), size)
+            shard = np.repeat(shard.to_numpy(), size)
+            bucket = np.fromiter((crc32(w) % buckets for w in words.to_pylist()), np.int64, len(words))
+            order = np.lexsort((bucket, shard))
+            shard, bucket = shard[order], bucket[order]
+            starts = np.flatnonzero((np.diff(bucket, prepend=-1) != 0) | (np.diff(shard, prepend=-1) != 0))
+            offsets = pa.array(np.append(starts, len(order)), pa.int32())
+            lists = [pa.ListArray.from_arrays(offsets, x) for x in (pa.array(place[order], pa.int32()), words.take(pa.array(order)))]
+            yield pa.RecordBatch.from_arrays([pa.array(shard[starts]), pa.array(bucket[starts]), *lists],
+                                             names=["shard", "bucket", "places", "words"])
+
+    def number(bucket: pa.Table) -> pa.Table:
+        words = bucket["words"].combine_chunks()
+        found = words.flatten().dictionary_encode()
+        size = pa.array([len(found.dictionary)] * len(bucket), pa.int64())
+        return bucket.drop_columns("words").append_column("numbers", pa.ListArray.from_arrays(words.offsets, found.indices)) \
+            .append_column("size", size)
+
+    # Written once, as the numbers depend on the order in which a bucket's rows arrive.
+    numbers = materialize(vocabularies.select("shard", "place", "words").mapInArrow(
+        deal, "shard long, bucket long, places array<int>, words array<binary>").groupBy("bucket").applyInArrow(
+        number, "shard long, bucket long, places array<int>, numbers array<int>, size long"), "word-numbers")
     # One row for each bucket, few enough to be added up in one task.
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = ranked.groupBy("bucket").agg(F.max("rank").cast("long").alias("size")) \
+    starts = numbers.groupBy("bucket").agg(F.max("size").alias("size")) \
         .select("bucket", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("start"))
-    return ranked.join(starts, "bucket").select("shard", "place", (F.col("start") + F.col("rank") - 1).alias("number"))
+    return numbers.join(starts, "bucket").select("shard", "places", "numbers", "start")
 
 
 def document_term_matrix(docs: DataFrame) -> DataFrame:
-    """(docs, entries, columns, counts) shards of (doc, text) rows.
-
-    Row i of a shard is document ``docs[i]``; its ``entries[i]`` words follow
-    those of the rows before it in ``columns``, the words' numbers in the whole
-    corpus, and ``counts``.
-    """
+    """(doc, columns, counts) for each document: its words' numbers in the whole corpus, and how often each occurs."""
     shards = materialize(local_shards(docs), "matrix-shards")
-    kept = ["docs", "entries", "columns", "counts"]
 
-    def rename(shard: pa.Table, numbers: pa.Table) -> pa.Table:
-        names = np.zeros(len(numbers), dtype=np.int64)
-        names[numbers["place"].to_numpy()] = numbers["number"].to_numpy()
-        columns = names[shard["columns"].combine_chunks().flatten().to_numpy()]
-        return shard.select(kept).set_column(2, "columns", pa.array([columns]))
+    def rename(rows: pa.Table, numbers: pa.Table) -> pa.Table:
+        places, found = (numbers[c].combine_chunks() for c in ("places", "numbers"))
+        names = np.zeros(len(places.flatten()), dtype=np.int64)
+        names[places.flatten().to_numpy()] = found.flatten().to_numpy() + np.repeat(numbers["start"].to_numpy(), np.diff(places.offsets))
+        columns = rows["columns"].combine_chunks()
+        columns = pa.ListArray.from_arrays(columns.offsets, pa.array(names[columns.values.to_numpy()]))
+        return pa.table({"doc": rows["doc"], "columns": columns, "counts": rows["counts"]})
 
-    types = shards.schema
-    return shards.drop("vocabulary").groupBy("shard").cogroup(number_words(shards).groupBy("shard")).applyInArrow(
-        rename, f"docs {types['docs'].dataType.simpleString()}, entries array<int>, columns array<long>, counts array<int>")
+    matrix = shards.where("words IS NULL").select("shard", "doc", "columns", "counts")
+    return matrix.groupBy("shard").cogroup(number_words(shards.where("words IS NOT NULL")).groupBy("shard")).applyInArrow(
+        rename, f"doc {shards.schema['doc'].dataType.simpleString()}, columns array<long>, counts array<int>")
 
 
 def word_measures(matrix: DataFrame) -> DataFrame:
-    """(doc, n_words, n_distinct): row sums and non-zero entries of the matrix."""
-    kind = to_arrow_schema(matrix.schema).field("docs").type.value_type
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(len(batch)):
-                docs, entries, counts = (batch.column(c)[i].values for c in ("docs", "entries", "counts"))
-                ends = np.concatenate(([0], np.cumsum(entries.to_numpy())))
-                sums = np.concatenate(([0], np.cumsum(counts.to_numpy(), dtype=np.int64)))[ends]
-                yield pa.RecordBatch.from_arrays([docs.cast(kind), pa.array(np.diff(sums)), entries.cast(pa.int64())],
-                                                 names=["doc", "n_words", "n_distinct"])
-
-    return matrix.select("docs", "entries", "counts").mapInArrow(
-        run, f"doc {matrix.schema['docs'].dataType.elementType.simpleString()}, n_words long, n_distinct long")
+    """The matrix's ``doc`` with ``n_words`` and ``n_distinct``: row sums and non-zero entries."""
+    total = F.aggregate("counts", F.lit(0).cast("long"), lambda a, n: a + n)
+    return matrix.select("doc", total.alias("n_words"), F.size("columns").cast("long").alias("n_distinct"))
 
 
 def filter_failures(docs: DataFrame) -> DataFrame:
     """(doc_id, part, failed) for each document: bit i of ``failed`` is set if it fails filter i."""
-    text = F.coalesce("text", F.lit(""))
-    rows = docs.select(F.struct(
-        "doc_id", F.coalesce("lang", F.lit("")).alias("part"), F.unhex(F.sha2(text, 256)).alias("digest"),
-        (100 * F.regexp_count(text, F.lit("[A-Z]")) > MAX_CAPITALS_PERCENT * F.length(text)).alias("c"),
-        text.rlike(SYMBOLS).alias("d")).alias("doc"), text.alias("text"))
+    rows = docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("part"), "text")
     measured = materialize(word_measures(document_term_matrix(rows)).select(
-        "doc.*", (F.col("n_words") < MIN_WORDS).alias("a"),
-        (100 * F.col("n_distinct") < MIN_DISTINCT_PERCENT * F.col("n_words")).alias("b")), "filter-measures")
+        "doc.doc_id", "doc.part", "doc.digest", (F.col("n_words") < MIN_WORDS).alias("a"),
+        (100 * F.col("n_distinct") < MIN_DISTINCT_PERCENT * F.col("n_words")).alias("b"),
+        (100 * F.col("doc.capitals") > MAX_CAPITALS_PERCENT * F.col("doc.chars")).alias("c"),
+        (F.col("doc.symbols") > 0).alias("d")), "filter-measures")
     # Each text's first document, joined by its own id: a much-copied text never meets in one task.
     first = measured.groupBy("digest").agg(F.min("doc_id").alias("first")).withColumnRenamed("digest", "same")
     found = measured.join(first, measured["doc_id"].eqNullSafe(first["first"]) & (measured["digest"] == first["same"]), "left")

@@ -199,8 +199,12 @@ def train(sentences: list[str], pages: int = TRAINING_PAGES, batch: int = 10, ra
 
 def sample_sentences(pages: DataFrame) -> list[str]:
     """Sentences of a bounded sample of pages."""
-    rows = pages.where("html IS NOT NULL").select(F.xxhash64("url", "html").alias("order"), F.substring("html", 1, SAMPLE_CHARS).alias("html")) \
-        .orderBy("order", "html").limit(SAMPLE_PAGES).collect()
+    order = F.xxhash64("url", F.lit("sentences"))
+    pages = pages.where("html IS NOT NULL")
+    # Only numbers are sorted; then the pages up to the last of them are read.
+    first = [r[0] for r in pages.select(order.alias("order")).orderBy("order").limit(SAMPLE_PAGES).collect()]
+    rows = pages.where(order <= (first[-1] if first else 0)).select(F.substring("html", 1, SAMPLE_CHARS).alias("html")) \
+        .limit(SAMPLE_PAGES).collect()
     found = [s for r in rows for b in text_blocks(r["html"]) for s in re.split(r"(?<=[.!?])\s", b.text) if s]
     return found or ["Text."]
 
