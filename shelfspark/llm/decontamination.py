@@ -116,15 +116,18 @@ def _extend(hits: DataFrame) -> DataFrame:
     def equal(a, b) -> int:
         return sum(1 for _ in takewhile(lambda p: p[0] == p[1], zip(a, b)))
 
+    def cut(text: str) -> list[str]:
+        return text.split(" ") if text else []  # other spaces, such as U+00A0, are parts of words
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for doc, item, d, i in zip(*(c.to_pylist() for c in batch.columns)):
                 if d["words"] != i["words"]:
                     continue
-                left = equal(d["before"].split()[::-1], i["before"].split()[::-1])
-                right = equal(d["after"].split(), i["after"].split())
-                gram = len(d["words"].split())
+                left = equal(cut(d["before"])[::-1], cut(i["before"])[::-1])
+                right = equal(cut(d["after"]), cut(i["after"]))
+                gram = len(cut(d["words"]))
                 if left + gram + right >= SPAN or i["whole"]:
                     rows.append((doc, item, d["place"] - left, d["place"] + gram + right))
             columns = list(zip(*rows)) or [[]] * 4

@@ -20,7 +20,6 @@ repeated rows agree.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import cached_property
 
@@ -44,8 +43,6 @@ UNKNOWN = "und"
 #: Below this probability of the best language, the filter takes a text for no language at all.
 MIN_SCORE = 0.4
 
-_LETTER = re.compile(r"[^\W\d_]")
-
 
 class ByteNetwork:
     """Tables (width, 256, filters) for each filter width, their biases, and the softmax layer."""
@@ -163,7 +160,7 @@ def fit_languages(labelled: DataFrame) -> ByteNetwork | None:
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", F.lit("language sample")), "doc_id")
     sample = materialize(labelled.select("doc_id", "lang").where(F.col("lang").isin(frequent))
                          .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= DOCS_PER_LANGUAGE)
-                         .select("doc_id", "lang"), "language-sample")
+                         .select("doc_id", "lang").distinct(), "language-sample")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -176,7 +173,9 @@ def fit_languages(labelled: DataFrame) -> ByteNetwork | None:
             yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(parts, pa.binary())],
                                              names=["lang", "window"])
 
-    rows = labelled.join(sample, ["doc_id", "lang"]).select("lang", "text").mapInArrow(
+    # Rows that share an id count once, so that the sample stays bounded.
+    texts = labelled.join(sample, ["doc_id", "lang"]).groupBy("doc_id", "lang").agg(F.min("text").alias("text"))
+    rows = texts.select("lang", "text").mapInArrow(
         run, "lang string, window binary").toPandas().sort_values(["lang", "window"])
     if rows.empty:
         return None
@@ -188,7 +187,7 @@ def fit_languages(labelled: DataFrame) -> ByteNetwork | None:
 def predict(network: ByteNetwork | None, texts: list[bytes]) -> Iterator[tuple[str, float]]:
     """Language and probability of each text, from all its windows."""
     for a, b in chunks(texts, 500_000):
-        readable = [i for i in range(a, b) if network and _LETTER.search(texts[i].decode("utf-8", "replace"))]
+        readable = [i for i in range(a, b) if network and any(map(str.isalpha, texts[i].decode("utf-8", "replace")))]
         found = dict.fromkeys(range(a, b), (UNKNOWN, 0.0))
         if readable:
             cut = [cut_windows(texts[i]) for i in readable]
@@ -222,7 +221,7 @@ def identify_languages(docs: DataFrame, network: ByteNetwork | None) -> DataFram
 
 def in_training_part(doc_id: str = "doc_id") -> Column:
     """Whether a document may be learned from; a quarter is held out."""
-    return F.crc32(F.col(doc_id).cast("string")) % 4 != 2
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 != 2, F.lit(True))
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

@@ -13,9 +13,11 @@ level.  Successors seen fewer than ``MIN_COUNT`` times are not stored; their
 mass goes to the shorter context too.
 
 The trie is built level by level with one pass over the training texts each.
-It is split by first word into as many parts as the corpus needs; Spark tasks
-count, sort and write one part each to the shared checkpoint folder, and
-scoring tasks map the parts and read only the words they touch.  Nothing of a
+Each level is split into as many parts as the corpus needs: the first by the
+words' hashes, the others at contexts such that the parts hold about equally
+many tokens.  Spark tasks count, sort and write one part each to the shared
+checkpoint folder, and scoring tasks map the parts and read only the words they
+touch.  Nothing of a
 size that grows with the corpus passes through the driver.
 
 Null and empty texts consist of the end token alone.  Documents are scored one
@@ -46,7 +48,7 @@ from shelfspark.sources.tables import read_table
 
 ORDER = 3
 MIN_COUNT = 1
-TOKENS_PER_PART = 4_000_000
+TOKENS_PER_PART = 1_500_000
 #: Hash of the token that ends every text.
 END = 0x5851F42D4C957F2D
 #: Quantised logarithms run from 0 down to this power of ten.
@@ -126,21 +128,39 @@ class Trie:
 
     path: str
     parts: int
+    part_tokens: int
     tokens: int = 0
     words: int = 0
     discount: float = 0.5
     #: For each level, the number of the first node of each part, and the number of nodes.
     starts: list[np.ndarray] = field(default_factory=list)
+    #: For each further level, the first parent of each part, and the number of parents.
+    bounds: list[np.ndarray] = field(default_factory=list)
 
     def file(self, level: int, part: int) -> str:
         return f"{self.path}/{level}-{part:06d}"
 
-    def by_part(self, level: int, nodes: np.ndarray) -> Iterator[tuple[int, slice]]:
-        """The parts of a level that sorted node numbers fall in, and where."""
-        cuts = np.searchsorted(nodes, self.starts[level - 1])
+    def by_part(self, level: int, parents: np.ndarray) -> Iterator[tuple[int, slice]]:
+        """The parts of a level that hold the successors of these sorted parents, and where."""
+        cuts = np.searchsorted(parents, self.bounds[level - 2])
         for part in np.flatnonzero(np.diff(cuts)):
             yield int(part), slice(cuts[part], cuts[part + 1])
 
+    def add_level(self, written: DataFrame, parts: int) -> None:
+        """Note the nodes of each written part, and where the parts of the next level begin."""
+        nodes, cuts = np.zeros(parts + 1, dtype=np.int64), [[]] * parts
+        for part, n, cut in written.collect():
+            nodes[part + 1], cuts[part] = n, cut
+        self.starts.append(np.cumsum(nodes))
+        at = [start + cut for start, some in zip(self.starts[-1], cuts) for cut in some]
+        self.bounds.append(np.unique([0, *at, self.starts[-1][-1]]))
+
+    def cuts(self, counts: np.ndarray) -> list[int]:
+        """The nodes before which a part of the next level ends, for nodes of one part with these counts."""
+        held = np.cumsum(counts)
+        wanted = np.arange(self.part_tokens, held[-1] if len(held) else 0, self.part_tokens)
+        return np.unique(np.searchsorted(held, wanted) + 1).tolist()
+
     def find_words(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(word number or -1, training count) of each word hash."""
         distinct, back = np.unique(hashes, return_inverse=True)
@@ -162,9 +182,9 @@ class Trie:
         order = np.lexsort((words, parents))
         parents, words = parents[order], words[order]
         node, log, left = np.full(len(order), -1), np.zeros(len(order)), np.zeros(len(order))
-        for part, here in self.by_part(level - 1, parents):
+        for part, here in self.by_part(level, parents):
             mapped = _open(self.file(level, part))
-            parent = parents[here] - self.starts[level - 2][part]
+            parent = parents[here] - self.bounds[level - 2][part]
             rest = _restore(mapped.values["left"][parent])
             logs = mapped.values["logs"]
             begin, end = mapped.coded("pointers").get(parent), mapped.coded("pointers").get(parent + 1)
@@ -237,17 +257,17 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def _write_words(words: DataFrame, trie: Trie) -> DataFrame:
-    """Write the first level; gives (part, nodes)."""
+    """Write the first level; gives (part, nodes, cuts)."""
     def run(table: pa.Table) -> pa.Table:
         part = table["part"][0].as_py()
         h, n = table["h"].to_numpy().view(np.uint64), table["n"].to_numpy()
         order = np.argsort(h)
         first, end = first_hash(part, trie.parts), first_hash(part + 1, trie.parts)
         write_arrays(trie.file(1, part), {"counts": n[order]} | _coded("words", h[order] - np.uint64(first), end - first))
-        return pa.table({"part": [part], "nodes": [len(h)]})
+        return pa.table({"part": [part], "nodes": [len(h)], "cuts": pa.array([trie.cuts(n[order])], pa.list_(pa.int64()))})
 
     part = F.shiftrightunsigned(F.shiftrightunsigned("h", 32) * trie.parts, 32).cast("long")
-    return words.withColumn("part", part).groupBy("part").applyInArrow(run, "part long, nodes long")
+    return words.withColumn("part", part).groupBy("part").applyInArrow(run, "part long, nodes long, cuts array<long>")
 
 
 def _count_successors(texts: DataFrame, trie: Trie, level: int) -> DataFrame:
@@ -263,8 +283,8 @@ def _count_successors(texts: DataFrame, trie: Trie, level: int) -> DataFrame:
                 order = at[np.lexsort((words[at + 1], before[at]))]
                 parents, words, logs = before[order], words[order + 1], logs[order + 1]
                 rows = []
-                for part, here in trie.by_part(level - 1, parents):
-                    keys = ((parents[here] - trie.starts[level - 2][part]).astype(np.uint64) * np.uint64(trie.words)
+                for part, here in trie.by_part(level, parents):
+                    keys = ((parents[here] - trie.bounds[level - 2][part]).astype(np.uint64) * np.uint64(trie.words)
                             + words[here].astype(np.uint64))
                     new = np.flatnonzero(np.diff(keys, prepend=keys[0] + np.uint64(1)))
                     counts = np.diff(new, append=len(keys)).astype(np.uint32)
@@ -279,7 +299,7 @@ def _count_successors(texts: DataFrame, trie: Trie, level: int) -> DataFrame:
 
 
 def _write_successors(counted: DataFrame, trie: Trie, level: int, min_count: int) -> DataFrame:
-    """Write a further level; gives (part, nodes)."""
+    """Write a further level; gives (part, nodes, cuts)."""
     def run(table: pa.Table) -> pa.Table:
         part = table["part"][0].as_py()
         column = lambda name, dtype: [_from_planes(b, dtype) for b in table[name].to_pylist()]
@@ -290,7 +310,7 @@ def _write_successors(counted: DataFrame, trie: Trie, level: int, min_count: int
         counts = np.add.reduceat(np.concatenate(column("counts", np.uint32))[order].astype(np.int64), new)
         lower = _restore(np.concatenate(column("lower", np.uint16))[order][new])
         keys = keys[new]
-        nodes = int(np.diff(trie.starts[level - 2][part:part + 2])[0])
+        nodes = int(np.diff(trie.bounds[level - 2][part:part + 2])[0])
         parents = (keys // np.uint64(trie.words)).astype(np.int64)
         total = np.bincount(parents, counts, nodes)
         discount = _discount(int((counts == 1).sum()), int((counts == 2).sum()))
@@ -303,9 +323,9 @@ def _write_successors(counted: DataFrame, trie: Trie, level: int, min_count: int
         write_arrays(trie.file(level, part), {
             "logs": _quantise(logs), "left": _quantise(np.log10(np.maximum(left, 1e-12))),
             **_coded("pointers", pointers, len(keys) + 1), **_coded("successors", keys, nodes * trie.words)})
-        return pa.table({"part": [part], "nodes": [len(keys)]})
+        return pa.table({"part": [part], "nodes": [len(keys)], "cuts": pa.array([trie.cuts(counts)], pa.list_(pa.int64()))})
 
-    return counted.groupBy("part").applyInArrow(run, "part long, nodes long")
+    return counted.groupBy("part").applyInArrow(run, "part long, nodes long, cuts array<long>")
 
 
 def _discount(once: int, twice: int) -> float:
@@ -313,13 +333,6 @@ def _discount(once: int, twice: int) -> float:
     return min(0.95, max(0.05, once / (once + 2 * twice))) if once else 0.5
 
 
-def _starts(written: DataFrame, parts: int) -> np.ndarray:
-    nodes = np.zeros(parts + 1, dtype=np.int64)
-    for part, n in written.collect():
-        nodes[part + 1] = n
-    return np.cumsum(nodes)
-
-
 def fit_trie(texts: DataFrame, order: int = ORDER, min_count: int = MIN_COUNT,
              tokens_per_part: int = TOKENS_PER_PART) -> Trie:
     """Learn an n-gram model from the column ``text``."""
@@ -328,14 +341,14 @@ def fit_trie(texts: DataFrame, order: int = ORDER, min_count: int = MIN_COUNT,
     words = materialize(count_words(texts), "word-counts")
     total = words.agg(F.sum("n"), F.count(F.lit(1)), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
     tokens = total[0] or 0
-    trie = Trie(scratch_path(spark, "trie"), max(1, math.ceil(tokens / tokens_per_part)), tokens, total[1],
+    trie = Trie(scratch_path(spark, "trie"), max(1, math.ceil(tokens / tokens_per_part)), tokens_per_part, tokens, total[1],
                 _discount(total[2], total[3]))
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(trie.path)
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
-    trie.starts.append(_starts(_write_words(words, trie), trie.parts))
+    trie.add_level(_write_words(words, trie), trie.parts)
     for level in range(2, order + 1):
         counted = _count_successors(texts, trie, level)
-        trie.starts.append(_starts(_write_successors(counted, trie, level, min_count), trie.parts))
+        trie.add_level(_write_successors(counted, trie, level, min_count), len(trie.bounds[-1]) - 1)
     return trie
 
 

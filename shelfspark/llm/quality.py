@@ -115,10 +115,10 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents").select("doc_id", "source", "text")
     measured = measure(docs)
     measured = materialize(measured.withColumn("doc", F.struct("doc.doc_id", "doc.source")), "quality-measures")
-    return judge(measured, host_verdicts(measured)).select("doc.doc_id", *_MEASURES, "base_failed", "host_rate", "kept")
+    return judge(measured, host_verdicts(measured)).select("doc.doc_id", *_MEASURES, "base_failed", "kept", "host_rate")
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass, with their own columns."""
-    measured = measure(docs)
+    measured = materialize(measure(docs), "measured-documents")
     return judge(measured, host_verdicts(measured)).where("kept").select("doc.*")

@@ -25,7 +25,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfspark.llm.words import count_words
+from shelfspark.llm.words import SPACED_WORD, count_words
 from shelfspark.session import materialize
 from shelfspark.sources.tables import read_table
 
@@ -92,8 +92,8 @@ def source_targets(sizes: DataFrame, schedules=SCHEDULES, max_repeats: int = MAX
 def mix_sources(docs: DataFrame, schedules=SCHEDULES, max_repeats: int = MAX_REPEATS) -> DataFrame:
     """How much of each document the mix takes and when.
 
-    Gives doc_id, source, size, source_size, target, taken (words, repeats
-    counted) and positions: the progress (0 to 1) of each time the document is
+    Gives doc_id, size, source_size, target, taken (words, repeats counted),
+    source and positions: the progress (0 to 1) of each time the document is
     due.  A source's taken words add up to its target, rounded: one document
     of each source may be taken in part the last time.
     """
@@ -124,8 +124,8 @@ def mix_sources(docs: DataFrame, schedules=SCHEDULES, max_repeats: int = MAX_REP
     due = F.lit(None).cast("array<double>")
     for i, schedule in enumerate(schedules):
         due = F.when(F.col("schedule") == i, F.transform("shares", due_progress(schedule))).otherwise(due)
-    return placed.select("doc_id", "source", "size", "source_size", "target",
-                         (F.col("passes") * F.col("size") + F.col("last")).alias("taken"), due.alias("positions"))
+    return placed.select("doc_id", "size", "source_size", "target",
+                         (F.col("passes") * F.col("size") + F.col("last")).alias("taken"), "source", due.alias("positions"))
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -136,9 +136,13 @@ def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
 def training_sequence(docs: DataFrame) -> DataFrame:
     """One row for each time a document is due, range-sorted by position.
 
-    Gives the documents' columns, ``position`` (0 to 1) and ``epoch`` (0 for the first time).
+    Gives the documents' columns, ``epoch`` (0 for the first time) and
+    ``position`` (0 to 1), which replace columns of these names.  Rows that
+    share a ``doc_id``, or have none, stand together at the first position of
+    any of them; texts without a word are never due.
     """
-    due = mix_sources(docs).select(F.col("doc_id").alias("id"), F.posexplode("positions").alias("epoch", "position"))
-    given = docs.select(F.struct("*").alias("doc"))
-    return (given.join(due.dropDuplicates(["id", "epoch"]), F.col("doc.doc_id").eqNullSafe(F.col("id")))
-            .select("doc.*", "epoch", "position").orderBy("position", "doc_id"))
+    due = mix_sources(docs).select(F.col("doc_id").alias("id"), F.posexplode("positions").alias("epoch", "position")) \
+        .groupBy("id", "epoch").agg(F.min("position").alias("position"))
+    given = docs.where(F.col("text").rlike(SPACED_WORD)).select(F.struct("*").alias("doc"))
+    kept = [F.col("doc")[c].alias(c) for c in docs.columns if c not in ("epoch", "position")]
+    return given.join(due, F.col("doc.doc_id").eqNullSafe(F.col("id"))).select(*kept, "epoch", "position").orderBy("position", "doc_id")

@@ -84,5 +84,6 @@ def judge_urls(pages: DataFrame, blocked: DataFrame, rules=RULES) -> DataFrame:
 def page_url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Verdict for every page; addresses that several pages claim are blocked as ambiguous."""
     pages = read_table(spark, root, "pages").select("page_id", "url")
-    claimed = pages.groupBy(canonical_url(F.col("url")).alias("address")).count().where("count > 1")
+    claimed = pages.groupBy(canonical_url(F.col("url")).alias("address"))\
+        .agg(F.min("page_id").alias("first"), F.max("page_id").alias("last")).where("first < last")
     return judge_urls(pages, claimed).select("page.page_id", "host", "path", "rule", "verdict")

@@ -22,6 +22,7 @@ from __future__ import annotations
 import base64
 import datetime
 import gzip
+import hashlib
 import urllib.parse
 from collections.abc import Iterator
 
@@ -38,6 +39,7 @@ RECORDS_PER_FILE = 1_000
 #: Equal payloads of fewer bytes are stored again rather than referred to.
 MIN_REVISIT_BYTES = 0
 
+REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _GAP = b"\r\n\r\n"
 _RECORD = ("record_id string, type string, target_uri string, payload_digest string, refers_to string, "
            "origin_id string, segment int, total_length long, block binary")
@@ -67,6 +69,10 @@ def http_payload(block: bytes) -> bytes:
     return unchunked(body) if body and b"transfer-encoding: chunked" in head.lower() else body
 
 
+def payload_digest(payload: bytes) -> str:
+    return "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode()
+
+
 def _record_id(page: int | None, digest: str, url_hash: str | None) -> str:
     return f"<urn:page:{'' if page is None else page}:{digest}:{url_hash or ''}>"
 
@@ -81,7 +87,7 @@ def page_records(record_id: str, url: str, payload: bytes, digest: str, refers_t
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
     first = {"WARC-Type": "revisit" if refers_to else "response", "WARC-Record-ID": record_id, **common,
              "Content-Type": "application/http; msgtype=response", "WARC-Payload-Digest": f"sha1:{digest}",
-             "WARC-Refers-To": refers_to}
+             "WARC-Refers-To": refers_to, "WARC-Profile": REVISIT_PROFILE if refers_to else None}
     block = http if refers_to else http + chunked(payload)
     parts = [block[i:i + SEGMENT_BYTES] for i in range(0, len(block), SEGMENT_BYTES)]
     if len(parts) == 1:
@@ -166,8 +172,9 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 def reassemble(records: DataFrame) -> DataFrame:
     """One row per original record: type, identifiers, decoded ``payload`` and whether it is ``complete``.
 
-    A record is incomplete, and its payload null, if a segment is missing or
-    the lengths do not add up to the stated total.
+    A record is incomplete, and its payload null, if a segment is missing, the
+    lengths do not add up to the stated total, or a response's payload does not
+    have the stated digest.
     """
     origin = F.coalesce("origin_id", "record_id")
     names = ["record_id", "type", "target_uri", "payload_digest", "refers_to"]
@@ -179,11 +186,14 @@ def reassemble(records: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             payloads = []
-            for total, last, parts in zip(*(batch.column(i) for i in (5, 6, 7))):
+            for kind, digest, total, last, parts in zip(*(batch.column(i) for i in (1, 3, 5, 6, 7))):
                 by_number = {p["segment"]: p["block"] for p in parts.as_py()}
                 block = b"".join(by_number[i] for i in sorted(by_number))
                 whole = len(by_number) == last.as_py() and total.as_py() in (len(block), None if len(by_number) == 1 else -1)
-                payloads.append(http_payload(block) if whole else None)
+                payload = http_payload(block) if whole else None
+                if payload is not None and kind.as_py() == "response" and digest.is_valid and digest.as_py() != payload_digest(payload):
+                    payload = None
+                payloads.append(payload)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:5], pa.array(payloads, pa.binary()), pa.array([p is not None for p in payloads])],
                 names=[*names, "payload", "complete"])

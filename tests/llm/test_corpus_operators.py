@@ -166,3 +166,26 @@ def test_bloom_filter_has_no_false_negatives(spark):
     assert full.may_hold(held.view(np.uint64)).all() and full.may_hold(other.view(np.uint64)).mean() < 0.01
     assert build_bloom(keys, "h", max_blocks=8).may_hold(held.view(np.uint64)).all()
     assert not build_bloom(keys.limit(0), "h").may_hold(held.view(np.uint64)).any()
+
+
+def test_damaged_payloads_are_noticed(spark):
+    records = web_archive.page_records("<urn:page:1:x:>", "http://a", b"made up", web_archive.payload_digest(b"other")[5:], None, "d")
+    rows = [(f["warc-record-id"], f["warc-type"], None, f["warc-payload-digest"], None, None, 1, None, block)
+            for f, block in web_archive.split_records(b"".join(r + b"\r\n\r\n" for r in records))]
+    row = web_archive.reassemble(spark.createDataFrame(rows, web_archive._RECORD)).first()
+    assert (row.payload, row.complete) == (None, False)
+
+
+def test_pages_stored_twice_do_not_claim_an_address_twice(spark, tmp_path):
+    rows = [(1, "http://a.example/x"), (1, "http://a.example/x"), (2, "http://b.example/y"), (3, "http://b.example/y")]
+    spark.createDataFrame(rows, "page_id long, url string").write.parquet(str(tmp_path / "pages.parquet"))
+    found = url_filter.page_url_verdicts(spark, str(tmp_path)).collect()
+    assert sorted((r.page_id, r.verdict) for r in found) == [(1, "allow"), (1, "allow"), (2, "block"), (3, "block")]
+
+
+def test_training_sequence_with_odd_rows(spark):
+    rows = [(1, "a b", "s", 0.5, "x"), (1, "c d e", "s", 0.5, "x"), (None, None, "s", None, None), (None, "f", "t", None, None), (2, " ", "t", None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, position double, epoch string")
+    found = source_mixing.training_sequence(docs)
+    assert found.columns == ["doc_id", "text", "source", "epoch", "position"]
+    assert {r.text for r in found.collect()} == {"a b", "c d e", "f"}

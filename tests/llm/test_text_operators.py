@@ -269,3 +269,25 @@ def test_license_expressions(expression, labels, free):
 
 def test_no_license_expression():
     assert licenses.evaluate("") is None and licenses.evaluate(") or mit") is None and licenses.evaluate("(") is None
+
+
+def test_rare_spaces_are_parts_of_words(spark):
+    item = "one two three four five six seven eight nine ten"
+    texts = ["zero " + item.replace("six", "six b") + " end", "a　b " + item + " c d", item.replace("ten", "ten　x")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontamination.find_contamination(docs, spark.createDataFrame([("i", item)], "item_id string, text string")).collect()
+    assert {r.doc_id: (r.n_words, r.n_hit) for r in found} == {0: (12, 0), 1: (12, 10), 2: (10, 0)}
+
+
+def test_numerals_are_no_letters(spark):
+    network = language_id.ByteNetwork(["a", "b"], np.random.default_rng(1))
+    found = [lang for lang, _ in language_id.predict(network, ["½ ² ①".encode(), b"12_3", "Ⅷ é".encode()])]
+    assert found[:2] == ["und", "und"] and found[2] != "und"
+
+
+def test_repeated_ids_do_not_swell_the_language_sample(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(language_id, "train", lambda windows, labels, languages: seen.append(len(windows)))
+    rows = [(1, "some words", "en")] * 60 + [(2, "des mots", "fr"), (None, "rien", "fr")]
+    language_id.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert seen == [2]
