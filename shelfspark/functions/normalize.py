@@ -89,17 +89,13 @@ def parse_review_total(header: Column, label: str = P.REVIEW_COUNT_LABEL,
 
     '2,000 グローバル評価 | 1,234 グローバルレビュー' gives 1234.  With
     ``compat`` a fixed-width slice is used, which reads it as 234.
-    Counts that no list can have are unreadable, so one spoilt page cannot
-    plan millions of others.
     """
     if compat:
         sliced = F.substring(header, -13, 12)
         cleaned = _replace_all(sliced, [(label[:-1], ""), (" ", ""), ("|", "")])
-        count = cleaned.try_cast("bigint")
-    else:
-        number = F.regexp_extract(header, "([0-9][0-9,]*)\\s*" + label, 1)
-        count = F.replace(number, F.lit(","), F.lit("")).try_cast("bigint")
-    return F.when(count <= P.MAX_REVIEW_COUNT, count)
+        return cleaned.try_cast("bigint")
+    number = F.regexp_extract(header, "([0-9][0-9,]*)\\s*" + label, 1)
+    return F.replace(number, F.lit(","), F.lit("")).try_cast("bigint")
 
 
 def clean_variant(text: Column, removals=P.VARIANT_REMOVALS) -> Column:

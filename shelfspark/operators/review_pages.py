@@ -34,13 +34,16 @@ def list_totals(headers: DataFrame, compat: bool = False) -> DataFrame:
 
 
 def plan_review_pages(totals: DataFrame, profile: SiteProfile = DEFAULT_PROFILE,
-                      page_size: int = P.REVIEWS_PER_PAGE) -> DataFrame:
+                      page_size: int = P.REVIEWS_PER_PAGE, max_reviews: int = P.MAX_REVIEW_COUNT) -> DataFrame:
     """Expand each list's count n into pages 1..ceil(n/page_size); none for 0 or NULL.
 
+    Nor are there any for more than ``max_reviews``, which no list can have,
+    so that one spoilt page does not plan millions of others.
+
     The guard matters: ``sequence(1, 0)`` is ``[1, 0]`` in Spark.
     """
     last = ((F.col("n") + (page_size - 1)) / page_size).cast("int")
-    pages = F.when(F.col("n") > 0, F.sequence(F.lit(1), last))
+    pages = F.when(F.col("n").between(1, max_reviews), F.sequence(F.lit(1), last))
     return (totals.select(*LIST_KEY, "n", F.explode(pages).alias("page_no"))
             .withColumn("url", urls.list_url(F.col("pid"), F.col("review_type"), F.col("page_no"),
                                              profile)))

@@ -7,6 +7,7 @@ anomaly score combines per-review signals computed with aggregations.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import LDA
@@ -127,11 +128,14 @@ def review_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
     return out.withColumn("score", score)
 
 
-def complaint_themes(spark: SparkSession, root: str, themes: int = 8, words_shown: int = 10) -> DataFrame:
+def complaint_themes(spark: SparkSession, root: str, themes: int = 8, words_shown: int = 10,
+                     vocabulary_size: int = 20_000) -> DataFrame:
     """Recurring themes of critical reviews and their weight in each product family.
 
     A topic model (LDA) over the reviews' content words; ``weight`` is the
     theme's mean share of a family's reviews, ``terms`` its leading words.
+    Themes are made of the ``vocabulary_size`` most frequent words; the
+    family's reviews with none of them are only counted, as ``unthemed``.
     """
     cur = (_current(spark, root, "review_type", "comment")
            .where((F.col("review_type") == "negative") & F.col("comment").isNotNull()))
@@ -139,15 +143,26 @@ def complaint_themes(spark: SparkSession, root: str, themes: int = 8, words_show
     words = F.regexp_extract_all(F.lower("comment"), F.lit("[a-z]{3,}|[\\u30a1-\\u30fa\\u30fc]{2,}|[\\u4e00-\\u9fff]{2,}"), F.lit(0))
     said = cur.select("pid", words.alias("words")).where(F.size("words") > 0)
     if not said.limit(1).count():
-        return spark.createDataFrame([], "series string, theme int, terms array<string>, weight double, reviews bigint")
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=20_000, maxDF=0.5).fit(said)
+        return spark.createDataFrame([], "series string, theme int, terms array<string>, weight double, reviews bigint, unthemed bigint")
+    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary_size, maxDF=0.5).fit(said)
     checkpoint_dir(spark)
-    counted = counter.transform(said).select("pid", "features").checkpoint()
+    known = frozenset(counter.vocabulary)
+
+    @F.pandas_udf("boolean")
+    def has_known(words: pd.Series) -> pd.Series:
+        return words.map(lambda said: not known.isdisjoint(said))
+
+    series = product_series(spark, root)
+    family = F.coalesce("series", F.lit("unknown")).alias("series")
+    said = said.withColumn("known", has_known("words"))
+    unthemed = said.where("NOT known").join(series, "pid", "left").groupBy(family).agg(F.count(F.lit(1)).alias("unthemed"))
+    counted = counter.transform(said.where("known")).select("pid", "features").checkpoint()
     model = LDA(k=themes, maxIter=20, seed=11).fit(counted)
     named = model.describeTopics(words_shown).select(
         F.col("topic").alias("theme"), "termIndices").collect()  # one row for each theme
     named = spark.createDataFrame([(t, [counter.vocabulary[i] for i in at]) for t, at in named], "theme int, terms array<string>")
     shares = model.transform(counted).select("pid", F.posexplode(vector_to_array("topicDistribution")).alias("theme", "share"))
-    family = shares.join(product_series(spark, root), "pid", "left").groupBy(
-        F.coalesce("series", F.lit("unknown")).alias("series"), "theme").agg(F.avg("share").alias("weight"), F.count(F.lit(1)).alias("reviews"))
-    return family.join(named, "theme").select("series", "theme", "terms", "weight", "reviews")
+    weights = shares.join(series, "pid", "left").groupBy(family, "theme").agg(
+        F.avg("share").alias("weight"), F.count(F.lit(1)).alias("reviews"))
+    return weights.join(named, "theme").join(unthemed, "series", "left").select(
+        "series", "theme", "terms", "weight", "reviews", F.coalesce("unthemed", F.lit(0)).alias("unthemed"))

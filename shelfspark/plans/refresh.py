@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark import profile as P
@@ -107,9 +107,9 @@ def product_refresh(spark: SparkSession, root: str, run_date=None,
     return batch
 
 
-def merge_products(catalog: DataFrame, batch: DataFrame) -> DataFrame:
+def merge_products(catalog: DataFrame, batch: DataFrame, seen: Observation | None = None) -> DataFrame:
     """Catalog after setting the batch's 20 fields on (platform, item_url)."""
-    return M.upsert(catalog, batch, S.PRODUCT_KEY, S.PRODUCT_FIELDS)
+    return M.upsert(catalog, batch, S.PRODUCT_KEY, S.PRODUCT_FIELDS, seen=seen)
 
 
 # ---------------------------------------------------------------------------
@@ -164,9 +164,9 @@ def review_refresh(spark: SparkSession, root: str, run_date=None,
     return batch.select(*S.REVIEW_FIELDS)
 
 
-def merge_reviews(store: DataFrame, batch: DataFrame) -> DataFrame:
+def merge_reviews(store: DataFrame, batch: DataFrame, seen: Observation | None = None) -> DataFrame:
     """Review store after setting the batch's 14 fields on (id, comment, pid)."""
-    return M.upsert(store, batch.select(*S.REVIEW_FIELDS), S.REVIEW_KEY, S.REVIEW_FIELDS)
+    return M.upsert(store, batch.select(*S.REVIEW_FIELDS), S.REVIEW_KEY, S.REVIEW_FIELDS, seen=seen)
 
 
 def catalog_after_refresh(spark: SparkSession, root: str, run_date=None,
@@ -289,32 +289,43 @@ def _unfinished_run(spark: SparkSession, out: str, run_date, last_stage: str) ->
     return f"{folder}/{last_stage}-run={number}"
 
 
-def _merge_stage(spark: SparkSession, run_dir: str, stage: str, table: str, first: DataFrame, build, merge, key) -> dict:
+def _write_counted(df: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """Write a table and read it back; the rows are counted while they are written."""
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path), seen.get["rows"]
+
+
+def _merge_stage(spark: SparkSession, run_dir: str, stage: str, table: str, first: DataFrame, build, merge) -> dict:
     """Merge one run's batch into the latest version of ``table`` (at first into ``first``).
 
-    The version merged into is noted before anything is written, so that a
-    restart after a stop writes the same next version again, never another.
+    Each version says which run wrote it.  A run that goes on after a stop
+    merges into the latest version of that moment, whoever wrote it, unless a
+    version of its own is already there; it never replaces another run's.
     The batch is kept under ``run_dir`` as ``batch_<stage>``, what was set
-    aside as ``rejects_<stage>``.
+    aside as ``rejects_<stage>``.  One run at a time may write a table.
     """
     done = versions.read_marker(spark, run_dir, f"_{stage}_done")
     if done is not None:
         return json.loads(done)
-    base = versions.read_marker(spark, run_dir, f"_{stage}_base")
-    if base is None:
-        latest = versions.latest_version(spark, table)
-        base = -1 if latest is None else latest
-        versions.write_marker(spark, run_dir, f"_{stage}_base", str(base))
-    base = int(base)
-    stored = first if base < 0 else spark.read.parquet(versions.version_path(table, base))
-    batch, rejects = build()
-    batch.write.mode("overwrite").parquet(f"{run_dir}/batch_{stage}")
-    batch = spark.read.parquet(f"{run_dir}/batch_{stage}")
-    rejects.write.mode("overwrite").parquet(f"{run_dir}/rejects_{stage}")
-    counts = M.merge_counts(batch, stored, key)
-    counts["rejected"] = spark.read.parquet(f"{run_dir}/rejects_{stage}").count()
-    written = versions.write_version(merge(stored, batch), table, version=base + 1)
-    counts["stored_rows"] = spark.read.parquet(written).count()
+    run = "/".join(run_dir.rstrip("/").split("/")[-3:])
+    notes = versions.version_notes(spark, table)
+    counts = next((note["counts"] for note in notes.values() if note.get("run") == run), None)
+    if counts is None:
+        stored = spark.read.parquet(versions.version_path(table, max(notes))) if notes else first
+        batch, rejects = build()
+        batch, batch_rows = _write_counted(batch, f"{run_dir}/batch_{stage}")
+        _, rejected = _write_counted(rejects, f"{run_dir}/rejects_{stage}")
+        new, every = Observation(), Observation()
+
+        def note() -> dict:
+            inserted = new.get["inserted"]
+            return {"run": run, "counts": {"batch_rows": batch_rows, "inserted": inserted, "updated": batch_rows - inserted,
+                                           "rejected": rejected, "stored_rows": every.get["rows"]}}
+
+        merged = merge(stored, batch, new).observe(every, F.count(F.lit(1)).alias("rows"))
+        versions.write_version(merged, table, version=max(notes, default=-1) + 1, note=note)
+        counts = versions.version_notes(spark, table)[max(notes, default=-1) + 1]["counts"]
     versions.write_marker(spark, run_dir, f"_{stage}_done", json.dumps(counts))
     return counts
 
@@ -326,7 +337,7 @@ def merge_product_run(spark, root, out, run_dir, snaps, d, profile, catalog=None
         return product_batch(spark, listed, snaps, d, profile)[:2]
 
     first = catalog if catalog is not None else tables.read_catalog(spark, root)
-    return _merge_stage(spark, run_dir, "products", f"{out}/catalog", first, build, merge_products, S.PRODUCT_KEY)
+    return _merge_stage(spark, run_dir, "products", f"{out}/catalog", first, build, merge_products)
 
 
 def merge_review_run(spark, root, out, run_dir, snaps, d, profile, review_store=None) -> dict:
@@ -338,7 +349,7 @@ def merge_review_run(spark, root, out, run_dir, snaps, d, profile, review_store=
         return batch.select(*S.REVIEW_FIELDS), rejects
 
     first = review_store if review_store is not None else tables.read_review_store(spark, root)
-    return _merge_stage(spark, run_dir, "reviews", f"{out}/review_store", first, build, merge_reviews, S.REVIEW_KEY)
+    return _merge_stage(spark, run_dir, "reviews", f"{out}/review_store", first, build, merge_reviews)
 
 
 def refresh_products(spark: SparkSession, root: str, run_date=None, out: str | None = None,

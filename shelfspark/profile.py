@@ -12,10 +12,11 @@ PLATFORM = "Amazon"
 """Platform label the mall's rows carry in the product and review stores."""
 
 REVIEWS_PER_PAGE = 10
-#: Displayed counts above this are misread pages.
-MAX_REVIEW_COUNT = 10_000_000
 """Review-list page size the page plan assumes."""
 
+MAX_REVIEW_COUNT = 10_000_000
+"""No pages are planned for a list that displays more reviews."""
+
 MAX_ATTEMPTS = 8
 """Tries at one page after which the refresh gives up on it."""
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
+from shelfspark.profile import FOREIGN_CATALOG_COLUMNS
+
 PRODUCT_FIELDS = (
     "platform", "item_url", "pid", "ori_title", "title", "series", "brand", "country",
     "creatDate", "tags", "average_star", "star1", "star2", "star3", "star4", "star5",
@@ -36,6 +38,11 @@ PRODUCTS = T.StructType([
     T.StructField("review_url", T.StringType()),
 ])
 
+CATALOG = T.StructType(
+    [T.StructField("_id", T.StringType()), *PRODUCTS.fields]
+    + [T.StructField(name, T.StringType()) for name in FOREIGN_CATALOG_COLUMNS if name not in ("_id", *PRODUCT_FIELDS)])
+"""Stored products of all platforms, with the fields that only other platforms fill."""
+
 REVIEW_FIELDS = (
     "id", "pid", "comment", "name", "star", "title", "date", "model", "review_type",
     "image_count", "src", "mp4", "reply_url", "platform",

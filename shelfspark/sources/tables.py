@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfspark import schemas
 
@@ -49,6 +50,38 @@ def read_catalog(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.option("mergeSchema", True).parquet(table_path(root, "catalog"))
 
 
+def _document_field(name: str, kind: T.DataType) -> Column:
+    """One field of a stored document as a plain value; null where it is absent, null, NaN or of no use as ``kind``."""
+    def read(wrapper: str | None, kind: str) -> Column:
+        return F.try_variant_get("doc", f"$['{name}']" + (f"['{wrapper}']" if wrapper else ""), kind)
+
+    if isinstance(kind, T.DateType):
+        # A day is the first ten characters of a UTC time, whatever the session's time zone; or a number of milliseconds.
+        written = F.coalesce(read("$date", "string"), read(None, "string"))
+        days = F.floor(F.coalesce(F.try_variant_get("doc", f"$['{name}']['$date']['$numberLong']", "bigint"), read("$date", "bigint")) / 86_400_000)
+        return F.coalesce(F.substring(written, 1, 10).try_cast("date"), F.date_add(F.lit("1970-01-01").cast("date"), days.cast("int")))
+    if isinstance(kind, (T.DoubleType, T.LongType)):
+        number = F.coalesce(*(read(w, "double") for w in (None, "$numberDouble", "$numberLong", "$numberInt", "$numberDecimal")))
+        if isinstance(kind, T.DoubleType):
+            return F.when(~F.isnan(number), number)
+        whole = F.coalesce(*(read(w, "bigint") for w in (None, "$numberLong", "$numberInt", "$numberDouble")))
+        return F.when(~F.isnan(number), whole)
+    if isinstance(kind, T.StringType):
+        return F.coalesce(read("$oid", "string"), read(None, "string"))
+    return read(None, kind.simpleString())
+
+
+def read_catalog_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Stored products from a document store's JSON export, one document on each line.
+
+    Documents may leave fields out, order them differently, and write numbers,
+    ids and dates plain or wrapped with their type.  Each is read as a variant
+    and resolved to the catalog's columns; other fields are ignored.
+    """
+    docs = spark.read.option("singleVariantColumn", "doc").json(path)
+    return docs.select(*(_document_field(f.name, f.dataType).alias(f.name) for f in schemas.CATALOG.fields))
+
+
 def read_review_store(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "review_store")
 
@@ -72,5 +105,6 @@ def resolve_run_date(snapshots: DataFrame, run_date=None):
 
 __all__ = [
     "read_table", "read_product_list", "read_seeds_csv", "read_snapshots", "read_catalog",
+    "read_catalog_documents",
     "read_review_store", "latest_run_date", "resolve_run_date", "table_path", "schemas",
 ]

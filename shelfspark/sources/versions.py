@@ -10,6 +10,9 @@ object stores.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 _MARKER = "_COMMITTED"
@@ -61,11 +64,12 @@ def read_latest(spark: SparkSession, table: str) -> DataFrame | None:
 
 
 def write_version(df: DataFrame, table: str, version: int | None = None,
-                  partition_by: list[str] | None = None) -> str:
+                  partition_by: list[str] | None = None, note: Callable[[], dict] | None = None) -> str:
     """Write ``df`` as the next (or the given) version and commit it.
 
-    Writing the same version again overwrites its folder, so a rerun after a
-    stop produces the same committed table.
+    A folder left uncommitted by a stop is overwritten.  ``note`` gives what
+    the commit marker says about the version; it is asked once the data is
+    written, so it may hold figures observed on the way.
     """
     spark = df.sparkSession
     if version is None:
@@ -76,11 +80,16 @@ def write_version(df: DataFrame, table: str, version: int | None = None,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    fs, _hpath, jvm = _fs(spark, path)
-    fs.create(jvm.org.apache.hadoop.fs.Path(path, _MARKER), True).close()
+    write_marker(spark, path, _MARKER, json.dumps(note()) if note else "")
     return path
 
 
+def version_notes(spark: SparkSession, table: str) -> dict[int, dict]:
+    """What the committed versions' markers say, latest version first."""
+    texts = {v: read_marker(spark, version_path(table, v), _MARKER) for v in reversed(committed_versions(spark, table))}
+    return {v: json.loads(text) if text else {} for v, text in texts.items()}
+
+
 def write_marker(spark: SparkSession, folder: str, name: str, text: str = "") -> None:
     fs, _hpath, jvm = _fs(spark, folder)
     out = fs.create(jvm.org.apache.hadoop.fs.Path(folder, name), True)

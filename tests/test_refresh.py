@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from table_helpers import data_dir
 from shelfspark import schemas as S
 from shelfspark.operators import merge as M
+from shelfspark.operators import review_pages as RP
 from shelfspark.plans import captures as C
 from shelfspark.plans import refresh as R
 from shelfspark.plans import review_store
@@ -120,6 +121,56 @@ def test_daily_refresh_keeps_earlier_runs_and_resumes(spark, monkeypatch):
     assert [s["inserted"] for s in again] == [0, 0]
 
 
+def test_a_resumed_run_keeps_what_others_wrote_meanwhile(spark, monkeypatch, tmp_path):
+    root, out = data_dir("odd"), str(tmp_path)
+    write = versions.write_version
+
+    def stop(df, table, **kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(versions, "write_version", stop)
+        with pytest.raises(RuntimeError):
+            R.refresh_products(spark, root, "2026-05-25", out)
+    R.refresh_products(spark, root, "2026-05-18", out)
+    other = versions.read_latest(spark, f"{out}/catalog").select("platform", "item_url")
+    # The first run goes on, and is stopped again once its version is committed.
+    mark = versions.write_marker
+    with monkeypatch.context() as m:
+        m.setattr(versions, "write_marker", lambda s, d, name, text="": stop(s, d) if name == "_products_done" else mark(s, d, name, text))
+        with pytest.raises(RuntimeError):
+            R.refresh_products(spark, root, "2026-05-25", out)
+    assert versions.committed_versions(spark, f"{out}/catalog") == [0, 1]
+    R.refresh_products(spark, root, "2026-05-11", out)
+    newest = versions.read_latest(spark, f"{out}/catalog")
+    batch = R.refresh_products(spark, root, "2026-05-25", out)
+    assert versions.committed_versions(spark, f"{out}/catalog") == [0, 1, 2] and write is versions.write_version
+    held = newest.select("platform", "item_url")
+    assert other.exceptAll(held).count() == 0 and batch.select("platform", "item_url").exceptAll(held).count() == 0
+    note = versions.version_notes(spark, f"{out}/catalog")[1]["counts"]
+    assert note["batch_rows"] == batch.count() == note["inserted"] + note["updated"]
+    assert note["stored_rows"] == other.count() + note["inserted"]
+
+
+def test_implausible_counts_stay_readable_but_plan_no_pages(spark):
+    headers = spark.createDataFrame([("p", "positive", 1, "1 グローバル評価 | 99,000,000,000 グローバルレビュー")],
+                                    "pid string, review_type string, attempt int, header_text string").withColumn("run_date", F.current_date())
+    totals = RP.list_totals(headers)
+    assert totals.first()["n"] == 99_000_000_000 and RP.plan_review_pages(totals).count() == 0
+
+
+def test_documents_of_uneven_types(spark, tmp_path):
+    """Documents made up for the test."""
+    (tmp_path / "d.json").write_text(
+        '{"_id":{"$oid":"a"},"pid":"B0 ","creatDate":{"$date":{"$numberLong":"1777852800000"}},"review_count":12.0,"star1":NaN,"tags":[]}\n'
+        '{"tags":["x",null,"x"],"title":"a\\nb","review_count":{"$numberInt":"7"},"average_star":{"$numberDouble":"NaN"},"point":5,'
+        '"creatDate":"2026-05-04","_id":"b","star1":"none"}\n', encoding="utf-8")
+    a, b = tables.read_catalog_documents(spark, str(tmp_path / "d.json")).orderBy("_id").collect()
+    assert (a._id, a.pid, str(a.creatDate), a.review_count, a.star1, a.tags, a.title) == ("a", "B0 ", "2026-05-04", 12, None, [], None)
+    assert (b._id, str(b.creatDate), b.review_count, b.average_star, b.point, b.tags, b.title, b.star1) == \
+        ("b", "2026-05-04", 7, None, "5", ["x", None, "x"], "a\nb", None)
+
+
 def test_written_tables_can_be_read_back(spark, tmp_path):
     root = data_dir("odd")
     assert R.refresh_products(spark, root, out=str(tmp_path / "p")).columns == list(S.PRODUCT_FIELDS)
