@@ -9,15 +9,23 @@ expressions downstream.
 
 from __future__ import annotations
 
+import hashlib
+import inspect
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfspark import schemas
-from shelfspark.functions import urls
+from shelfspark.functions import html_dom, urls
+from shelfspark.functions import pages as pages_module
 from shelfspark.profile import DEFAULT_PROFILE, SiteProfile
-from shelfspark.session import ship_package
+from shelfspark.session import materialize, ship_package
+from shelfspark.sources import versions
+
+PARSE_STORE = "spark.shelfspark.parse.store"
+"""Session setting: a folder that keeps what was read from each page, so that no page is parsed twice."""
 
 CAPTURE_KEY = ("url", "run_date", "attempt")
 _PASS = ("url", "run_date", "attempt", "status", "fetched_at")
@@ -144,8 +152,42 @@ def spread(pages: DataFrame) -> DataFrame:
 
 
 def _run(snapshots: DataFrame, kind: str, fn, schema, profile, run_date) -> DataFrame:
-    ship_package(snapshots.sparkSession)
-    return spread(captures(snapshots, kind, profile, run_date)).mapInArrow(fn, schema)
+    spark = snapshots.sparkSession
+    ship_package(spark)
+    pages = captures(snapshots, kind, profile, run_date)
+    store = spark.conf.get(PARSE_STORE, None)
+    if store:
+        return parsed_once(pages, fn, schema, f"{store.rstrip('/')}/{kind}-{reader_version(profile)}")
+    return spread(pages).mapInArrow(fn, schema)
+
+
+def reader_version(profile: SiteProfile = DEFAULT_PROFILE) -> str:
+    """Changes whenever the page readers or the site profile do, so that their old results are not used."""
+    text = "".join(inspect.getsource(m) for m in (pages_module, html_dom)) + repr(profile)
+    return hashlib.sha256(text.encode()).hexdigest()[:12]
+
+
+def parsed_once(pages: DataFrame, fn, schema: T.StructType, folder: str) -> DataFrame:
+    """Parse the pages whose HTML ``folder`` does not know yet, keep the results there, and read all from it.
+
+    Results are keyed by a digest of the HTML, so a repeated capture, and a
+    later job over the same captures, costs a digest and no parse.  HTML is
+    only joined with the digests that are still missing.
+    """
+    spark = pages.sparkSession
+    values = [f.name for f in schema.fields if f.name not in _PASS]
+    pages = pages.withColumn("digest", F.sha2("html", 256))
+    missing = pages.select("digest").distinct()
+    if versions.exists(spark, folder):
+        missing = missing.join(spark.read.parquet(folder).select("digest"), "digest", "left_anti")
+    missing = materialize(missing, "unparsed-pages")
+    if missing.limit(1).count() or not versions.exists(spark, folder):
+        # The readers pass a capture's url through, so the digest takes its place.
+        new = pages.join(missing, "digest", "left_semi").select(
+            F.col("digest").alias("url"), *(F.lit(None).cast(schema[c].dataType).alias(c) for c in _PASS[1:]), "html")
+        (spread(new).mapInArrow(fn, schema).select(F.col("url").alias("digest"), *values)
+         .dropDuplicates(["digest"]).write.mode("append").parquet(folder))
+    return pages.drop("html").join(spark.read.parquet(folder), "digest").select(*schema.fieldNames())
 
 
 def search_pages(snapshots: DataFrame, profile: SiteProfile = DEFAULT_PROFILE,
