@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from table_helpers import data_dir
 from shelfspark import schemas as S
-from shelfspark.plans import captures, catalog, graphs, history, reception, refresh, review_store
+from shelfspark.plans import captures, catalog, graphs, history, reception, refresh, review_store, selectors
 from shelfspark.sources import tables, versions
 
 
@@ -136,3 +136,24 @@ def test_product_master(spark, root, tmp_path):
         assert row.brand == next((r.brand for r in listed if (r.brand or "").strip() and r.brand != "NONE"), None)
         assert row.platforms == sorted({r.platform for r in listed}) and row.pids == sorted({r.pid for r in listed} - {None})
         assert row.mean_star == (pytest.approx(sum(r.review_count * r.average_star for r in rated) / total) if rated else None)
+
+
+def test_selector_health(spark, root):
+    good = {(r.url, r.run_date, r.attempt) for r in tables.read_snapshots(spark, root).where("status = 200 AND html IS NOT NULL")
+            .select("url", "run_date", "attempt").collect()}
+    reviews = captures.extract_reviews(spark, root).collect()
+    kinds = {"search": captures.extract_search_hits(spark, root).collect(), "product": captures.extract_products(spark, root).collect(),
+             "header": captures.extract_polarity_headers(spark, root).collect(), "review": reviews}
+    found = selectors.selector_health(spark, root).collect()
+    before = {}
+    for r in sorted(found, key=lambda r: r.run_date):
+        if r.page_kind == "list":
+            listed = {(x.url, x.run_date, x.attempt) for x in reviews} & good
+            assert r.filled == sum(run == r.run_date for _, run, _ in listed) <= r.records
+        else:
+            values = [x[r.field] for x in kinds[r.page_kind] if x.run_date == r.run_date and (x.url, x.run_date, x.attempt) in good]
+            filled = sum(bool(v.strip()) if isinstance(v, str) else bool(v) for v in values)
+            assert (r.records, r.filled) == (len(values), filled)
+        assert r.share == r.filled / r.records and r.previous_share == before.get((r.page_kind, r.field))
+        before[r.page_kind, r.field] = r.share
+    assert len(before) == 2 + 9 + 1 + 1 + 7
