@@ -20,14 +20,18 @@ _WS = re.compile(r"\s+")
 
 
 class Node:
-    __slots__ = ("tag", "attrs", "children", "elements", "parent", "_classes")
+    """An element; it stands at ``html[start:end]``, up to the end of the page where ``end`` is None."""
 
-    def __init__(self, tag: str, attrs: dict, parent: "Node | None"):
+    __slots__ = ("tag", "attrs", "children", "elements", "parent", "start", "end", "_classes")
+
+    def __init__(self, tag: str, attrs: dict, parent: "Node | None", start: int = 0):
         self.tag = tag
         self.attrs = attrs
         self.children: list = []
         self.elements: list = []
         self.parent = parent
+        self.start = start
+        self.end = None
         self._classes = None
 
     @property
@@ -101,7 +105,7 @@ class _TreeBuilder:
                 continue
             tag = name.lower()
             if m.group(1):
-                self._end(tag)
+                self._end(tag, m.start(), pos)
                 continue
             attrs = {}
             for am in _ATTR.finditer(m.group(3) or ""):
@@ -114,14 +118,14 @@ class _TreeBuilder:
                 if key not in attrs:
                     attrs[key] = _unescape(value) if value else ""
             self_closing = (m.group(3) or "").rstrip().endswith("/")
-            node = self._start(tag, attrs, self_closing)
+            node = self._start(tag, attrs, self_closing, m.start(), pos)
             if node is not None and tag in _RAW_TEXT:
                 close = re.compile(r"</" + tag + r"\s*>", re.I).search(html, pos)
                 end = close.start() if close else n
                 if end > pos:
                     node.children.append(_unescape(html[pos:end]) if tag in ("title", "textarea") else html[pos:end])
                 self.current = node.parent
-                pos = close.end() if close else n
+                pos = node.end = close.end() if close else n
 
     def close(self) -> None:
         pass
@@ -129,10 +133,11 @@ class _TreeBuilder:
     def _data(self, text: str) -> None:
         self.current.children.append(_unescape(text))
 
-    def _start(self, tag: str, attrs: dict, self_closing: bool):
+    def _start(self, tag: str, attrs: dict, self_closing: bool, start: int, end: int):
         if tag in SELF_NESTING_CLOSERS and self.current.tag == tag:
+            self.current.end = start
             self.current = self.current.parent
-        node = Node(tag, attrs, self.current)
+        node = Node(tag, attrs, self.current, start)
         self.current.children.append(node)
         self.current.elements.append(node)
         ident = attrs.get("id")
@@ -141,13 +146,18 @@ class _TreeBuilder:
         if tag not in VOID_TAGS and not self_closing:
             self.current = node
             return node
+        node.end = end
         return None if tag not in _RAW_TEXT else node
 
-    def _end(self, tag: str) -> None:
+    def _end(self, tag: str, start: int, end: int) -> None:
         node = self.current
         while node is not None and node.tag != tag:
             node = node.parent
         if node is not None and node.parent is not None:
+            while self.current is not node:
+                self.current.end = start
+                self.current = self.current.parent
+            node.end = end
             self.current = node.parent
 
 

@@ -84,3 +84,35 @@ def read_review_page(html: str, sel: Selectors = _SEL):
             "videos": [v.get("value") for v in f["videos"] if v.get("value") is not None],
         })
     return True, reviews
+
+
+def blank_reviews(html: str, ids, sel: Selectors = _SEL) -> str:
+    """The page with nothing left of the reviews in ``ids`` but an empty block each.
+
+    The empty blocks keep the other reviews' positions.  A review whose markup
+    is left open holds the ones after it; those stay.
+    """
+    tag, *classes = sel.review_block.split(".")
+    empty = f'<{tag} class="{" ".join(classes)}"></{tag}>'
+    kept, pos, around = [], 0, []
+
+    def go_to(place: int) -> None:
+        nonlocal pos
+        if not (around and around[-1].get("id") in ids):
+            kept.append(html[pos:place])
+        pos = place
+
+    def leave_blocks_before(place: int) -> None:
+        while around and (around[-1].end or len(html)) <= place:
+            go_to(around[-1].end or len(html))
+            around.pop()
+
+    for block in select(Document(html).root, sel.review_block):
+        leave_blocks_before(block.start)
+        go_to(block.start)
+        around.append(block)
+        if block.get("id") in ids:
+            kept.append(empty)
+    leave_blocks_before(len(html))
+    go_to(len(html))
+    return "".join(kept)
