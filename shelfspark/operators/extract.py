@@ -156,7 +156,7 @@ def _run(snapshots: DataFrame, kind: str, fn, schema, profile, run_date) -> Data
     ship_package(spark)
     pages = captures(snapshots, kind, profile, run_date)
     store = spark.conf.get(PARSE_STORE, None)
-    if store:
+    if store and not pages.isStreaming:
         return parsed_once(pages, fn, schema, f"{store.rstrip('/')}/{kind}-{reader_version(profile)}")
     return spread(pages).mapInArrow(fn, schema)
 
@@ -236,6 +236,18 @@ def capture_keys(snapshots: DataFrame, kind: str, profile: SiteProfile = DEFAULT
     return rows.withColumn("pid", F.substring(F.col("url"), len(prefix) + 1, 1 << 30))
 
 
+def drop_repeats(snapshots: DataFrame) -> DataFrame:
+    """One row per capture, HTML included; only pages captured twice are compared whole.
+
+    The keys of those are few, so that Spark broadcasts them and leaves the
+    other pages where they are.
+    """
+    key = list(CAPTURE_KEY)
+    twice = materialize(snapshots.groupBy(*key).count().where("count > 1").select(*key), "repeated-captures")
+    return snapshots.join(twice, key, "left_anti").unionByName(
+        snapshots.join(twice, key, "left_semi").dropDuplicates(key)).select(*snapshots.columns)
+
+
 def one_per_capture(pages: DataFrame) -> DataFrame:
     """Drop exact repeated captures: one row per (url, run_date, attempt)."""
     return pages.dropDuplicates(list(CAPTURE_KEY))

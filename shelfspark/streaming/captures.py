@@ -4,10 +4,9 @@ Each stream reads the snapshots folder as a file stream and processes
 micro-batches with ``foreachBatch``.  Exactly-once output comes from the
 stream checkpoint plus idempotent writes: batch ``k`` always writes the
 folders ``.../batch=k`` (overwritten when Spark replays the batch after a
-stop), so a restart neither loses nor repeats rows.  Facts that later
-batches need (headers seen, page outcomes, pages already emitted) are kept
-as tables under the stream's folder and read back for the lists a batch
-touches, never whole through the driver.
+stop), so a restart neither loses nor repeats rows.  Review lists that are
+still incomplete are kept as keyed state, so that a batch costs what it
+brings, however many came before it.
 """
 
 from __future__ import annotations
@@ -19,15 +18,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfspark import profile as P
-from shelfspark import schemas
-from shelfspark.functions import checks
+from shelfspark.functions import checks, urls
 from shelfspark.operators import extract as X
 from shelfspark.operators import products as PR
 from shelfspark.operators import review_pages as RP
 from shelfspark.profile import DEFAULT_PROFILE, SiteProfile
 from shelfspark.session import checkpoint_dir
 from shelfspark.sources import versions
+from shelfspark.streaming.lists import complete_pages
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 SNAPSHOT_SCHEMA = T.StructType([
     T.StructField("url", T.StringType()), T.StructField("html", T.StringType()),
@@ -60,10 +61,22 @@ def stream_folder(spark: SparkSession, name: str, root: str, out: str | None = N
 
 
 def run_until_drained(stream: DataFrame, base: str, per_batch) -> None:
-    """Process everything available now, then stop (restartable)."""
-    query = (stream.writeStream.foreachBatch(per_batch)
-             .option("checkpointLocation", f"{base}/_checkpoint")
-             .trigger(availableNow=True).start())
+    """Process everything available now, then stop (restartable).
+
+    State lies on the workers' disks and in the checkpoint, not in their memory.
+    """
+    spark = stream.sparkSession
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        query = (stream.writeStream.foreachBatch(per_batch)
+                 .option("checkpointLocation", f"{base}/_checkpoint")
+                 .trigger(availableNow=True).start())
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, before)
     query.awaitTermination()
 
 
@@ -79,19 +92,13 @@ def _write(df: DataFrame, base: str, kind: str, batch_id: int) -> None:
     writer.parquet(_part(base, kind, batch_id))
 
 
-def _read_part(spark: SparkSession, base: str, kind: str, batch_id: int, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(_part(base, kind, batch_id)).select(*schema.fieldNames())
-
-
 def _read(spark: SparkSession, base: str, kind: str, schema: T.StructType,
-          upto: int | None = None, before: int | None = None) -> DataFrame:
+          before: int | None = None) -> DataFrame:
     path = f"{base}/{kind}"
     full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
     if not versions.exists(spark, path):
         return spark.createDataFrame([], full).drop("batch")
     df = spark.read.schema(full).parquet(path)
-    if upto is not None:
-        df = df.where(F.col("batch") <= upto)
     if before is not None:
         df = df.where(F.col("batch") < before)
     return df.drop("batch").select(*schema.fieldNames())
@@ -132,21 +139,6 @@ def hourly_capture_stream(spark: SparkSession, root: str, out: str | None = None
 # typed reviews
 
 
-HEADER_FACTS = T.StructType([
-    T.StructField("run_date", T.DateType()), T.StructField("pid", T.StringType()),
-    T.StructField("review_type", T.StringType()), T.StructField("attempt", T.IntegerType()),
-    T.StructField("header_text", T.StringType())])
-PAGE_FACTS = T.StructType([
-    T.StructField("run_date", T.DateType()), T.StructField("url", T.StringType()),
-    T.StructField("pid", T.StringType()), T.StructField("review_type", T.StringType()),
-    T.StructField("page_no", T.IntegerType()), T.StructField("attempt", T.IntegerType()),
-    T.StructField("has_list", T.BooleanType()), T.StructField("n_reviews", T.IntegerType())])
-PARSED_PAGES = T.StructType(list(PAGE_FACTS.fields) + [
-    T.StructField("reviews", T.ArrayType(schemas.RAW_REVIEW))])
-KEPT_FACTS = T.StructType([
-    T.StructField("run_date", T.DateType()), T.StructField("url", T.StringType()),
-    T.StructField("attempt", T.IntegerType()), T.StructField("pid", T.StringType()),
-    T.StructField("review_type", T.StringType())])
 TYPED_SCHEMA = T.StructType([
     T.StructField("run_date", T.DateType()), T.StructField("pid", T.StringType()),
     T.StructField("review_type", T.StringType()), T.StructField("page_no", T.IntegerType()),
@@ -157,60 +149,19 @@ TYPED_SCHEMA = T.StructType([
     T.StructField("image_count", T.IntegerType()), T.StructField("src", T.ArrayType(T.StringType())),
     T.StructField("mp4", T.ArrayType(T.StringType())), T.StructField("reply_url", T.StringType()),
     T.StructField("platform", T.StringType())])
-LIST_KEY = ["run_date", "pid", "review_type"]
-
-
-def _review_batch(spark: SparkSession, base: str, batch: DataFrame, batch_id: int,
-                  profile: SiteProfile) -> None:
-    """One micro-batch of review-list captures.
-
-    Each page is parsed once and written to the stream's state, partitioned
-    by run date, so that later reads for the lists a batch touches prune
-    partitions (dynamic partition pruning on run_date).
-    """
-    headers = X.header_pages(batch, profile).select("run_date", "pid", "review_type", "attempt", "header_text")
-    _write(headers, base, "state/headers", batch_id)
-    pages = X.review_pages(batch, profile)
-    usable = F.col("has_list") & (F.col("attempt") <= P.MAX_ATTEMPTS)
-    parsed = pages.select("run_date", "url", "pid", "review_type", "page_no", "attempt", "has_list",
-                          F.size("reviews").cast("int").alias("n_reviews"),
-                          F.when(usable, F.col("reviews")).alias("reviews"))
-    _write(parsed, base, "state/pages", batch_id)
-
-    this_headers = _read_part(spark, base, "state/headers", batch_id, HEADER_FACTS)
-    this_pages = _read_part(spark, base, "state/pages", batch_id, PARSED_PAGES)
-    touched = (this_headers.select(*LIST_KEY).unionByName(this_pages.select(*LIST_KEY)).distinct())
-    all_headers = _read(spark, base, "state/headers", HEADER_FACTS, upto=batch_id).join(touched, LIST_KEY, "left_semi")
-    all_pages = _read(spark, base, "state/pages", PARSED_PAGES, upto=batch_id)
-    facts = all_pages.drop("reviews").join(touched, LIST_KEY, "left_semi")
-    plan = RP.plan_review_pages(RP.list_totals(all_headers), profile)
-    marked = RP.kept_pages(plan, RP.first_good_attempts(facts))
-    kept_now = marked.where("kept").select("run_date", "url", "attempt", "pid", "review_type")
-    kept_before = _read(spark, base, "state/kept", KEPT_FACTS, before=batch_id) \
-        .join(touched, LIST_KEY, "left_semi")
-    new_kept = kept_now.join(kept_before.select("run_date", "url"), ["run_date", "url"], "left_anti")
-    _write(new_kept, base, "state/kept", batch_id)
-    new_kept = _read_part(spark, base, "state/kept", batch_id, KEPT_FACTS)
-
-    raw_all = (all_pages.where(F.col("reviews").isNotNull())
-               .join(new_kept.select("run_date", "url", "attempt"), ["run_date", "url", "attempt"], "left_semi")
-               .dropDuplicates(["run_date", "url", "attempt"]))
-    rows = raw_all.select("run_date", "url", "attempt", "pid", "review_type", "page_no", F.inline("reviews"))
-    typed = RP.type_reviews(rows, profile)
-    out = typed.where(F.col("star").isNotNull() & F.col("date").isNotNull()).select(*TYPED_SCHEMA.fieldNames())
-    _write(out, base, "out", batch_id)
 
 
 def ingest_review_stream(spark: SparkSession, root: str, out: str | None = None,
                          profile: SiteProfile = DEFAULT_PROFILE, max_files_per_trigger: int | None = None) -> str:
     """Run the review ingestion stream until drained; returns its folder."""
     base = stream_folder(spark, "snapshot_stream_reviews", root, out)
-    list_root = profile.url(profile.review_root_path.split("{pid}")[0])
 
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        _review_batch(spark, base, batch.where(F.col("url").startswith(list_root)), batch_id, profile)
+    def per_batch(pages: DataFrame, batch_id: int) -> None:
+        url = urls.list_url(F.col("pid"), F.col("review_type"), F.col("page_no"), profile)
+        typed = RP.type_reviews(pages.select("*", url.alias("url"), F.inline("reviews")), profile)
+        _write(typed.where("star IS NOT NULL AND date IS NOT NULL").select(*TYPED_SCHEMA.fieldNames()), base, "out", batch_id)
 
-    run_until_drained(snapshot_stream(spark, root, max_files_per_trigger), base, per_batch)
+    run_until_drained(complete_pages(snapshot_stream(spark, root, max_files_per_trigger), profile), base, per_batch)
     return base
 
 

@@ -70,3 +70,13 @@ def test_complaint_themes(spark):
     assert {r.theme for r in rows} == set(range(4)) and all(r.terms for r in rows)
     for series in {r.series for r in rows}:
         assert sum(r.weight for r in rows if r.series == series) == pytest.approx(1)
+
+
+def test_the_archive_finds_a_page_without_reading_all(spark, tmp_path):
+    H.capture_archive(spark, data_dir("odd"), str(tmp_path), row_group_bytes=1 << 16)
+    archive = tables.read_snapshots(spark, str(tmp_path))
+    url = archive.agg(F.min("url")).first()[0]
+    found = archive.where(F.col("url") == url)
+    assert {r.url for r in found.collect()} == {url}
+    read = found._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+    assert 0 < read < archive.count() / 2

@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from table_helpers import data_dir
+from table_helpers import data_dir, spark_rows
 from shelfspark import schemas as S
 from shelfspark.operators import merge as M
 from shelfspark.operators import review_pages as RP
@@ -225,3 +225,16 @@ def test_tables_after_refresh_hold_every_stored_row(spark):
     after_store = R.review_store_after_refresh(spark, root)
     assert cat.count() <= after.count() and store.count() <= after_store.count()
     assert store.join(after_store.select("_id"), "_id", "left_anti").count() == 0
+
+
+def test_extraction_reads_the_clean_captures(spark, tmp_path):
+    root, clean = data_dir("odd"), str(tmp_path / "clean")
+    bad = W.quarantined_snapshots(spark, root, str(tmp_path / "bad"), clean)
+    snaps, kept = tables.read_snapshots(spark, root), tables.read_snapshots(spark, clean)
+    assert kept.count() + bad.count() == snaps.count() and bad.where("reason = 'duplicate'").count() > 0
+    key = ["url", "run_date", "attempt"]
+    assert kept.select(*key).distinct().count() == kept.count()
+    failed = bad.where("reason != 'duplicate'").select(*key)
+    want = C.extract_reviews(spark, root).join(failed, key, "left_anti")
+    got = C.extract_reviews(spark, clean)
+    assert got.count() > 0 and spark_rows(got) == spark_rows(want.select(*got.columns))
