@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfspark import schemas
+from shelfspark.session import materialize
 
 
 def table_path(root: str, name: str) -> str:
@@ -31,14 +32,20 @@ def read_product_list(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_seeds_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A product list kept as one CSV file with a header; ``line_no`` counts its records from 1.
+    """A product list kept as a CSV file, or a folder of them, each with a header; ``line_no`` counts records from 1.
 
     Values are read as text, exactly as they stand in the file; empty fields
     are null.  Columns are found by name.  Quoted values may hold line breaks,
-    so the file is read as a whole, which also keeps its order.
+    so each file is read whole by one task, which also keeps its order.  Files
+    are read side by side and follow each other by name.
     """
     raw = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
-    return raw.select("Product", "Item", (F.monotonically_increasing_id() + 1).alias("line_no"))
+    records = materialize(raw.select("Product", "Item", F.col("_metadata.file_path").alias("file"),
+                                     F.monotonically_increasing_id().alias("place")), "product-list-records")
+    files = records.groupBy("file").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+    before = F.coalesce(F.sum("n").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return records.join(files.select("file", (before - F.col("first") + 1).alias("shift")), "file").select(
+        "Product", "Item", (F.col("place") + F.col("shift")).alias("line_no"))
 
 
 def read_snapshots(spark: SparkSession, root: str) -> DataFrame:

@@ -189,6 +189,17 @@ def test_products_from_a_csv_list(spark, tmp_path):
     assert R.refresh_products(spark, root, product_list=listed).count() == 0
 
 
+def test_a_list_in_several_files_is_numbered_as_one(spark, tmp_path):
+    rows = [(f"P{i}", f"item {i}\nsecond line" if i % 3 else None) for i in range(60)]
+    start = 0
+    for name, n in (("a.csv", 2), ("b.csv", 40), ("c.csv", 0), ("d.csv", 18)):
+        lines = "".join(f'{p},"{item}"\n' if item else f"{p},\n" for p, item in rows[start:start + n])
+        (tmp_path / name).write_text("Product,Item\n" + lines, encoding="utf-8")
+        start += n
+    got = tables.read_seeds_csv(spark, str(tmp_path)).orderBy("line_no").collect()
+    assert [tuple(r) for r in got] == [(*r, i) for i, r in enumerate(rows, start=1)]
+
+
 def test_pseudonym_key_stays_out_of_plans(spark):
     masked = review_store.review_pii_mask(spark, data_dir("odd"), key="secret-made-up")
     assert "secret-made-up" not in masked._jdf.queryExecution().toString()
