@@ -23,6 +23,9 @@ READ_PAGES = T.StructType([
 ReadPage = Row(*READ_PAGES.names)
 WAITING_PAGE = T.StructType([READ_PAGES["attempt"], READ_PAGES["reviews"]])
 
+PAGES_IN_MEMORY = 500
+"""A list that brings more pages at once leaves them in the state store while the others are read."""
+
 
 class CompletePages(StatefulProcessor):
     """Passes on each page of a list once its header and all pages before it have arrived.
@@ -35,23 +38,43 @@ class CompletePages(StatefulProcessor):
         self.progress = handle.getValueState("progress", "header_attempt int, last_page int, next_page int")
         self.waiting = handle.getMapState("waiting", "page_no int", WAITING_PAGE)
 
+    def _keep(self, pages: dict) -> None:
+        """Let pages wait; of several attempts at one page the first counts."""
+        for page_no, page in pages.items():
+            known = self._waiting_page(page_no)
+            if known is None or page[0] < known[0]:
+                self.waiting.updateValue((page_no,), page)
+        pages.clear()
+
+    def _waiting_page(self, page_no: int):
+        return self.waiting.getValue((page_no,)) if self.waiting.containsKey((page_no,)) else None
+
     def handleInputRows(self, key, rows, timerValues):
-        header, last_page, next_page = self.progress.get() or (None, 0, 1)
+        progress = self.progress.get()
+        header, last_page, next_page = progress or (None, 0, 1)
+        some_wait, arrived = progress is not None, {}
         for row in rows:
             if row.page_no is None:
                 if header is None or row.attempt < header:
                     header, last_page = row.attempt, row.last_page
             elif row.page_no >= next_page:
-                page = (row.page_no,)
-                if not self.waiting.containsKey(page) or row.attempt < self.waiting.getValue(page)[0]:
-                    self.waiting.updateValue(page, (row.attempt, row.reviews))
-        while next_page <= last_page and self.waiting.containsKey((next_page,)):
-            attempt, reviews = self.waiting.getValue((next_page,))
-            if not reviews:  # the list ends at its first empty page
+                if row.page_no not in arrived or row.attempt < arrived[row.page_no][0]:
+                    arrived[row.page_no] = (row.attempt, row.reviews)
+                if len(arrived) == PAGES_IN_MEMORY:
+                    self._keep(arrived)
+                    some_wait = True
+        while next_page <= last_page:
+            waiting = self._waiting_page(next_page) if some_wait else None
+            found = [page for page in (arrived.get(next_page), waiting) if page is not None]
+            attempt, reviews = min(found, key=lambda page: page[0]) if found else (None, None)
+            if not reviews:  # the list ends at its first missing or empty page
                 break
             yield ReadPage(*key, next_page, attempt, reviews)
-            self.waiting.removeKey((next_page,))
+            arrived.pop(next_page, None)
+            if waiting is not None:
+                self.waiting.removeKey((next_page,))
             next_page += 1
+        self._keep(arrived)
         self.progress.update((header, last_page, next_page))
 
     def close(self) -> None:
