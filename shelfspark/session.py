@@ -60,12 +60,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     When the session names none (local runs, tests), a fresh folder on
-    Hadoop's default file system is taken and set, which every executor of a
-    cluster reaches, so that lineage can still be cut with ``checkpoint()``.
+    Hadoop's default file system is taken and set, so that lineage can still
+    be cut with ``checkpoint()``.  A cluster whose default file system is each
+    machine's own disk has to name one.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not configured:
+        default = sc._jvm.org.apache.hadoop.fs.FileSystem.getDefaultUri(sc._jsc.hadoopConfiguration())
+        if default.getScheme() == "file" and not sc._jsc.isLocal():
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         configured = _new_folder(spark, f"/tmp/shelfspark-{uuid.uuid4().hex[:12]}")
         spark.conf.set("spark.checkpoint.dir", configured)
     if sc.getCheckpointDir() is None:
