@@ -25,7 +25,8 @@ def erase_reviews(spark: SparkSession, root: str, ids: DataFrame, out: str | Non
 
     Captured pages keep an empty block in place of each erased review, so that
     a page that held no others does not end its list, and repeating a refresh
-    from them does not bring the review back.  Everything else stays as it is,
+    from them does not bring the review back (it sets the empty block aside
+    as ``bad_star``).  Everything else stays as it is,
     the given tables too; a parse store filled from the old captures must be
     thrown away with them.  Returns each id with the stored rows and the
     captures that held it.
