@@ -142,6 +142,12 @@ def test_links_connect_what_all_pairs_connect(spark, monkeypatch):
     assert all(len(g) == 1 for g in groups.values()) and len(groups) == len(set(expected.values()))
 
 
+def test_simhash_signatures_are_never_broadcast(spark):
+    """There are 66 for each fingerprint, however small the table of fingerprints looks."""
+    links = simhash.fingerprint_links(spark.range(50).select(F.xxhash64("id").alias("fp")))
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+
+
 def test_contamination(spark, docs):
     passage = " ".join(f"w{i}" for i in range(30))
     items = spark.createDataFrame(
