@@ -5,6 +5,8 @@ All pages here are made up for the tests.
 
 from __future__ import annotations
 
+import gc
+
 from shelfspark.functions.pages import (read_header_page, read_product_page, read_review_page,
                                         read_search_page)
 
@@ -122,3 +124,13 @@ def test_broken_markup_never_raises():
         read_product_page(page)
         read_header_page(page)
         read_review_page(page)
+
+
+def test_read_pages_leave_no_memory_to_collect():
+    gc.collect()
+    gc.disable()
+    try:
+        read_search_page(SEARCH)
+        assert gc.collect() == 0
+    finally:
+        gc.enable()
