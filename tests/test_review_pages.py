@@ -69,3 +69,9 @@ def test_list_pages_are_parsed_once_per_plan(spark, tmp_path):
     # The parsed pages are already written; the plan that reads them parses nothing.
     assert "MapInArrow" not in typed._jdf.queryExecution().executedPlan().toString()
     assert typed.count() == 29
+
+
+def test_repeated_captures_are_read_once_without_moving_reviews(spark, tmp_path):
+    reviews = C.extract_reviews(spark, scenario(spark, tmp_path))
+    assert "Exchange" not in reviews._jdf.queryExecution().executedPlan().toString().split("MapInArrow")[0]
+    assert reviews.where("id LIKE 'RB%'").count() == 10
