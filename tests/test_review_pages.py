@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
-from pagegen import CAPTCHA, header_html, list_html, list_url, review_block, row, write_snapshots
+from pagegen import CAPTCHA, RUN, header_html, list_html, list_url, review_block, row, write_snapshots
+from shelfspark.operators import review_pages as RP
 from shelfspark.plans import captures as C
 from shelfspark.plans.refresh import review_batch
 from shelfspark.sources import tables
@@ -75,3 +78,13 @@ def test_repeated_captures_are_read_once_without_moving_reviews(spark, tmp_path)
     reviews = C.extract_reviews(spark, scenario(spark, tmp_path))
     assert "Exchange" not in reviews._jdf.queryExecution().executedPlan().toString().split("MapInArrow")[0]
     assert reviews.where("id LIKE 'RB%'").count() == 10
+
+
+def test_planned_pages_are_never_broadcast(spark):
+    """A list may have any number of pages, however small the table of lists looks."""
+    totals = spark.createDataFrame([(RUN, "B0TEST0001", "positive", 25)], "run_date date, pid string, review_type string, n long")
+    good = spark.createDataFrame([(RUN, list_url("B0TEST0001", "positive", 1), 1, 9)],
+                                 "run_date date, url string, attempt int, n_reviews int")
+    kept = RP.kept_pages(RP.plan_review_pages(totals), good).where("kept AND ok")
+    joins = re.findall(r"(\w+Join) \[run_date#\d+, url#\d+\]", kept._jdf.queryExecution().executedPlan().toString())
+    assert joins and set(joins) == {"SortMergeJoin"}
