@@ -112,6 +112,12 @@ def test_polarity_classifier_auc(spark):
     assert L.area_under_roc(scored) >= 0.75
 
 
+def test_polarity_features_are_read_in_parts(spark):
+    """The features lie in files, which tasks share however few partitions the texts had."""
+    scored = L.review_polarity_classifier(spark, data_dir("sf0.001"))
+    assert "FileScan parquet" in scored._jdf.queryExecution().executedPlan().toString()
+
+
 def test_anomaly_scores_cover_current_reviews(spark):
     root = data_dir("odd")
     scores = L.review_anomaly_scores(spark, root)
