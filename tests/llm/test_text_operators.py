@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 from collections import Counter
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -220,6 +222,19 @@ def test_language_model_uses_two_words_of_context_seen_once(spark):
     assert score[1] > score[2] + 0.1
 
 
+def test_successor_counts_take_memory_by_distinct_successors():
+    """A frequent word's successors come in many packed runs, which must not pile up."""
+    keys = np.cumsum(np.arange(5_000, dtype=np.uint64) % 7 + 1, dtype=np.uint64)
+    columns = [np.diff(keys, prepend=np.uint64(0)), np.full(5_000, 3, np.uint32), (keys % 99).astype(np.uint16)]
+    batch = pa.RecordBatch.from_arrays([pa.array([language_model._planes(c)] * 20) for c in columns], ["keys", "counts", "lower"])
+    tracemalloc.start()
+    found, counts, lower = language_model.merged_counts(iter([batch] * 30), most=20_000)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (found == keys).all() and (counts == 1_800).all() and (lower == columns[2]).all()
+    assert peak < 600 * 5_000 * 14 / 10  # bytes: a tenth of what all runs hold
+
+
 def test_language_model_without_training_text(docs):
     trie = language_model.fit_trie(docs.limit(0))
     assert language_model.score_texts(docs, trie).where("n_known = 0").count() == docs.count()
