@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from pagegen import CAPTCHA, RUN, header_html, list_html, list_url, review_block, row, write_snapshots
+from shelfspark.operators import extract as X
 from shelfspark.operators import review_pages as RP
 from shelfspark.plans import captures as C
 from shelfspark.plans.refresh import review_batch
@@ -88,3 +90,15 @@ def test_planned_pages_are_never_broadcast(spark):
     kept = RP.kept_pages(RP.plan_review_pages(totals), good).where("kept AND ok")
     joins = re.findall(r"(\w+Join) \[run_date#\d+, url#\d+\]", kept._jdf.queryExecution().executedPlan().toString())
     assert joins and set(joins) == {"SortMergeJoin"}
+
+
+def test_pages_of_one_row_group_are_parsed_in_several_tasks(spark, tmp_path):
+    """Made-up pages that hardly compress, stored so that a single task reads them all."""
+    noise = np.random.default_rng(1)
+    rows = [row(list_url("B0TEST0001", "positive", n), list_html([f"<p>{noise.bytes(100_000).hex()}</p>"]), 1)
+            for n in range(1, 41)]
+    write_snapshots(spark, rows, str(tmp_path))
+    snapshots = tables.read_snapshots(spark, str(tmp_path)).coalesce(1)
+    read = X.review_pages(snapshots).select("page_no", F.spark_partition_id().alias("task")).collect()
+    assert sorted(r.page_no for r in read) == list(range(1, 41))
+    assert len({r.task for r in read}) > 1
