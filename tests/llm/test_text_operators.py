@@ -235,6 +235,22 @@ def test_successor_counts_take_memory_by_distinct_successors():
     assert peak < 600 * 5_000 * 14 / 10  # bytes: a tenth of what all runs hold
 
 
+def test_distinct_successor_counts_are_held_once():
+    """A frequent word can have millions of successors; merging their counts must not copy them all."""
+    rng, rows = np.random.default_rng(3), []
+    for _ in range(40):
+        keys = np.unique(rng.integers(0, 10**12, 50_000, dtype=np.uint64))
+        columns = (np.diff(keys, prepend=np.uint64(0)), np.ones(len(keys), np.uint32), (keys % 99).astype(np.uint16))
+        rows.append([language_model._planes(c) for c in columns])
+    batches = [pa.RecordBatch.from_arrays([pa.array([c]) for c in row], ["keys", "counts", "lower"]) for row in rows]
+    tracemalloc.start()
+    found, counts, lower = language_model.merged_counts(iter(batches))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (np.diff(found) > 0).all() and counts.sum() >= len(found) and (lower == found % 99).all()
+    assert peak < 50 * len(found)  # bytes, of which 18 are the result
+
+
 def test_language_model_without_training_text(docs):
     trie = language_model.fit_trie(docs.limit(0))
     assert language_model.score_texts(docs, trie).where("n_known = 0").count() == docs.count()
