@@ -13,6 +13,7 @@ from shelfspark.operators import review_pages as RP
 from shelfspark.plans import captures as C
 from shelfspark.plans.refresh import review_batch
 from shelfspark.sources import tables
+from shelfspark.streaming.captures import run_until_drained, snapshot_stream
 
 
 def blocks(prefix, n, **kw):
@@ -102,3 +103,15 @@ def test_pages_of_one_row_group_are_parsed_in_several_tasks(spark, tmp_path):
     read = X.review_pages(snapshots).select("page_no", F.spark_partition_id().alias("task")).collect()
     assert sorted(r.page_no for r in read) == list(range(1, 41))
     assert len({r.task for r in read}) > 1
+
+
+def test_streamed_pages_of_one_row_group_are_parsed_in_several_tasks(spark, tmp_path):
+    """Made-up pages that hardly compress, as above, arriving in one file."""
+    noise, read = np.random.default_rng(1), []
+    rows = [row(list_url("B0TEST0001", "positive", n), list_html([f"<p>{noise.bytes(100_000).hex()}</p>"]), 1)
+            for n in range(1, 41)]
+    write_snapshots(spark, rows, str(tmp_path))
+    pages = X.review_pages(snapshot_stream(spark, str(tmp_path))).select("page_no", F.spark_partition_id().alias("task"))
+    run_until_drained(pages, str(tmp_path / "stream"), lambda batch, _: read.extend(batch.collect()))
+    assert sorted(r.page_no for r in read) == list(range(1, 41))
+    assert len({r.task for r in read}) > 1
